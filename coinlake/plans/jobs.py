@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlake.plans import gold, silver
-from coinlake.schemas import GOLD_KEYS, SILVER_COLUMNS
+from coinlake.operators.series import top_n_per_group
+from coinlake.plans import analytics, gold, reports, silver
+from coinlake.schemas import BRONZE_TABLES, GOLD_KEYS, SILVER_COLUMNS
 from coinlake.session import RunContext, new_work_dir, prepare
+from coinlake.sources import bookmarks as bookmarks_io
+from coinlake.sources import bronze as bronze_io
 from coinlake.sources.bookmarks import BookmarkStore
 from coinlake.sources.bronze import read_table
 from coinlake.sources.tables import merge_new, path_exists, replace_table
-from coinlake.operators.series import top_n_per_group
 
 
 class Lake:
@@ -214,3 +216,238 @@ def top_universe(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     snap = Lake(spark, root).silver("market_snapshot")
     ranked = top_n_per_group(snap, "snapshot_date", "market_cap_usd", "coin_id", n, "universe_rank")
     return ranked.select("snapshot_date", "coin_id", "market_cap_usd", "universe_rank")
+
+
+# --------------------------------------------------------------------------- bronze and bookmarks
+
+
+def _bronze(lake: Lake) -> dict[str, DataFrame]:
+    return {name: lake.raw(name) for name in BRONZE_TABLES}
+
+
+def validate_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """PASS/FAIL per bronze table (rows present, envelope and audit columns present); fails
+    once, naming every failing table, after all five were checked."""
+    return reports.validate_bronze(spark, _bronze(Lake(spark, root)))
+
+
+CHECKED_COLUMNS = ["pipeline_run_id", "payload", "bronze_loaded_at", "coin_id", "Payload", "ingestion_timestamp"]
+
+
+def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns absent from the markets bronze table (case-sensitive, no data read).
+
+    Loads use :func:`coinlake.operators.quality.require_columns`, which raises one error
+    naming every missing column; this report lists them.
+    """
+    return reports.missing_columns_report(spark, Lake(spark, root).raw("coins_markets_raw"), CHECKED_COLUMNS)
+
+
+def drop_rate_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of flattened rows each silver table's rules drop, and whether its gate passes."""
+    return reports.drop_rate_report(_bronze(Lake(spark, root)))
+
+
+def quality_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every flattened market row the snapshot rules drop, with the first rule it breaks."""
+    return reports.quality_rejects(Lake(spark, root).raw("coins_markets_raw"))
+
+
+def read_latest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the most recent load batch of the candle bronze table."""
+    return bronze_io.read_latest_batch(Lake(spark, root).raw("ohlc_raw"))
+
+
+def read_incremental_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Candle envelopes loaded after the stored bookmark; the batch's greatest load instant
+    (the next bookmark) is recorded in the DataFrame's metadata as ``batch_max_ts``."""
+    lake = Lake(spark, root)
+    marks = bookmarks_io.current(lake.raw("bronze_watermarks"))
+    row = marks.filter(F.col("source_table") == "ohlc_raw").first()
+    batch, batch_max = bronze_io.read_incremental(lake.raw("ohlc_raw"), None if row is None else row["last_processed_ts"])
+    return batch.withMetadata("bronze_loaded_at", {"batch_max_ts": None if batch_max is None else batch_max.isoformat()})
+
+
+def current_bookmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Current load bookmark of each bronze table, NULL where none was stored."""
+    return bookmarks_io.report(Lake(spark, root).raw("bronze_watermarks"), BRONZE_TABLES, spark)
+
+
+def load_all_silver(spark: SparkSession, root: str, work: str | None = None, run: RunContext | None = None):
+    """Load the five silver tables incrementally into ``work``, sharing one bookmark store.
+
+    Returns ``(work, {table: LoadResult})``.
+    """
+    run = run or RunContext()
+    work = work or new_work_dir(spark, "silver")
+    results = {}
+    for table in silver.SPECS:
+        work, results[table] = run_silver_load(spark, root, table, work, run)
+    return work, results
+
+
+def advance_bookmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Run the five incremental silver loads; each bookmark moves after its merge succeeds.
+    Returns the bookmark state afterwards, one current row per source."""
+    work, _ = load_all_silver(spark, root)
+    return BookmarkStore(spark, f"{work}/bookmarks").current()
+
+
+def silver_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Run the five incremental silver loads and return the metrics rows they appended."""
+    work, _ = load_all_silver(spark, root)
+    return spark.read.parquet(f"{work}/silver_run_log").select(
+        "table_name", "bronze_rows", "parsed_rows", "kept_rows", "distinct_keys", "inserted_rows", "empty_payloads"
+    )
+
+
+def merge_insert_new(spark: SparkSession, root: str) -> DataFrame:
+    """Insert-only merge of candles loaded after the bookmark into the candle history built
+    from the rows up to it; one row of counts before, inserted and after."""
+    lake = Lake(spark, root)
+    raw = lake.raw("ohlc_raw")
+    row = bookmarks_io.current(lake.raw("bronze_watermarks")).filter(F.col("source_table") == "ohlc_raw").first()
+    mark = None if row is None else row["last_processed_ts"]
+    path = f"{new_work_dir(spark, 'merge_insert_new')}/ohlc_history"
+    spec = silver.SPECS["ohlc_history"]
+    if mark is not None:
+        merge_new(spark, silver.silver_rows(spec, raw.filter(F.col("bronze_loaded_at") <= F.lit(mark)), lake.run), path, spec.keys)
+        after = raw.filter(F.col("bronze_loaded_at") > F.lit(mark))
+    else:
+        after = raw
+    stats = merge_new(spark, silver.silver_rows(spec, after, lake.run), path, spec.keys)
+    return spark.createDataFrame(
+        [(stats.rows_before, stats.rows_inserted, stats.rows_after)],
+        "rows_before bigint, rows_inserted bigint, rows_after bigint",
+    )
+
+
+def bronze_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw defects per bronze table; unreadable rows are written to a quarantine table."""
+    tables = _bronze(Lake(spark, root))
+    work = new_work_dir(spark, "bronze_health")
+    reports.unreadable_rows(tables).write.parquet(f"{work}/quarantine")
+    return reports.bronze_health(tables)
+
+
+def pending_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per bronze table: bookmark, newest batch, rows and batches waiting, lag in hours."""
+    lake = Lake(spark, root)
+    return reports.pending_loads(spark, _bronze(lake), lake.raw("bronze_watermarks"))
+
+
+def landing_backlog_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: landing files, broken and stray files, files waiting, oldest waiting."""
+    lake = Lake(spark, root)
+    return reports.landing_backlog(lake.raw("landing_files"), _bronze(lake))
+
+
+def late_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and run day: late and reloaded files and the worst delay."""
+    return reports.late_files(_bronze(Lake(spark, root)))
+
+
+def run_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per poller run: listed coins versus candle and chart files received."""
+    return reports.run_coverage(_bronze(Lake(spark, root)))
+
+
+def symbol_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker symbols shared by several coins."""
+    return reports.symbol_collisions(Lake(spark, root).silver("market_snapshot"))
+
+
+def coin_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Coin dimension built from the snapshots."""
+    return reports.coin_directory(Lake(spark, root).silver("market_snapshot"))
+
+
+def market_breadth_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Advancing, declining and flat coins per day, with total tracked cap."""
+    return reports.market_breadth(Lake(spark, root).silver("market_snapshot"))
+
+
+def trending_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how high each coin trends."""
+    return reports.trending_frequency(Lake(spark, root).silver("trending_coins"))
+
+
+def trending_new_entrants(spark: SparkSession, root: str) -> DataFrame:
+    """Coins trending on a day but not on the previous trending day."""
+    return reports.trending_new_entrants(Lake(spark, root).silver("trending_coins"))
+
+
+# --------------------------------------------------------------------------- analytics
+
+
+def daily_candles_from_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, high, low, close per coin resampled from the hourly series."""
+    return analytics.daily_candles(Lake(spark, root).silver("hourly_timeseries"))
+
+
+def hourly_aligned_series(spark: SparkSession, root: str) -> DataFrame:
+    """One point per coin and clock hour."""
+    return analytics.hourly_aligned(Lake(spark, root).silver("hourly_timeseries"))
+
+
+def hourly_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Expected, present and missing clock hours per coin."""
+    return analytics.hourly_gaps(Lake(spark, root).silver("hourly_timeseries"))
+
+
+def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Largest peak-to-trough fall of candle closes per coin."""
+    return analytics.max_drawdown(Lake(spark, root).silver("ohlc_history"))
+
+
+def bullish_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of bullish candles per coin."""
+    return analytics.bullish_streaks(Lake(spark, root).silver("ohlc_history"))
+
+
+def ewma_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly exponentially weighted volatility of log returns per coin."""
+    return analytics.ewma_volatility(Lake(spark, root).silver("hourly_timeseries"))
+
+
+def price_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly prices more than four deviations from the previous 24 points."""
+    return analytics.price_outliers(Lake(spark, root).silver("hourly_timeseries"))
+
+
+def price_cross_check(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot prices against the hourly price in force just before them."""
+    lake = Lake(spark, root)
+    return analytics.price_cross_check(lake.silver("market_snapshot"), lake.silver("hourly_timeseries"))
+
+
+def candle_hourly_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly points inside each candle's window and how many fall outside its range."""
+    lake = Lake(spark, root)
+    return analytics.candle_hourly_consistency(lake.silver("ohlc_history"), lake.silver("hourly_timeseries"))
+
+
+def fetch_revision_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly points different fetches report with different prices."""
+    return analytics.fetch_revision_conflicts(silver.chart_candidates(Lake(spark, root).raw("market_chart_raw")))
+
+
+def movers_with_volume_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Top-five movers of each day with that day's hourly volume spikes."""
+    lake = Lake(spark, root)
+    return analytics.movers_with_volume_spikes(lake.daily_market_summary(), lake.kpi_price_trends())
+
+
+def approx_distinct_coins_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: chart points and an estimate of distinct coins."""
+    return analytics.approx_distinct_coins_daily(silver.parse_market_chart(Lake(spark, root).raw("market_chart_raw")))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile hourly price per coin."""
+    return analytics.approx_price_quantiles(Lake(spark, root).silver("hourly_timeseries"))
+
+
+def approx_trending_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Coins making up at least one percent of trending entries."""
+    return analytics.trending_heavy_hitters(silver.parse_trending(Lake(spark, root).raw("trending_raw")))
