@@ -332,3 +332,296 @@ FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date
       FROM ({MARKET_SNAPSHOT}))
 WHERE universe_rank <= 50
 """
+
+# --------------------------------------------------------------------------- reports
+
+_BRONZE = ["coins_markets_raw", "ohlc_raw", "market_chart_raw", "trending_raw", "global_raw"]
+
+QUALITY_REJECTS = f"""
+SELECT source_file_path, bronze_loaded_at, CAST(element_pos AS INTEGER) AS element_pos, coin_id, rule
+FROM (SELECT *, CASE
+        WHEN coin_id IS NULL THEN 'missing_coin_id'
+        WHEN snapshot_date IS NULL THEN 'missing_date'
+        WHEN current_price_usd IS NULL OR current_price_usd <= 0 THEN 'price_not_positive'
+        WHEN market_cap_usd IS NULL OR market_cap_usd <= 0 THEN 'cap_not_positive'
+        WHEN price_change_pct_24h IS NOT NULL AND NOT (price_change_pct_24h BETWEEN -10000 AND 10000)
+             THEN 'change_out_of_range' END AS rule
+      FROM ({MARKETS_CANDIDATES}))
+WHERE rule IS NOT NULL
+"""
+
+
+def _gate(table: str, candidates: str, rules: str) -> str:
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows_before,
+       count(*) FILTER (WHERE {rules}) AS rows_after FROM ({candidates})"""
+
+
+DROP_RATE_GATE = f"""
+SELECT table_name, rows_before, rows_after,
+       CASE WHEN rows_before = 0 THEN 0.0 ELSE (rows_before - rows_after) / rows_before END AS drop_fraction,
+       CASE WHEN rows_before = 0 THEN 0.0 ELSE (rows_before - rows_after) / rows_before END <= 0.40 AS passed
+FROM ({_gate('market_snapshot', MARKETS_CANDIDATES, "coin_id IS NOT NULL AND snapshot_date IS NOT NULL AND current_price_usd > 0 AND market_cap_usd > 0 AND (price_change_pct_24h IS NULL OR price_change_pct_24h BETWEEN -10000 AND 10000)")}
+      UNION ALL {_gate('ohlc_history', OHLC_CANDIDATES, "coin_id IS NOT NULL AND ohlc_timestamp IS NOT NULL AND ohlc_date IS NOT NULL AND open_price >= 0 AND close_price >= 0 AND (high_price IS NULL OR low_price IS NULL OR high_price >= low_price)")}
+      UNION ALL {_gate('hourly_timeseries', CHART_CANDIDATES, "coin_id IS NOT NULL AND hour_timestamp IS NOT NULL AND price_usd > 0 AND (volume_usd IS NULL OR volume_usd >= 0)")}
+      UNION ALL {_gate('trending_coins', TRENDING_CANDIDATES, "trend_run_date IS NOT NULL AND coin_id IS NOT NULL AND coin_name IS NOT NULL AND trend_position >= 1")}
+      UNION ALL {_gate('global_stats', GLOBAL_CANDIDATES, "stats_date IS NOT NULL AND stats_timestamp IS NOT NULL AND total_market_cap_usd > 0 AND (btc_dominance_pct IS NULL OR btc_dominance_pct BETWEEN 0 AND 100) AND (active_cryptos IS NULL OR active_cryptos >= 1)")})
+"""
+
+READ_LATEST_BATCH = """
+SELECT * FROM ohlc_raw WHERE bronze_loaded_at = (SELECT max(bronze_loaded_at) FROM ohlc_raw)
+"""
+
+READ_INCREMENTAL_BATCH = """
+SELECT * FROM ohlc_raw
+WHERE bronze_loaded_at > coalesce(
+    (SELECT arg_max(last_processed_ts, updated_at) FROM bronze_watermarks
+     WHERE source_table = 'ohlc_raw' AND last_processed_ts IS NOT NULL),
+    TIMESTAMPTZ '0001-01-01 00:00:00+00')
+"""
+
+CURRENT_BOOKMARKS = """
+SELECT s.source_table, b.last_processed_ts
+FROM (VALUES ('coins_markets_raw'), ('ohlc_raw'), ('market_chart_raw'), ('trending_raw'), ('global_raw')) s(source_table)
+LEFT JOIN (SELECT source_table, arg_max(last_processed_ts, updated_at) AS last_processed_ts
+           FROM bronze_watermarks WHERE last_processed_ts IS NOT NULL GROUP BY source_table) b
+  ON s.source_table = b.source_table
+"""
+
+
+def _health(t: str) -> str:
+    if t == "trending_raw":
+        empty = "coalesce(len(payload.coins) = 0, false)"
+    elif t == "global_raw":
+        empty = "false"
+    elif t == "market_chart_raw":
+        empty = "coalesce(len(payload.prices) = 0, false)"
+    else:
+        empty = "coalesce(len(payload) = 0, false)"
+    return f"""SELECT '{t}' AS table_name, count(*) AS total_rows,
+       count(DISTINCT source_file_path) AS distinct_files,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT source_file_path, bronze_loaded_at FROM {t})) AS repeated_rows,
+       (SELECT count(*) FROM (SELECT source_file_path FROM {t} GROUP BY 1
+                              HAVING count(DISTINCT bronze_loaded_at) >= 2)) AS reloaded_files,
+       count(*) FILTER (WHERE pipeline_run_id IS NULL AND payload IS NULL) AS unreadable_rows,
+       count(*) FILTER (WHERE pipeline_run_id IS NOT NULL AND payload IS NULL) AS null_payload_rows,
+       count(*) FILTER (WHERE {empty}) AS empty_payload_rows
+FROM {t}"""
+
+
+BRONZE_HEALTH_REPORT = "\nUNION ALL\n".join(_health(t) for t in _BRONZE)
+
+PENDING_LOAD_REPORT = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source_table, b.bookmark, max(r.bronze_loaded_at) AS latest_load,
+       count(*) FILTER (WHERE b.bookmark IS NULL OR r.bronze_loaded_at > b.bookmark) AS pending_rows,
+       count(DISTINCT r.bronze_loaded_at) FILTER (WHERE b.bookmark IS NULL OR r.bronze_loaded_at > b.bookmark)
+           AS pending_batches,
+       epoch_us(max(r.bronze_loaded_at) - b.bookmark) / 3.6e9 AS lag_hours
+FROM {t} r, (SELECT (SELECT arg_max(last_processed_ts, updated_at) FROM bronze_watermarks
+                     WHERE source_table = '{t}' AND last_processed_ts IS NOT NULL) AS bookmark) b
+GROUP BY b.bookmark"""
+    for t in _BRONZE
+)
+
+LATE_FILE_REPORT = f"""
+WITH r AS ({" UNION ALL ".join(f"SELECT source_file_path, source_endpoint, ingestion_timestamp, bronze_loaded_at FROM {t}" for t in _BRONZE)}),
+f AS (SELECT source_file_path, any_value(source_endpoint) AS source_endpoint,
+             min({_iso('ingestion_timestamp')}) AS run_ts, min(bronze_loaded_at) AS first_load,
+             count(DISTINCT bronze_loaded_at) AS loads
+      FROM r WHERE ingestion_timestamp IS NOT NULL AND source_endpoint IS NOT NULL GROUP BY 1)
+SELECT source_endpoint, CAST(run_ts AS DATE) AS run_date, count(*) AS files,
+       count(*) FILTER (WHERE epoch_us(first_load AT TIME ZONE 'UTC' - run_ts) / 3.6e9 > 30) AS late_files,
+       count(*) FILTER (WHERE loads >= 2) AS reloaded_files,
+       max(epoch_us(first_load AT TIME ZONE 'UTC' - run_ts) / 3.6e9) AS max_delay_hours
+FROM f GROUP BY 1, 2
+"""
+
+RUN_COVERAGE_REPORT = """
+WITH m AS (SELECT * FROM coins_markets_raw WHERE payload IS NOT NULL),
+runs AS (SELECT pipeline_run_id, min(ingestion_timestamp) AS run_ts FROM m GROUP BY 1),
+listed AS (SELECT DISTINCT pipeline_run_id, unnest(payload).id AS coin_id FROM m),
+o AS (SELECT DISTINCT pipeline_run_id, coin_id FROM ohlc_raw WHERE payload IS NOT NULL AND pipeline_run_id IS NOT NULL),
+c AS (SELECT DISTINCT pipeline_run_id, coin_id FROM market_chart_raw WHERE payload IS NOT NULL AND pipeline_run_id IS NOT NULL)
+SELECT r.pipeline_run_id, r.run_ts,
+  (SELECT count(*) FROM listed l WHERE l.pipeline_run_id = r.pipeline_run_id AND l.coin_id IS NOT NULL) AS n_listed,
+  (SELECT count(*) FROM o WHERE o.pipeline_run_id = r.pipeline_run_id AND o.coin_id IS NOT NULL) AS n_ohlc,
+  (SELECT count(*) FROM c WHERE c.pipeline_run_id = r.pipeline_run_id AND c.coin_id IS NOT NULL) AS n_chart,
+  coalesce((SELECT list(l.coin_id ORDER BY l.coin_id) FROM listed l WHERE l.pipeline_run_id = r.pipeline_run_id
+            AND l.coin_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM o WHERE o.pipeline_run_id = l.pipeline_run_id
+            AND o.coin_id = l.coin_id)), []) AS missing_ohlc,
+  coalesce((SELECT list(l.coin_id ORDER BY l.coin_id) FROM listed l WHERE l.pipeline_run_id = r.pipeline_run_id
+            AND l.coin_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM c WHERE c.pipeline_run_id = l.pipeline_run_id
+            AND c.coin_id = l.coin_id)), []) AS missing_chart,
+  EXISTS (SELECT 1 FROM trending_raw t WHERE t.pipeline_run_id = r.pipeline_run_id) AS has_trending,
+  EXISTS (SELECT 1 FROM global_raw g WHERE g.pipeline_run_id = r.pipeline_run_id) AS has_global
+FROM runs r
+"""
+
+LANDING_BACKLOG_REPORT = f"""
+WITH loaded AS ({" UNION ".join(f"SELECT source_file_path FROM {t}" for t in _BRONZE)}),
+f AS (SELECT *, regexp_extract(file_path, '/(coins_markets|ohlc|market_chart|trending|global)/', 1) AS feed,
+             ends_with(file_path, '.json') AS is_json,
+             file_path IN (SELECT source_file_path FROM loaded) AS is_loaded
+      FROM landing_files)
+SELECT feed, count(*) AS files, count(*) FILTER (WHERE is_json) AS json_files,
+       count(*) FILTER (WHERE is_json AND length(body) = 0) AS empty_files,
+       count(*) FILTER (WHERE is_json AND length(body) > 0 AND NOT is_loaded) AS pending_files,
+       count(*) FILTER (WHERE is_json AND length(body) > 0
+                        AND NOT coalesce(json_valid(regexp_replace(body, '\\bNaN\\b', 'null', 'g'))
+                                         AND starts_with(trim(body), '{{'), false)) AS unparseable_files,
+       min(landed_at) FILTER (WHERE is_json AND length(body) > 0 AND NOT is_loaded) AS oldest_pending
+FROM f WHERE feed <> '' GROUP BY feed
+"""
+
+SYMBOL_COLLISIONS = f"""
+SELECT trim(symbol) AS symbol, count(DISTINCT coin_id) AS n_coins, list(DISTINCT coin_id ORDER BY coin_id) AS coin_ids
+FROM ({MARKET_SNAPSHOT}) WHERE symbol IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT coin_id) >= 2
+"""
+
+COIN_DIRECTORY = f"""
+SELECT coin_id, arg_max(name, snapshot_date) AS name, arg_max(symbol, snapshot_date) AS symbol,
+       min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen, count(*) AS days_listed,
+       min(market_cap_rank) AS best_rank, arg_max(market_cap_usd, snapshot_date) AS latest_market_cap_usd
+FROM ({MARKET_SNAPSHOT}) GROUP BY coin_id
+"""
+
+MARKET_BREADTH_DAILY = f"""
+SELECT snapshot_date, count(*) AS n_coins,
+       count(*) FILTER (WHERE price_change_pct_24h > 0) AS n_gainers,
+       count(*) FILTER (WHERE price_change_pct_24h < 0) AS n_losers,
+       count(*) FILTER (WHERE price_change_pct_24h = 0 OR price_change_pct_24h IS NULL) AS n_flat,
+       CASE WHEN count(*) FILTER (WHERE price_change_pct_24h < 0) > 0 THEN
+            count(*) FILTER (WHERE price_change_pct_24h > 0) / count(*) FILTER (WHERE price_change_pct_24h < 0)
+       END AS advance_decline_ratio,
+       CAST(sum(market_cap_usd) AS BIGINT) AS total_market_cap_usd
+FROM ({MARKET_SNAPSHOT}) GROUP BY 1
+"""
+
+TRENDING_FREQUENCY = f"""
+SELECT coin_id, count(DISTINCT trend_run_date) AS days_trending, min(trend_run_date) AS first_date,
+       max(trend_run_date) AS last_date, min(trend_position) AS best_position,
+       avg(trend_position) AS avg_position,
+       count(DISTINCT trend_run_date) FILTER (WHERE trend_position = 1) AS days_top1
+FROM ({TRENDING_COINS}) GROUP BY 1
+"""
+
+TRENDING_NEW_ENTRANTS = f"""
+WITH t AS ({TRENDING_COINS}),
+d AS (SELECT trend_run_date, lag(trend_run_date) OVER (ORDER BY trend_run_date) AS prev_date
+      FROM (SELECT DISTINCT trend_run_date FROM t))
+SELECT t.trend_run_date, t.coin_id, t.trend_position, d.prev_date
+FROM t JOIN d USING (trend_run_date)
+WHERE d.prev_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM t p WHERE p.trend_run_date = d.prev_date AND p.coin_id = t.coin_id)
+"""
+
+# --------------------------------------------------------------------------- analytics
+
+DAILY_CANDLES_FROM_HOURLY = f"""
+SELECT coin_id, CAST(hour_timestamp AS DATE) AS day, arg_min(price_usd, hour_timestamp) AS open_price,
+       max(price_usd) AS high_price, min(price_usd) AS low_price,
+       arg_max(price_usd, hour_timestamp) AS close_price, count(*) AS n_points,
+       (array_agg(volume_usd ORDER BY hour_timestamp DESC))[1] AS last_volume_24h
+FROM ({HOURLY_TIMESERIES}) GROUP BY 1, 2
+"""
+
+HOURLY_ALIGNED_SERIES = f"""
+SELECT coin_id, date_trunc('hour', hour_timestamp) AS hour, min(hour_timestamp) AS source_ts,
+       arg_min(price_usd, hour_timestamp) AS price_usd,
+       (array_agg(market_cap_usd ORDER BY hour_timestamp))[1] AS market_cap_usd,
+       (array_agg(volume_usd ORDER BY hour_timestamp))[1] AS volume_usd, count(*) AS n_points
+FROM ({HOURLY_TIMESERIES}) GROUP BY 1, 2
+"""
+
+HOURLY_GAP_REPORT = f"""
+SELECT coin_id, min(date_trunc('hour', hour_timestamp)) AS first_hour,
+       max(date_trunc('hour', hour_timestamp)) AS last_hour,
+       CAST(epoch(max(date_trunc('hour', hour_timestamp)) - min(date_trunc('hour', hour_timestamp))) / 3600 + 1 AS BIGINT)
+           AS expected_hours,
+       count(DISTINCT date_trunc('hour', hour_timestamp)) AS present_hours,
+       CAST(epoch(max(date_trunc('hour', hour_timestamp)) - min(date_trunc('hour', hour_timestamp))) / 3600 + 1 AS BIGINT)
+           - count(DISTINCT date_trunc('hour', hour_timestamp)) AS missing_hours
+FROM ({HOURLY_TIMESERIES}) GROUP BY 1
+"""
+
+MAX_DRAWDOWN = f"""
+WITH c AS (SELECT coin_id, ohlc_timestamp, close_price,
+                  max(close_price) OVER (PARTITION BY coin_id ORDER BY ohlc_timestamp
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+           FROM ({OHLC_HISTORY}) WHERE close_price > 0),
+d AS (SELECT *, (1 - close_price / peak) * 100 AS dd FROM c),
+w AS (SELECT coin_id, max(dd) AS max_drawdown_pct, count(*) AS n_candles,
+             arg_min(ohlc_timestamp, (-dd, ohlc_timestamp)) AS trough_ts,
+             arg_min(peak, (-dd, ohlc_timestamp)) AS trough_peak FROM d GROUP BY 1)
+SELECT w.coin_id, w.max_drawdown_pct,
+       (SELECT min(d.ohlc_timestamp) FROM d WHERE d.coin_id = w.coin_id AND d.ohlc_timestamp <= w.trough_ts
+        AND d.close_price = w.trough_peak) AS peak_ts,
+       w.trough_ts, w.n_candles
+FROM w
+"""
+
+BULLISH_STREAKS = f"""
+WITH c AS (SELECT coin_id, ohlc_timestamp, coalesce(close_price > open_price, false) AS bull FROM ({OHLC_HISTORY})),
+g AS (SELECT *, sum(CASE WHEN bull THEN 0 ELSE 1 END) OVER (PARTITION BY coin_id ORDER BY ohlc_timestamp
+                                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+      FROM c),
+r AS (SELECT coin_id, run, count(*) AS len, min(ohlc_timestamp) AS s, max(ohlc_timestamp) AS e
+      FROM g WHERE bull GROUP BY 1, 2)
+SELECT coin_id, CAST(arg_min(len, (-len, s)) AS INTEGER) AS longest_streak,
+       arg_min(s, (-len, s)) AS streak_start, arg_min(e, (-len, s)) AS streak_end, count(*) AS n_streaks
+FROM r GROUP BY 1
+"""
+
+PRICE_OUTLIER_FLAGS = f"""
+WITH h AS (SELECT coin_id, hour_timestamp, price_usd,
+                  count(*) OVER w AS n_rows, avg(price_usd) OVER w AS mean_24,
+                  stddev_samp(price_usd) OVER w AS std_24
+           FROM ({HOURLY_TIMESERIES})
+           WINDOW w AS (PARTITION BY coin_id ORDER BY hour_timestamp ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT coin_id, hour_timestamp, price_usd, mean_24, std_24, (price_usd - mean_24) / std_24 AS z_score
+FROM h WHERE n_rows = 24 AND std_24 > 0 AND abs((price_usd - mean_24) / std_24) > 4
+"""
+
+PRICE_CROSS_CHECK = f"""
+WITH s AS ({MARKET_SNAPSHOT}), h AS ({HOURLY_TIMESERIES}),
+m AS (SELECT s.coin_id, s.snapshot_date, arg_max(h.hour_timestamp, h.hour_timestamp) AS hourly_ts,
+             arg_max(h.price_usd, h.hour_timestamp) AS hourly_price
+      FROM s JOIN h ON h.coin_id = s.coin_id AND h.hour_timestamp <= s.snapshot_timestamp
+                   AND h.hour_timestamp >= s.snapshot_timestamp - INTERVAL 2 HOURS
+      GROUP BY 1, 2)
+SELECT s.coin_id, s.snapshot_date, s.current_price_usd AS snapshot_price, m.hourly_ts, m.hourly_price,
+       (s.current_price_usd - m.hourly_price) / m.hourly_price * 100 AS gap_pct
+FROM s LEFT JOIN m USING (coin_id, snapshot_date)
+"""
+
+CANDLE_HOURLY_CONSISTENCY = f"""
+WITH c AS ({OHLC_HISTORY}), h AS ({HOURLY_TIMESERIES})
+SELECT c.coin_id, c.ohlc_timestamp, count(h.coin_id) AS n_points,
+       count(*) FILTER (WHERE h.price_usd < c.low_price) AS n_below,
+       count(*) FILTER (WHERE h.price_usd > c.high_price) AS n_above
+FROM c LEFT JOIN h ON h.coin_id = c.coin_id AND h.hour_timestamp > c.ohlc_timestamp - INTERVAL 4 HOURS
+                  AND h.hour_timestamp <= c.ohlc_timestamp
+GROUP BY 1, 2
+"""
+
+FETCH_REVISION_CONFLICTS = f"""
+SELECT coin_id, hour_timestamp, count(DISTINCT source_file_path) AS n_files, count(DISTINCT price_usd) AS n_prices,
+       min(price_usd) AS min_price, max(price_usd) AS max_price,
+       arg_min(source_file_path, (bronze_loaded_at, ingest_ts, source_file_path, element_pos)) AS kept_file
+FROM ({CHART_CANDIDATES})
+WHERE coin_id IS NOT NULL AND hour_timestamp IS NOT NULL AND price_usd > 0 AND (volume_usd IS NULL OR volume_usd >= 0)
+GROUP BY 1, 2 HAVING count(DISTINCT source_file_path) >= 2 AND count(DISTINCT price_usd) >= 2
+"""
+
+MOVERS_WITH_VOLUME_SPIKES = f"""
+WITH s AS ({DAILY_MARKET_SUMMARY}), p AS ({KPI_PRICE_TRENDS}),
+sp AS (SELECT coin_id, CAST(hour_timestamp AS DATE) AS summary_date, count(*) AS spike_hours,
+              max(volume_usd / avg_volume_7d) AS max_volume_ratio
+       FROM p WHERE is_volume_spike GROUP BY 1, 2)
+SELECT s.summary_date, s.coin_id, s.price_change_pct_24h,
+       CASE WHEN s.is_top5_gainer AND s.is_top5_loser THEN 'both' WHEN s.is_top5_gainer THEN 'gainer'
+            ELSE 'loser' END AS mover,
+       sp.spike_hours, sp.max_volume_ratio
+FROM s JOIN sp USING (coin_id, summary_date)
+WHERE s.is_top5_gainer OR s.is_top5_loser
+"""

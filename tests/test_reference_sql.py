@@ -39,3 +39,40 @@ def test_matches_reference_sql(spark, folder, name, job, sql, exclude):
     root = data_dir(folder)
     expected = duck(root).execute(sql).df()
     assert_same_rows(job(spark, root), expected, exclude)
+
+
+REPORT_CASES = [
+    ("quality_rejects", jobs.quality_rejects, R.QUALITY_REJECTS),
+    ("drop_rate_gate", jobs.drop_rate_gate, R.DROP_RATE_GATE),
+    ("read_latest_batch", jobs.read_latest_batch, R.READ_LATEST_BATCH),
+    ("read_incremental_batch", jobs.read_incremental_batch, R.READ_INCREMENTAL_BATCH),
+    ("current_bookmarks", jobs.current_bookmarks, R.CURRENT_BOOKMARKS),
+    ("bronze_health_report", jobs.bronze_health_report, R.BRONZE_HEALTH_REPORT),
+    ("pending_load_report", jobs.pending_load_report, R.PENDING_LOAD_REPORT),
+    ("late_file_report", jobs.late_file_report, R.LATE_FILE_REPORT),
+    ("run_coverage_report", jobs.run_coverage_report, R.RUN_COVERAGE_REPORT),
+    ("landing_backlog_report", jobs.landing_backlog_report, R.LANDING_BACKLOG_REPORT),
+    ("symbol_collisions", jobs.symbol_collisions, R.SYMBOL_COLLISIONS),
+    ("coin_directory", jobs.coin_directory, R.COIN_DIRECTORY),
+    ("market_breadth_daily", jobs.market_breadth_daily, R.MARKET_BREADTH_DAILY),
+    ("trending_frequency", jobs.trending_frequency, R.TRENDING_FREQUENCY),
+    ("trending_new_entrants", jobs.trending_new_entrants, R.TRENDING_NEW_ENTRANTS),
+    ("daily_candles_from_hourly", jobs.daily_candles_from_hourly, R.DAILY_CANDLES_FROM_HOURLY),
+    ("hourly_aligned_series", jobs.hourly_aligned_series, R.HOURLY_ALIGNED_SERIES),
+    ("hourly_gap_report", jobs.hourly_gap_report, R.HOURLY_GAP_REPORT),
+    ("max_drawdown", jobs.max_drawdown, R.MAX_DRAWDOWN),
+    ("bullish_streaks", jobs.bullish_streaks, R.BULLISH_STREAKS),
+    ("price_outlier_flags", jobs.price_outlier_flags, R.PRICE_OUTLIER_FLAGS),
+    ("price_cross_check", jobs.price_cross_check, R.PRICE_CROSS_CHECK),
+    ("candle_hourly_consistency", jobs.candle_hourly_consistency, R.CANDLE_HOURLY_CONSISTENCY),
+    ("fetch_revision_conflicts", jobs.fetch_revision_conflicts, R.FETCH_REVISION_CONFLICTS),
+    ("movers_with_volume_spikes", jobs.movers_with_volume_spikes, R.MOVERS_WITH_VOLUME_SPIKES),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
+def test_report_matches_reference_sql(spark, folder, name, job, sql):
+    root = data_dir(folder)
+    expected = duck(root).execute(sql).df()
+    assert_same_rows(job(spark, root), expected)
