@@ -451,3 +451,99 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_trending_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     """Coins making up at least one percent of trending entries."""
     return analytics.trending_heavy_hitters(silver.parse_trending(Lake(spark, root).raw("trending_raw")))
+
+
+# --------------------------------------------------------------------------- streaming tables
+
+
+def _stream_silver_job(spark: SparkSession, root: str, table: str) -> DataFrame:
+    from coinlake.streaming import tables as stream_tables
+
+    lake = Lake(spark, root)
+    spec = silver.SPECS[table]
+    source = bronze_io.table_path(root, spec.source)
+    schema = lake.raw(spec.source).schema
+    work = new_work_dir(spark, f"stream_{table}")
+    target = f"{work}/{table}"
+    query = stream_tables.start_silver_stream(
+        spark, table, stream_tables.bronze_stream(spark, source, schema), target, f"{work}/_checkpoint"
+    )
+    query.awaitTermination()
+    return _read_or_empty(spark, target, SILVER_COLUMNS[table])
+
+
+def stream_market_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """market_snapshot kept current by streaming the markets bronze table."""
+    return _stream_silver_job(spark, root, "market_snapshot")
+
+
+def stream_hourly_timeseries(spark: SparkSession, root: str) -> DataFrame:
+    """hourly_timeseries kept current by streaming the chart bronze table."""
+    return _stream_silver_job(spark, root, "hourly_timeseries")
+
+
+def stream_global_daily(spark: SparkSession, root: str) -> DataFrame:
+    """global_stats and global_daily kept current by streaming the global bronze table;
+    returns global_daily."""
+    from coinlake.streaming import tables as stream_tables
+
+    lake = Lake(spark, root)
+    source = bronze_io.table_path(root, "global_raw")
+    work = new_work_dir(spark, "stream_global_daily")
+    query = stream_tables.start_global_daily_stream(
+        spark, stream_tables.bronze_stream(spark, source, lake.raw("global_raw").schema),
+        f"{work}/global_stats", f"{work}/global_daily", f"{work}/_checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/global_daily")
+
+
+# --------------------------------------------------------------------------- end-to-end runs
+
+
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Load the five silver tables, merge the four gold tables, replace the five KPI tables;
+    returns one summary row per gold and KPI table."""
+    from coinlake.plans import pipeline
+
+    run = RunContext()
+    work, _ = load_all_silver(spark, root, run=run)
+    return spark.createDataFrame(pipeline.refresh_gold(spark, work, run), pipeline.SUMMARY_DDL)
+
+
+def resume_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    """An hourly load stopped between merge and bookmark move, then replayed: the table ends
+    as one clean run leaves it and a third run inserts nothing."""
+    spec = silver.SPECS["hourly_timeseries"]
+    lake = Lake(spark, root)
+    work = new_work_dir(spark, "resume_hourly_load")
+    store = BookmarkStore(spark, f"{work}/bookmarks")
+    store.seed(lake.raw("bronze_watermarks"))
+    target = f"{work}/hourly_timeseries"
+    try:
+        silver.load_silver(spark, spec, lake.raw(spec.source), target, store, lake.run, stop_after_merge=True)
+    except silver.StopAfterMerge:
+        pass
+    silver.load_silver(spark, spec, lake.raw(spec.source), target, store, RunContext())
+    third = silver.load_silver(spark, spec, lake.raw(spec.source), target, store, RunContext())
+    if third.inserted_rows:
+        raise RuntimeError("a rerun after the replay inserted rows")
+    return _read_or_empty(spark, target, SILVER_COLUMNS["hourly_timeseries"])
+
+
+def market_snapshot_by_batches(spark: SparkSession, root: str) -> DataFrame:
+    """market_snapshot loaded one bronze load batch at a time through the bookmark.
+
+    Each run sees the bronze rows up to the next load instant, so its incremental batch is
+    exactly one load batch.  The list of load instants (one per daily batch) is small.
+    """
+    spec = silver.SPECS["market_snapshot"]
+    raw = Lake(spark, root).raw(spec.source)
+    work = new_work_dir(spark, "market_snapshot_by_batches")
+    store = BookmarkStore(spark, f"{work}/bookmarks")
+    target = f"{work}/market_snapshot"
+    instants = [r[0] for r in raw.select("bronze_loaded_at").distinct().orderBy("bronze_loaded_at").collect()]
+    for instant in instants:
+        visible = raw.filter(F.col("bronze_loaded_at") <= F.lit(instant))
+        silver.load_silver(spark, spec, visible, target, store, RunContext())
+    return _read_or_empty(spark, target, SILVER_COLUMNS["market_snapshot"])

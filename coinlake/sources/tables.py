@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a table folder."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def write_counted(df: DataFrame, path: str, mode: str, name: str = "rows") -> int:
     """Write ``df`` and return how many rows were written, counted during the write itself."""
     obs = Observation(name)
