@@ -285,3 +285,150 @@ def trending_heavy_hitters(trending_rows: DataFrame, min_share: float = 0.01) ->
     return per_coin.select("coin_id", (F.col("n") / F.lit(float(total))).alias("est_share")).filter(
         F.col("est_share") >= min_share
     )
+
+
+# --------------------------------------------------------------------------- co-movement
+
+
+def daily_returns(candles: DataFrame) -> DataFrame:
+    """Per coin and day: close / previous calendar day's close - 1, only when both exist."""
+    w = Window.partitionBy("coin_id").orderBy("day")
+    prev_close, prev_day = F.lag("close_price").over(w), F.lag("day").over(w)
+    return candles.select(
+        "coin_id", "day",
+        F.when(F.date_diff("day", prev_day) == 1, F.col("close_price") / prev_close - 1).alias("ret"),
+    ).filter(F.col("ret").isNotNull())
+
+
+def return_correlation(candles: DataFrame, min_days: int = 20) -> DataFrame:
+    """Pearson correlation of daily returns for every coin pair with ``min_days`` common days."""
+    from coinlake.operators.correlation import pairwise_correlation
+
+    return pairwise_correlation(daily_returns(candles), "coin_id", "day", "ret", min_obs=min_days)
+
+
+def correlation_clusters(pairs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Connected components of the graph linking coin pairs with correlation >= threshold;
+    each coin's cluster is named by its least coin id."""
+    from coinlake.operators.graph import connected_components
+
+    nodes = pairs.select(F.col("coin_a").alias("node")).union(pairs.select(F.col("coin_b").alias("node"))).distinct()
+    edges = pairs.filter(F.col("correlation") >= threshold).select(F.col("coin_a").alias("src"), F.col("coin_b").alias("dst"))
+    comp = connected_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("coin_id"), F.col("component").alias("cluster_id"), "cluster_size"
+    )
+
+
+# --------------------------------------------------------------------------- models
+
+
+def coin_profiles(candles: DataFrame, ohlc: DataFrame) -> DataFrame:
+    """Per coin: mean and volatility of daily returns, worst drawdown of daily closes, mean
+    candle range relative to close, and share of bullish candles."""
+    r = daily_returns(candles).groupBy("coin_id").agg(
+        F.avg("ret").alias("mean_return"), F.stddev_samp("ret").alias("return_volatility"),
+        F.count(F.lit(1)).alias("n_days"),
+    )
+    w = Window.partitionBy("coin_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    dd = candles.filter(F.col("close_price") > 0).withColumn("peak", F.max("close_price").over(w)).groupBy("coin_id").agg(
+        F.max(1 - F.col("close_price") / F.col("peak")).alias("max_drawdown")
+    )
+    shape = ohlc.filter(F.col("close_price") > 0).groupBy("coin_id").agg(
+        F.avg((F.col("high_price") - F.col("low_price")) / F.col("close_price")).alias("mean_range"),
+        F.avg(F.when(F.col("close_price") > F.col("open_price"), 1.0).otherwise(0.0)).alias("bullish_share"),
+    )
+    return r.join(dd, "coin_id", "left").join(shape, "coin_id", "left")
+
+
+REGIME_FEATURES = ["mean_return", "return_volatility", "max_drawdown", "mean_range", "bullish_share"]
+
+
+def coin_regimes(candles: DataFrame, ohlc: DataFrame, k: int = 4) -> DataFrame:
+    """Market regimes: k-means on standardised return and risk profiles of the coins."""
+    from coinlake.operators.ml import kmeans_regimes
+
+    profiles = coin_profiles(candles, ohlc).filter(F.col("n_days") >= 2)
+    n = profiles.count()
+    if n == 0:
+        return profiles.withColumn("regime", F.lit(None).cast("int"))
+    return kmeans_regimes(profiles, REGIME_FEATURES, k=min(k, n)).select("coin_id", *REGIME_FEATURES, "n_days", "regime")
+
+
+DIRECTION_FEATURES = [
+    "ret_1d", "ret_3d", "day_range", "candle_body_pct", "bullish_candles", "spike_hours", "is_trending", "trend_position",
+]
+
+
+def direction_features(candles: DataFrame, ohlc: DataFrame, price_trends: DataFrame, trending: DataFrame) -> DataFrame:
+    """Per coin and day: recent returns, intraday range, candle shape, volume spikes and
+    trending status, with the label ``next_up`` (next calendar day's close above today's)."""
+    w = Window.partitionBy("coin_id").orderBy("day")
+    c = candles.select("coin_id", "day", "close_price", "high_price", "low_price")
+    c = c.withColumn("ret_1d", F.col("close_price") / F.lag("close_price").over(w) - 1)
+    c = c.withColumn("ret_3d", F.col("close_price") / F.lag("close_price", 3).over(w) - 1)
+    c = c.withColumn("day_range", (F.col("high_price") - F.col("low_price")) / F.col("close_price"))
+    nxt, nxt_day = F.lead("close_price").over(w), F.lead("day").over(w)
+    c = c.withColumn("next_up", F.when(F.date_diff(nxt_day, "day") == 1, (nxt > F.col("close_price")).cast("int")))
+    candle = ohlc.filter(F.col("close_price") > 0).groupBy("coin_id", F.col("ohlc_date").alias("day")).agg(
+        F.avg(F.abs(F.col("close_price") - F.col("open_price")) / F.col("close_price")).alias("candle_body_pct"),
+        F.sum(F.when(F.col("close_price") > F.col("open_price"), 1).otherwise(0)).alias("bullish_candles"),
+    )
+    spikes = price_trends.groupBy("coin_id", F.to_date("hour_timestamp").alias("day")).agg(
+        F.sum(F.when(F.col("is_volume_spike"), 1).otherwise(0)).alias("spike_hours")
+    )
+    trend = trending.groupBy("coin_id", F.col("trend_run_date").alias("day")).agg(
+        F.lit(1.0).alias("is_trending"), F.min("trend_position").cast("double").alias("trend_position")
+    )
+    return c.join(candle, ["coin_id", "day"], "left").join(spikes, ["coin_id", "day"], "left").join(
+        trend, ["coin_id", "day"], "left"
+    ).filter(F.col("next_up").isNotNull())
+
+
+def next_day_direction(candles: DataFrame, ohlc: DataFrame, price_trends: DataFrame, trending: DataFrame) -> DataFrame:
+    """Logistic model of next-day direction, trained on earlier days, applied to all days."""
+    from coinlake.operators.ml import time_split, train_and_score
+
+    feats = time_split(direction_features(candles, ohlc, price_trends, trending), "day")
+    scored = train_and_score(feats, DIRECTION_FEATURES, "next_up")
+    return scored.select("coin_id", "day", *DIRECTION_FEATURES, F.col("next_up").cast("int").alias("next_up"),
+                         "split", "probability", F.col("prediction").cast("int").alias("prediction"))
+
+
+SPIKE_FEATURES = ["volume_ratio", "ret_1h", "ret_24h", "hour_of_day", "is_spike_now", "market_change_24h", "btc_dominance"]
+
+
+def spike_features(price_trends: DataFrame, global_daily: DataFrame) -> DataFrame:
+    """Per coin and hour: volume against its trailing mean, recent returns, hour of day,
+    current spike flag and same-day global context, with the label ``next_is_spike``."""
+    w = Window.partitionBy("coin_id").orderBy("hour_timestamp")
+    p = price_trends.select("coin_id", "hour_timestamp", "price_usd", "volume_usd", "avg_volume_7d", "is_volume_spike")
+    p = p.select(
+        "coin_id", "hour_timestamp",
+        (F.col("volume_usd") / F.col("avg_volume_7d")).alias("volume_ratio"),
+        (F.col("price_usd") / F.lag("price_usd").over(w) - 1).alias("ret_1h"),
+        (F.col("price_usd") / F.lag("price_usd", 24).over(w) - 1).alias("ret_24h"),
+        F.hour("hour_timestamp").cast("double").alias("hour_of_day"),
+        F.col("is_volume_spike").cast("double").alias("is_spike_now"),
+        F.lead("is_volume_spike").over(w).cast("int").alias("next_is_spike"),
+    ).filter(F.col("next_is_spike").isNotNull())
+    g = global_daily.select(
+        F.col("stats_date").alias("_d"), F.col("market_cap_change_pct_24h").alias("market_change_24h"),
+        F.col("btc_dominance_pct").alias("btc_dominance"),
+    )
+    # One row per calendar day; broadcast once its size is checked.
+    from coinlake.operators.joins import broadcast_if_small
+
+    return p.join(broadcast_if_small(g, 200_000), F.to_date("hour_timestamp") == F.col("_d"), "left").drop("_d")
+
+
+def volume_spike_forecast(price_trends: DataFrame, global_daily: DataFrame) -> DataFrame:
+    """Probability that a coin's next hourly point is a volume spike, from a logistic model
+    trained on earlier hours."""
+    from coinlake.operators.ml import time_split, train_and_score
+
+    feats = time_split(spike_features(price_trends, global_daily), "hour_timestamp")
+    scored = train_and_score(feats, SPIKE_FEATURES, "next_is_spike")
+    return scored.select("coin_id", "hour_timestamp", *SPIKE_FEATURES, F.col("next_is_spike").cast("int").alias("next_is_spike"),
+                         "split", "probability", F.col("prediction").cast("int").alias("prediction"))

@@ -547,3 +547,34 @@ def market_snapshot_by_batches(spark: SparkSession, root: str) -> DataFrame:
         visible = raw.filter(F.col("bronze_loaded_at") <= F.lit(instant))
         silver.load_silver(spark, spec, visible, target, store, RunContext())
     return _read_or_empty(spark, target, SILVER_COLUMNS["market_snapshot"])
+
+
+def coin_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily returns for every coin pair with at least 20 common days."""
+    candles = analytics.daily_candles(Lake(spark, root).silver("hourly_timeseries"))
+    return analytics.return_correlation(candles)
+
+
+def correlation_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of strongly co-moving coins (components of the high-correlation graph)."""
+    return analytics.correlation_clusters(coin_return_correlation(spark, root))
+
+
+def coin_regime_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Market regimes of the coins: k-means on return and risk profiles."""
+    lake = Lake(spark, root)
+    candles = analytics.daily_candles(lake.silver("hourly_timeseries"))
+    return analytics.coin_regimes(candles, lake.silver("ohlc_history"))
+
+
+def next_day_direction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day direction classifier trained on earlier days and applied to every day."""
+    lake = Lake(spark, root)
+    candles = analytics.daily_candles(lake.silver("hourly_timeseries"))
+    return analytics.next_day_direction(candles, lake.silver("ohlc_history"), lake.kpi_price_trends(), lake.silver("trending_coins"))
+
+
+def volume_spike_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of a volume spike at each coin's next hourly point."""
+    lake = Lake(spark, root)
+    return analytics.volume_spike_forecast(lake.kpi_price_trends(), lake.global_daily())

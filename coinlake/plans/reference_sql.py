@@ -625,3 +625,13 @@ SELECT s.summary_date, s.coin_id, s.price_change_pct_24h,
 FROM s JOIN sp USING (coin_id, summary_date)
 WHERE s.is_top5_gainer OR s.is_top5_loser
 """
+
+COIN_RETURN_CORRELATION = f"""
+WITH c AS ({DAILY_CANDLES_FROM_HOURLY}),
+r AS (SELECT coin_id, day, close_price / lag(close_price) OVER w - 1 AS ret, day - lag(day) OVER w AS gap
+      FROM c WINDOW w AS (PARTITION BY coin_id ORDER BY day)),
+rr AS (SELECT coin_id, day, ret FROM r WHERE gap = 1 AND ret IS NOT NULL)
+SELECT a.coin_id AS coin_a, b.coin_id AS coin_b, count(*) AS n_days, corr(a.ret, b.ret) AS correlation
+FROM rr a JOIN rr b ON a.day = b.day AND a.coin_id < b.coin_id
+GROUP BY 1, 2 HAVING count(*) >= 20 AND var_pop(a.ret) > 0 AND var_pop(b.ret) > 0
+"""
