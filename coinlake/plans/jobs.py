@@ -578,3 +578,38 @@ def volume_spike_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Probability of a volume spike at each coin's next hourly point."""
     lake = Lake(spark, root)
     return analytics.volume_spike_forecast(lake.kpi_price_trends(), lake.global_daily())
+
+
+def write_landing_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Candle envelopes written back as landing JSON files laid out by feed, coin and date;
+    returns one row per written file."""
+    from coinlake.sources import landing
+
+    work = new_work_dir(spark, "write_landing_layout")
+    envelopes = landing.one_per_file(Lake(spark, root).raw("ohlc_raw").filter(F.col("coin_id").isNotNull()))
+    landing.write_landing(envelopes, f"{work}/landing").write.parquet(f"{work}/written")
+    return spark.read.parquet(f"{work}/written")
+
+
+def compact_bronze_table(spark: SparkSession, root: str) -> DataFrame:
+    """The chart bronze table rewritten to a new path, clustered by coin and load time."""
+    from coinlake.sources import landing
+
+    out = f"{new_work_dir(spark, 'compact_bronze_table')}/market_chart_raw"
+    landing.cluster_table(spark, bronze_io.table_path(root, "market_chart_raw"), out, ["coin_id", "bronze_loaded_at"])
+    return spark.read.parquet(out)
+
+
+def stream_volume_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-spike alerts maintained while the chart bronze table is streamed; returns the
+    current alerts once the whole table was read."""
+    from coinlake.streaming import alerts
+    from coinlake.streaming import tables as stream_tables
+
+    lake = Lake(spark, root)
+    work = new_work_dir(spark, "stream_volume_spike_alerts")
+    source = bronze_io.table_path(root, "market_chart_raw")
+    bronze = stream_tables.bronze_stream(spark, source, lake.raw("market_chart_raw").schema)
+    query = alerts.start_spike_alerts(spark, bronze, f"{work}/hourly_timeseries", f"{work}/alert_log", f"{work}/_checkpoint")
+    query.awaitTermination()
+    return alerts.read_alerts(spark, f"{work}/alert_log")
