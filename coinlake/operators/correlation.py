@@ -45,9 +45,13 @@ def _pair_stats(min_obs: int):
         ia, ib = np.meshgrid(np.arange(len(ca)), np.arange(len(cb)), indexing="ij")
         a, b = ca[ia], cb[ib]
         tol = 1e-12
-        ok = (n >= min_obs) & (vx > tol * np.maximum(sxx, 1e-300)) & (vy > tol * np.maximum(syy, 1e-300)) & (a < b)
+        ok = (n >= min_obs) & (vx > tol * np.maximum(sxx, 1e-300)) & (vy > tol * np.maximum(syy, 1e-300))
+        # Within one block each pair appears twice (keep a < b); across blocks once, in
+        # either order, so it is reported with the lesser id first.
+        ok &= (a < b) if lo == hi else (a != b)
+        first, second = np.where(a < b, a, b), np.where(a < b, b, a)
         return pd.DataFrame({
-            "coin_a": a[ok], "coin_b": b[ok], "n_days": n[ok].astype("int64"),
+            "coin_a": first[ok], "coin_b": second[ok], "n_days": n[ok].astype("int64"),
             "correlation": np.clip(corr[ok], -1.0, 1.0),
         })
 
