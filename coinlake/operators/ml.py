@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -36,13 +36,18 @@ def time_split(df: DataFrame, time_col: str, train_fraction: float = 0.8) -> Dat
     )
 
 
-def train_and_score(df: DataFrame, features: list[str], label: str, reg: float = 0.01) -> DataFrame:
-    """Fit a logistic regression on the 'train' rows and score every row; adds
-    ``probability`` (of label 1) and ``prediction``."""
+def train_and_score(df: DataFrame, features: list[str], label: str, model_path: str, reg: float = 0.01) -> DataFrame:
+    """Fit a logistic regression on the 'train' rows, save the fitted pipeline to
+    ``model_path``, and score every row with the saved model; adds ``probability`` (of label
+    1) and ``prediction``.
+
+    Scoring uses the model read back from storage: it is the artifact other jobs would load,
+    and it carries no training summary (which would tie scoring tasks to the session).
+    """
     clean = df.na.fill(0.0, subset=features).withColumn(label, F.col(label).cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=50)
-    model = Pipeline(stages=_features(features) + [lr]).fit(clean.filter(F.col("split") == "train"))
-    scored = model.transform(clean)
+    Pipeline(stages=_features(features) + [lr]).fit(clean.filter(F.col("split") == "train")).write().overwrite().save(model_path)
+    scored = PipelineModel.load(model_path).transform(clean)
     return scored.withColumn("probability", vector_to_array("probability")[1]).drop(
         "raw_features", "features", "rawPrediction"
     )

@@ -386,12 +386,12 @@ def direction_features(candles: DataFrame, ohlc: DataFrame, price_trends: DataFr
     ).filter(F.col("next_up").isNotNull())
 
 
-def next_day_direction(candles: DataFrame, ohlc: DataFrame, price_trends: DataFrame, trending: DataFrame) -> DataFrame:
+def next_day_direction(candles: DataFrame, ohlc: DataFrame, price_trends: DataFrame, trending: DataFrame, model_path: str) -> DataFrame:
     """Logistic model of next-day direction, trained on earlier days, applied to all days."""
     from coinlake.operators.ml import time_split, train_and_score
 
     feats = time_split(direction_features(candles, ohlc, price_trends, trending), "day")
-    scored = train_and_score(feats, DIRECTION_FEATURES, "next_up")
+    scored = train_and_score(feats, DIRECTION_FEATURES, "next_up", model_path)
     return scored.select("coin_id", "day", *DIRECTION_FEATURES, F.col("next_up").cast("int").alias("next_up"),
                          "split", "probability", F.col("prediction").cast("int").alias("prediction"))
 
@@ -423,12 +423,12 @@ def spike_features(price_trends: DataFrame, global_daily: DataFrame) -> DataFram
     return p.join(broadcast_if_small(g, 200_000), F.to_date("hour_timestamp") == F.col("_d"), "left").drop("_d")
 
 
-def volume_spike_forecast(price_trends: DataFrame, global_daily: DataFrame) -> DataFrame:
+def volume_spike_forecast(price_trends: DataFrame, global_daily: DataFrame, model_path: str) -> DataFrame:
     """Probability that a coin's next hourly point is a volume spike, from a logistic model
     trained on earlier hours."""
     from coinlake.operators.ml import time_split, train_and_score
 
     feats = time_split(spike_features(price_trends, global_daily), "hour_timestamp")
-    scored = train_and_score(feats, SPIKE_FEATURES, "next_is_spike")
+    scored = train_and_score(feats, SPIKE_FEATURES, "next_is_spike", model_path)
     return scored.select("coin_id", "hour_timestamp", *SPIKE_FEATURES, F.col("next_is_spike").cast("int").alias("next_is_spike"),
                          "split", "probability", F.col("prediction").cast("int").alias("prediction"))

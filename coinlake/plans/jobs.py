@@ -571,13 +571,17 @@ def next_day_direction_model(spark: SparkSession, root: str) -> DataFrame:
     """Next-day direction classifier trained on earlier days and applied to every day."""
     lake = Lake(spark, root)
     candles = analytics.daily_candles(lake.silver("hourly_timeseries"))
-    return analytics.next_day_direction(candles, lake.silver("ohlc_history"), lake.kpi_price_trends(), lake.silver("trending_coins"))
+    model = f"{new_work_dir(spark, 'next_day_direction_model')}/model"
+    return analytics.next_day_direction(
+        candles, lake.silver("ohlc_history"), lake.kpi_price_trends(), lake.silver("trending_coins"), model
+    )
 
 
 def volume_spike_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Probability of a volume spike at each coin's next hourly point."""
     lake = Lake(spark, root)
-    return analytics.volume_spike_forecast(lake.kpi_price_trends(), lake.global_daily())
+    model = f"{new_work_dir(spark, 'volume_spike_forecast')}/model"
+    return analytics.volume_spike_forecast(lake.kpi_price_trends(), lake.global_daily(), model)
 
 
 def write_landing_layout(spark: SparkSession, root: str) -> DataFrame:

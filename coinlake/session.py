@@ -24,11 +24,16 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app: str = "coinlake", **conf: str) -> SparkSession:
-    """Create a session with settings suited to the jobs (used by tests and the CLI)."""
+def build_session(master: str | None = "local[*]", app: str = "coinlake", **conf: str) -> SparkSession:
+    """Create a session with settings suited to the jobs (used by tests and the CLI).
+
+    ``master=None`` leaves the master to the environment (e.g. ``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
