@@ -29,7 +29,6 @@ from coinlake.operators.dedupe import earliest_per_key
 from coinlake.schemas import SILVER_COLUMNS, SILVER_KEYS, column_names
 from coinlake.session import RunContext
 from coinlake.sources.bookmarks import BookmarkStore
-from coinlake.sources.bronze import read_incremental
 from coinlake.sources.tables import append_rows, merge_new
 
 log = logging.getLogger(__name__)
@@ -370,16 +369,23 @@ class StopAfterMerge(RuntimeError):
     """Raised on purpose between the merge and the bookmark move (to exercise replays)."""
 
 
-def batch_profile(spec: SilverSpec, batch: DataFrame) -> tuple[int, int, int, int]:
-    """(bronze rows, empty payloads, parsed rows, kept rows) of a batch, in two aggregates.
+def batch_profile(spec: SilverSpec, batch: DataFrame) -> tuple[int, int, int, int, object]:
+    """(bronze rows, empty payloads, parsed rows, kept rows, greatest load instant) of a
+    batch, in one Spark job.
 
-    Both are partial/final aggregates: each task sends one row of counts to the driver.
+    The bronze-level and candidate-level counts are two partial/final aggregates combined
+    with a union, so each task sends one row of counts to the driver.
     """
     head = batch.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(spec.empty_payload()).alias("empty")
-    ).first()
-    gate = quality.measure_drop_rate(spec.candidates(batch), spec.rules(), spec.table)
-    return int(head["n"]), int(head["empty"] or 0), gate.rows_before, gate.rows_after
+        F.count(F.lit(1)).alias("a"), F.count_if(spec.empty_payload()).alias("b"),
+        F.max("bronze_loaded_at").alias("ts"),
+    ).select(F.lit("bronze").alias("level"), "a", "b", "ts")
+    gate = spec.candidates(batch).agg(
+        F.count(F.lit(1)).alias("a"), F.count_if(quality.passes(spec.rules())).alias("b"),
+    ).select(F.lit("candidates").alias("level"), "a", "b", F.lit(None).cast("timestamp").alias("ts"))
+    rows = {r["level"]: r for r in head.unionByName(gate).collect()}
+    b, c = rows["bronze"], rows["candidates"]
+    return int(b["a"]), int(b["b"] or 0), int(c["a"]), int(c["b"] or 0), b["ts"]
 
 
 def load_silver(
@@ -404,14 +410,15 @@ def load_silver(
     6. Append a metrics row; a failure to do so is logged, not raised.
     """
     quality.require_columns(bronze, spec.required, spec.source)
-    batch, batch_max = read_incremental(bronze, bookmarks.get(spec.source))
+    bookmark = bookmarks.get(spec.source)
+    batch = bronze if bookmark is None else bronze.filter(F.col("bronze_loaded_at") > F.lit(bookmark))
+    n_bronze, n_empty, n_parsed, n_kept, batch_max = batch_profile(spec, batch)
     if batch_max is None:
         log.info("%s: no new bronze rows", spec.table)
         result = LoadResult(spec.table, 0, 0, 0, 0, 0, 0, None, False)
         _append_metrics(spark, metrics_path, result, run)
         return result
 
-    n_bronze, n_empty, n_parsed, n_kept = batch_profile(spec, batch)
     quality.check_drop_rate(quality.GateResult(spec.table, n_parsed, n_kept), max_drop_fraction)
 
     obs = Observation(f"{spec.table}_keys")

@@ -12,6 +12,17 @@ from pyspark.sql import SparkSession
 UTC = _dt.timezone.utc
 
 
+# Bronze rows are fat (one landed file each) and explode into hundreds of candidates, so a
+# scan split should follow each core's share of the input rather than the 4 MB open-cost
+# floor; and small shuffles should not be coalesced below a few hundred KB per task.  Both
+# only change plans for small inputs: large scans are capped by maxPartitionBytes and large
+# shuffles by the advisory partition size.  Settings given at start-up win.
+SMALL_INPUT_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": str(1 << 20),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 << 10),
+}
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on: UTC dates and adaptive execution.
 
@@ -21,6 +32,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    startup = spark.sparkContext.getConf()
+    for key, value in SMALL_INPUT_DEFAULTS.items():
+        if not startup.contains(key):
+            spark.conf.set(key, value)
     return spark
 
 
