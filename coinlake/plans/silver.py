@@ -258,11 +258,25 @@ class SilverSpec:
     def keys(self) -> list[str]:
         return SILVER_KEYS[self.table]
 
+    @property
+    def time_key(self) -> str:
+        """The key column that is a date or time; merges prune the target on its range."""
+        return TIME_KEYS[self.table]
+
     @property
     def columns(self) -> list[str]:
         return column_names(SILVER_COLUMNS[self.table])
 
 
+TIME_KEYS = {
+    "market_snapshot": "snapshot_date",
+    "ohlc_history": "ohlc_timestamp",
+    "hourly_timeseries": "hour_timestamp",
+    "trending_coins": "trend_run_date",
+    "global_stats": "stats_date",
+}
+
+
 def _empty_list(c: str) -> Callable[[], Column]:
     return lambda: F.coalesce(F.size(c) == 0, F.lit(True))
 
@@ -369,23 +383,40 @@ class StopAfterMerge(RuntimeError):
     """Raised on purpose between the merge and the bookmark move (to exercise replays)."""
 
 
-def batch_profile(spec: SilverSpec, batch: DataFrame) -> tuple[int, int, int, int, object]:
-    """(bronze rows, empty payloads, parsed rows, kept rows, greatest load instant) of a
-    batch, in one Spark job.
+@dataclass(frozen=True)
+class BatchProfile:
+    bronze_rows: int
+    empty_payloads: int
+    parsed_rows: int
+    kept_rows: int
+    batch_max: object
+    key_low: object
+    key_high: object
+
+
+def batch_profile(spec: SilverSpec, batch: DataFrame) -> BatchProfile:
+    """Counts of a batch (bronze rows, empty payloads, parsed and kept candidates), its
+    greatest load instant and the range of the time key among kept rows, in one Spark job.
 
-    The bronze-level and candidate-level counts are two partial/final aggregates combined
-    with a union, so each task sends one row of counts to the driver.
+    The bronze-level and candidate-level figures are two partial/final aggregates combined
+    with a union, so each task sends one row to the driver.
     """
+    ok = quality.passes(spec.rules())
+    cands = spec.candidates(batch)
+    key_type = cands.schema[spec.time_key].dataType.simpleString()
+    key = F.col(spec.time_key)
     head = batch.agg(
         F.count(F.lit(1)).alias("a"), F.count_if(spec.empty_payload()).alias("b"),
         F.max("bronze_loaded_at").alias("ts"),
-    ).select(F.lit("bronze").alias("level"), "a", "b", "ts")
-    gate = spec.candidates(batch).agg(
-        F.count(F.lit(1)).alias("a"), F.count_if(quality.passes(spec.rules())).alias("b"),
-    ).select(F.lit("candidates").alias("level"), "a", "b", F.lit(None).cast("timestamp").alias("ts"))
+    ).select(F.lit("bronze").alias("level"), "a", "b", "ts",
+             F.lit(None).cast(key_type).alias("lo"), F.lit(None).cast(key_type).alias("hi"))
+    gate = cands.agg(
+        F.count(F.lit(1)).alias("a"), F.count_if(ok).alias("b"),
+        F.min(F.when(ok, key)).alias("lo"), F.max(F.when(ok, key)).alias("hi"),
+    ).select(F.lit("candidates").alias("level"), "a", "b", F.lit(None).cast("timestamp").alias("ts"), "lo", "hi")
     rows = {r["level"]: r for r in head.unionByName(gate).collect()}
     b, c = rows["bronze"], rows["candidates"]
-    return int(b["a"]), int(b["b"] or 0), int(c["a"]), int(c["b"] or 0), b["ts"]
+    return BatchProfile(int(b["a"]), int(b["b"] or 0), int(c["a"]), int(c["b"] or 0), b["ts"], c["lo"], c["hi"])
 
 
 def load_silver(
@@ -412,7 +443,9 @@ def load_silver(
     quality.require_columns(bronze, spec.required, spec.source)
     bookmark = bookmarks.get(spec.source)
     batch = bronze if bookmark is None else bronze.filter(F.col("bronze_loaded_at") > F.lit(bookmark))
-    n_bronze, n_empty, n_parsed, n_kept, batch_max = batch_profile(spec, batch)
+    profile = batch_profile(spec, batch)
+    n_bronze, n_empty, n_parsed, n_kept = profile.bronze_rows, profile.empty_payloads, profile.parsed_rows, profile.kept_rows
+    batch_max = profile.batch_max
     if batch_max is None:
         log.info("%s: no new bronze rows", spec.table)
         result = LoadResult(spec.table, 0, 0, 0, 0, 0, 0, None, False)
@@ -425,8 +458,8 @@ def load_silver(
     kept = earliest_per_key(clean_rows(spec, batch), spec.keys)
     kept = kept.observe(obs, F.count(F.lit(1)).alias("distinct_keys"))
     rows = conform(kept.withColumn("silver_processed_timestamp", F.lit(run.run_ts)), spec.table)
-    stats = merge_new(spark, rows, target_path, spec.keys)
-    distinct_keys = int(obs.get["distinct_keys"])
+    stats = merge_new(spark, rows, target_path, spec.keys, (spec.time_key, profile.key_low, profile.key_high))
+    distinct_keys = int(obs.get["distinct_keys"]) if profile.key_low is not None else 0
 
     if stop_after_merge:
         raise StopAfterMerge(f"{spec.table}: stopped after merge, bookmark not moved")

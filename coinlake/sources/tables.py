@@ -55,17 +55,34 @@ def new_rows(df: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(target.select(*keys), on=keys, how="left_anti")
 
 
-def merge_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> MergeStats:
+def merge_new(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    keys: list[str],
+    key_range: tuple[str, object, object] | None = None,
+) -> MergeStats:
     """Insert-only merge: append the rows of ``df`` whose key is not yet in the table at
     ``path``; existing rows never change.  Creates the table when it does not exist.
 
-    Only the key columns of the target are scanned for the anti-join.  A replay of the same
-    batch appends nothing, which makes a failed load safe to rerun.
+    Only the key columns of the target are scanned for the anti-join.  ``key_range =
+    (column, low, high)`` bounds one key column of ``df``; the target scan is then limited to
+    that range with literal filters, which Parquet statistics turn into skipped files, so a
+    daily load does not read the whole history.  New rows are written sorted by that column
+    to keep each file's range tight.  A replay of the same batch appends nothing, which
+    makes a failed load safe to rerun.
     """
+    if key_range is not None:
+        df = df.sortWithinPartitions(key_range[0])
     if not path_exists(spark, path):
         return MergeStats(0, write_counted(df, path, "errorifexists"))
     target = spark.read.parquet(path)
     before = target.count()
+    if key_range is not None:
+        col, low, high = key_range
+        if low is None:
+            return MergeStats(before, 0)
+        target = target.filter(F.col(col).between(F.lit(low), F.lit(high)))
     inserted = write_counted(new_rows(df, target, keys), path, "append")
     return MergeStats(before, inserted)
 
