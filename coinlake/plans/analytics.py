@@ -432,3 +432,29 @@ def volume_spike_forecast(price_trends: DataFrame, global_daily: DataFrame, mode
     scored = train_and_score(feats, SPIKE_FEATURES, "next_is_spike", model_path)
     return scored.select("coin_id", "hour_timestamp", *SPIKE_FEATURES, F.col("next_is_spike").cast("int").alias("next_is_spike"),
                          "split", "probability", F.col("prediction").cast("int").alias("prediction"))
+
+
+def peg_deviation_episodes(hourly: DataFrame, band: float = 0.005, peg: float = 1.0, pegged_within: float = 0.02) -> DataFrame:
+    """Episodes in which a dollar-pegged coin trades more than ``band`` away from ``peg``.
+
+    A coin counts as pegged when its median hourly price (from a quantile sketch) lies within
+    ``pegged_within`` of the peg.  An episode is a maximal run of consecutive off-band points
+    of the coin (gaps-and-islands over its series); it reports start, end, points and the
+    worst deviation in percent (signed: above or below the peg).
+    """
+    medians = hourly.groupBy("coin_id").agg(F.percentile_approx("price_usd", 0.5, 10_000).alias("median"))
+    pegged = medians.filter(F.abs(F.col("median") - peg) <= pegged_within * peg).select("coin_id")
+    pts = hourly.join(pegged, "coin_id").select("coin_id", "hour_timestamp", "price_usd")
+    off = F.abs(F.col("price_usd") - peg) > band * peg
+    w = Window.partitionBy("coin_id").orderBy("hour_timestamp")
+    pts = pts.withColumn("off", off).withColumn(
+        "run", F.sum(F.when(F.col("off"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    dev = (F.col("price_usd") / peg - 1) * 100
+    episodes = pts.filter("off").withColumn("dev", dev).groupBy("coin_id", "run").agg(
+        F.min("hour_timestamp").alias("episode_start"),
+        F.max("hour_timestamp").alias("episode_end"),
+        F.count(F.lit(1)).alias("n_points"),
+        F.max_by("dev", F.struct(F.abs("dev"), F.col("hour_timestamp"))).alias("worst_deviation_pct"),
+    )
+    return episodes.select("coin_id", "episode_start", "episode_end", "n_points", "worst_deviation_pct")

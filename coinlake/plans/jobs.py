@@ -617,3 +617,8 @@ def stream_volume_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
     query = alerts.start_spike_alerts(spark, bronze, f"{work}/hourly_timeseries", f"{work}/alert_log", f"{work}/_checkpoint")
     query.awaitTermination()
     return alerts.read_alerts(spark, f"{work}/alert_log")
+
+
+def stablecoin_peg_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes in which a dollar-pegged coin trades more than 0.5% away from $1."""
+    return analytics.peg_deviation_episodes(Lake(spark, root).silver("hourly_timeseries"))

@@ -635,3 +635,14 @@ SELECT a.coin_id AS coin_a, b.coin_id AS coin_b, count(*) AS n_days, corr(a.ret,
 FROM rr a JOIN rr b ON a.day = b.day AND a.coin_id < b.coin_id
 GROUP BY 1, 2 HAVING count(*) >= 20 AND var_pop(a.ret) > 0 AND var_pop(b.ret) > 0
 """
+
+STABLECOIN_PEG_DEVIATION = f"""
+WITH h AS ({HOURLY_TIMESERIES}),
+p AS (SELECT coin_id FROM h GROUP BY 1 HAVING abs(median(price_usd) - 1.0) <= 0.02),
+s AS (SELECT h.coin_id, hour_timestamp, price_usd, abs(price_usd - 1.0) > 0.005 AS off FROM h JOIN p USING (coin_id)),
+r AS (SELECT *, sum(CASE WHEN off THEN 0 ELSE 1 END) OVER (PARTITION BY coin_id ORDER BY hour_timestamp
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s)
+SELECT coin_id, min(hour_timestamp) AS episode_start, max(hour_timestamp) AS episode_end, count(*) AS n_points,
+       arg_max((price_usd - 1) * 100, (abs((price_usd - 1) * 100), hour_timestamp)) AS worst_deviation_pct
+FROM r WHERE off GROUP BY coin_id, run
+"""

@@ -67,6 +67,7 @@ REPORT_CASES = [
     ("candle_hourly_consistency", jobs.candle_hourly_consistency, R.CANDLE_HOURLY_CONSISTENCY),
     ("fetch_revision_conflicts", jobs.fetch_revision_conflicts, R.FETCH_REVISION_CONFLICTS),
     ("movers_with_volume_spikes", jobs.movers_with_volume_spikes, R.MOVERS_WITH_VOLUME_SPIKES),
+    ("stablecoin_peg_deviation", jobs.stablecoin_peg_deviation, R.STABLECOIN_PEG_DEVIATION),
 ]
 
 
