@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import codecs
 import functools
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -30,8 +30,6 @@ from coinlake.llm.words import text_chunks
 SPACE = "▁"  # stands for a space inside pieces
 ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
-_SEGMENT = re.compile(" +[^ ]*")
-
 
 class CharacterMap:
     """The compiled map of a model: a double-array trie over byte strings and their replacements.
@@ -122,28 +120,15 @@ class PieceCodec:
         # Nothing but the added space is left of a last segment that is empty.
         return [ids or [self.space_id] for ids in self.processor.encode(segments, num_threads=1)]
 
-    def segments(self, text: str | None) -> list[str]:
-        """Segments of the normalised text."""
-        text = text or ""
-        return self._cut(self.map.normalize(text)[0] if self.map else text)
+    def plain(self, texts: pa.Array) -> pa.Array:
+        """Normalised texts with spaces as spaces."""
+        if self.map:
+            texts = pa.array([x and self.map.normalize(x)[0] for x in texts.to_pylist()], pa.string())
+        return pc.replace_substring(texts, SPACE, " ")
 
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        """Runs of spaces with what follows them, each without its first space.
-
-        One space is added in front of the text, as the model does.
-        """
-        if not text:
-            return []
-        text = text.replace(SPACE, " ")
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            return [x[1:] for x in _SEGMENT.findall(" " + text)]
-        return text.split(" ")
-
-    def encode(self, texts: list[str | None]) -> Encoded:
+    def encode(self, texts: pa.Array) -> Encoded:
         """Ids of the pieces and their spans of bytes in the source; a null text has none."""
-        normal = [self.map.normalize(x or "") if self.map else (x or "", None) for x in texts]
-        ids, counts = self.cache.encode_parts([self._cut(x) for x, _ in normal])
+        ids, counts = self.cache.encode_texts(self.plain(texts))
         ends = np.cumsum(self.lengths[ids])
         first = np.cumsum(counts) - counts
         base = np.append(0, ends)[first]
@@ -151,11 +136,12 @@ class PieceCodec:
         ends = np.maximum(ends - np.repeat(base, counts) - 1, 0)
         starts = np.append(0, ends[:-1])
         starts[first[counts > 0]] = 0
-        for i, (text, source) in enumerate(normal):
-            if source is not None or SPACE in text:
-                source = _widen(text, np.arange(len(text.encode()) + 1) if source is None else source)
-                span = slice(first[i], first[i] + counts[i])
-                starts[span], ends[span] = source[starts[span]], source[ends[span]]
+        moved = np.ones(len(texts), bool) if self.map else pc.fill_null(pc.match_substring(texts, SPACE), False).to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(moved & (counts > 0)):
+            text = texts[i].as_py()
+            text, source = self.map.normalize(text) if self.map else (text, np.arange(len(text.encode()) + 1))
+            source, span = _widen(text, source), slice(first[i], first[i] + counts[i])
+            starts[span], ends[span] = source[starts[span]], source[ends[span]]
         return Encoded(ids, starts, ends, counts)
 
     def decode(self, ids: list[int]) -> str:
@@ -198,37 +184,46 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(values.astype(np.int32)))
 
 
-def _rows(model, columns: list[str], add_end: bool) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = codec(model.value)
-        end = pieces.processor.eos_id()
-        for batch in text_chunks(batches, "_text", 2 << 20):
-            texts = batch["_text"].to_pylist()
-            found = pieces.encode(texts)
-            ids, starts, ends, counts = found.ids, found.starts, found.ends, found.counts
-            if add_end:
-                place, size = np.cumsum(counts), np.array([len((x or "").encode()) for x in texts])
-                ids, starts, ends = np.insert(ids, place, end), np.insert(starts, place, size), np.insert(ends, place, size)
-                counts = counts + 1
-            lists = [_lists(x, counts) for x in (ids, starts, ends)]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), *lists], [*columns, "ids", "starts", "ends"])
-
-    return run
-
-
-def encode(docs: DataFrame, model_file: str, text: str = "text", add_end: bool = True) -> DataFrame:
+def _encoded(pieces: PieceCodec, batch: pa.RecordBatch, columns: list[str], add_end: bool) -> pa.RecordBatch:
+    """``columns`` of a batch with the ids and spans of its texts."""
+    found, end = pieces.encode(batch["_text"]), pieces.processor.eos_id()
+    ids, starts, ends, counts = found.ids, found.starts, found.ends, found.counts
+    if add_end:
+        place, size = np.cumsum(counts), pc.fill_null(pc.binary_length(batch["_text"]), 0).to_numpy(zero_copy_only=False)
+        ids, starts, ends = np.insert(ids, place, end), np.insert(starts, place, size), np.insert(ends, place, size)
+        counts = counts + 1
+    return pa.RecordBatch.from_arrays([*(batch[c] for c in columns), *(_lists(x, counts) for x in (ids, starts, ends))], [*columns, "ids", "starts", "ends"])
+
+
+def _all_columns(pieces: PieceCodec, batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch
+
+
+def encode(
+    docs: DataFrame, model_file: str, text: str = "text", add_end: bool = True,
+    then: Callable[[PieceCodec, pa.RecordBatch], pa.RecordBatch] = _all_columns, schema: str | None = None,
+) -> DataFrame:
     """``docs`` with ``ids``, ``starts`` and ``ends`` in place of ``text``.
 
     ``starts`` and ``ends`` are byte offsets in the UTF-8 text; a character that splits into
     several byte pieces gives each its own byte.  ``add_end`` adds the model's end id, with an
-    empty span at the end of the text.  A null or empty text has no other ids.  Columns of
-    ``docs`` named like a new one are replaced; an empty table gives an empty result.
+    empty span at the end of the text.  ``then`` may turn each encoded batch into rows of
+    ``schema`` in the same worker, so that ids need not leave it.
+
+    A null or empty text has no other ids.  Columns of ``docs`` named like a new one are replaced;
+    an empty table gives an empty result.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
     kept = docs.drop(text, "ids", "starts", "ends")
-    rows = docs.select(*[docs[f"`{c}`"] for c in kept.columns], docs[f"`{text}`"].alias("_text"))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), ENCODED])
-    return rows.mapInArrow(_rows(model, kept.columns, add_end), schema)
+    columns = kept.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = codec(model.value)
+        for batch in text_chunks(batches, "_text", 4 << 20):
+            yield then(pieces, _encoded(pieces, batch, columns, add_end))
+
+    rows = docs.select(*[docs[f"`{c}`"] for c in columns], docs[f"`{text}`"].alias("_text"))
+    return rows.mapInArrow(run, schema or ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), ENCODED]))
 
 
 def decode(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:

@@ -7,6 +7,7 @@ TOKENIZER_DIR names, unless another is given.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -38,15 +39,25 @@ def document_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lm_score.score_documents(documents(spark, sf_dir), learn)
 
 
+def _piece_digests(codec: pieces.PieceCodec, batch: pa.RecordBatch) -> pa.RecordBatch:
+    bounds = batch["ids"].offsets.to_numpy()
+    ids, covered = batch["ids"].values.to_numpy(), np.append(0, np.cumsum(batch["ends"].values.to_numpy() - batch["starts"].values.to_numpy()))
+    rows = [x.tolist() for x in np.split(ids, bounds[1:-1])]
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    return pa.RecordBatch.from_pydict({
+        "doc_id": batch["doc_id"],
+        "n_tokens": np.diff(bounds).astype(np.int64),
+        "ids_sha256": [digest(" ".join(map(str, x))) for x in rows],
+        "decoded_sha256": [digest(codec.decode(x)) for x in rows],
+        "n_bytes_covered": np.diff(covered[bounds]).astype(np.int64),
+    })
+
+
 def document_piece_round_trip(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Digests of every document's piece ids and of the text decoded from them."""
-    model = tokenizer_file(PIECE_MODEL, tokenizers)
-    encoded = pieces.encode(documents(spark, sf_dir).select("doc_id", "text"), model)
-    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
-    covered = F.aggregate(F.zip_with("starts", "ends", lambda a, b: (b - a).cast("bigint")), F.lit(0).cast("bigint"), lambda a, b: a + b)
-    rows = encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), digest.alias("ids_sha256"), covered.alias("n_bytes_covered"), "ids")
-    decoded = pieces.decode(rows, model)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "n_bytes_covered")
+    """Digests of every document's piece ids and of the text decoded from them, and the bytes that the pieces span."""
+    docs = documents(spark, sf_dir).select("doc_id", "text")
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, n_bytes_covered bigint"
+    return pieces.encode(docs, tokenizer_file(PIECE_MODEL, tokenizers), then=_piece_digests, schema=schema)
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:

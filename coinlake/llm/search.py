@@ -27,6 +27,7 @@ K1, B = 1.2, 0.75
 SHARD_BYTES = 32 << 20
 BLOCK = 64  # documents
 QUERIES = 256  # in a row
+SHARDS = 4  # in a task
 
 INDEX = "doc_ids binary, lengths binary, terms binary, uses binary, places binary, counts binary"
 
@@ -55,7 +56,17 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches, "text", SHARD_BYTES):
         terms, places, counts, lengths = _counted_terms(batch["text"])
         distinct, uses = np.unique(terms, return_counts=True)
-        columns = [batch["doc_id"].to_numpy().tobytes(), _pack(lengths), distinct.tobytes(), _pack(uses), _pack(places), _pack(counts)]
+        # Neighbours share their commonest term and so, mostly, their language: bounds get tighter.
+        ranks = np.repeat(np.arange(len(uses)), uses)
+        common = np.zeros(len(lengths), np.int64)
+        by_count = np.argsort(counts, kind="stable")
+        common[places[by_count]] = ranks[by_count]
+        order = np.lexsort((lengths, common))
+        moved = np.empty(len(order), np.int64)
+        moved[order] = np.arange(len(order))
+        again = np.argsort(ranks * len(order) + moved[places])
+        places, counts, lengths = moved[places][again], counts[again], lengths[order]
+        columns = [batch["doc_id"].to_numpy()[order].tobytes(), _pack(lengths), distinct.tobytes(), _pack(uses), _pack(places), _pack(counts)]
         yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in columns], [c.split()[0] for c in INDEX.split(", ")])
 
 
@@ -99,8 +110,8 @@ class Shard:
         self.greatest = np.maximum.reduceat(self.weights, self.starts) if n else np.zeros(0)
         self.runs = np.searchsorted(self.starts, np.append(0, np.cumsum(uses)))
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents; more if the k-th score is shared."""
+    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best documents that reach ``least``; more if the k-th score is shared."""
         at = np.searchsorted(self.terms, terms)
         here = np.flatnonzero(self.terms[np.minimum(at, len(self.terms) - 1)] == terms) if len(self.terms) else np.zeros(0, int)
         first, sizes = self.runs[at[here]], self.runs[at[here] + 1] - self.runs[at[here]]
@@ -108,7 +119,7 @@ class Shard:
         blocks = self.blocks[runs]
         bounds = np.bincount(blocks, factors * self.greatest[runs], len(self.doc_ids) // BLOCK + 1)
         order = np.argsort(-bounds, kind="stable")
-        scores, least, opened, step = np.zeros(len(self.doc_ids)), 0.0, 0, 2 + k // BLOCK
+        scores, opened, step = np.zeros(len(self.doc_ids)), 0, 2 + k // BLOCK
         while opened < len(order) and bounds[order[opened]] > 0 and bounds[order[opened]] >= least * (1 - 1e-9):
             chosen = np.zeros(len(bounds), bool)
             chosen[order[opened:opened + step]] = True
@@ -118,11 +129,22 @@ class Shard:
             scores += np.bincount(self.places[postings], np.repeat(factors[mine], lengths) * self.weights[postings], len(scores))
             opened, step = opened + step, 2 * step
             if k <= len(scores):
-                least = np.partition(scores, len(scores) - k)[len(scores) - k]
+                least = max(least, np.partition(scores, len(scores) - k)[len(scores) - k])
         found = np.flatnonzero((scores > 0) & (scores >= least))
         return self.doc_ids[found], scores[found]
 
 
+def _merge(shard: Shard, terms: np.ndarray, weights: np.ndarray, k: int, before: tuple | None) -> tuple[np.ndarray, np.ndarray]:
+    """The k best of the shard and of those found before, whose k-th score the shard has to reach."""
+    if before is None:
+        doc_ids, scores = shard.best(terms, weights, k)
+    else:
+        new = shard.best(terms, weights, k, before[1].min() if len(before[1]) == k else 0.0)
+        doc_ids, scores = (np.concatenate(x) for x in zip(before, new))
+    order = np.lexsort((doc_ids, -scores))[:k]
+    return doc_ids[order], scores[order]
+
+
 def _spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """first[0], first[0] + 1, ... of length sizes[0], then the same for the next."""
     return np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
@@ -148,7 +170,7 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, doc_id: str = "doc_
             lengths = [_unpack(x, len(ids) // 8) for ids, x in zip(batch["doc_ids"].to_pylist(), batch["lengths"].to_pylist())]
             yield pa.RecordBatch.from_pydict({"n": [len(x) for x in lengths], "total": [int(x.sum()) for x in lengths]})
 
-    n, total = index.select("doc_ids", "lengths").mapInArrow(sizes, "n bigint, total bigint").agg(F.sum("n"), F.sum("total")).first()
+    shards, n, total = index.select("doc_ids", "lengths").mapInArrow(sizes, "n bigint, total bigint").agg(F.count("*"), F.sum("n"), F.sum("total")).first()
     n, mean_length = n or 0, max(total or 0, 1) / max(n or 0, 1)
 
     asked = stored(take(queries).mapInArrow(_query_terms, "query_id bigint, term bigint, uses bigint"), folder, "query-terms")
@@ -163,23 +185,24 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, doc_id: str = "doc_
     blocks = stored(grouped, folder, "queries")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids = None, None
+        shard, ids, found = None, None, {}
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 if row["doc_ids"] != ids:
                     shard, ids = Shard(row, mean_length), row["doc_ids"]
-                queries, sizes = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["sizes"], np.int64)
+                queries, ends = np.frombuffer(row["query_ids"], np.int64).tolist(), np.cumsum(np.frombuffer(row["sizes"], np.int64))
                 terms, weights = np.frombuffer(row["query_terms"], np.uint64), np.frombuffer(row["weights"])
-                ends = np.cumsum(sizes)
-                best = [shard.best(terms[e - s:e], weights[e - s:e], k) for s, e in zip(sizes, ends)]
-                yield pa.RecordBatch.from_pydict({
-                    "query_id": np.repeat(queries, [len(x) for x, _ in best]),
-                    "doc_id": np.concatenate([x for x, _ in best]),
-                    "score": np.concatenate([x for _, x in best]),
-                })
+                for query, start, end in zip(queries, [0, *ends], ends):
+                    found[query] = _merge(shard, terms[start:end], weights[start:end], k, found.get(query))
+        yield pa.RecordBatch.from_pydict({
+            "query_id": np.repeat(np.fromiter(found, np.int64, len(found)), [len(x) for x, _ in found.values()]),
+            "doc_id": np.concatenate([np.zeros(0, np.int64), *(x for x, _ in found.values())]),
+            "score": np.concatenate([np.zeros(0), *(x for _, x in found.values())]),
+        })
 
     # Every row of queries meets every shard: both are few, large rows.
-    matches = index.crossJoin(blocks).mapInArrow(run, "query_id bigint, doc_id bigint, score double")
+    few = index.coalesce(max(1, shards // SHARDS))
+    matches = few.crossJoin(blocks).mapInArrow(run, "query_id bigint, doc_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return matches.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinlake.llm.pieces import codec, read_model
-from coinlake.llm.segment_cache import MAX_SEGMENTS
+from coinlake.llm.segment_cache import MAX_SEGMENTS, cut_at_spaces
 from coinlake.llm.words import text_chunks
 
 FREQUENT = 50_000  # entries of the broadcast table, a few MB
@@ -33,8 +33,8 @@ def _most_frequent(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[
     that can change the table's choice, but no count."""
     pieces, counts = codec(model), Counter()
     for batch in text_chunks(batches, "text"):
-        for text in batch["text"].to_pylist():
-            counts.update(pieces.segments(text))
+        segments = cut_at_spaces(pieces.plain(batch["text"]))[0].value_counts()
+        counts.update(dict(zip(segments.field("values").to_pylist(), segments.field("counts").to_pylist())))
         if len(counts) > MAX_SEGMENTS:
             counts = Counter(dict(counts.most_common(MAX_SEGMENTS // 4)))
     top = counts.most_common(PER_TASK)
@@ -63,18 +63,18 @@ def count_tokens(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, known = codec(model.value), frequent.value
-        for batch in text_chunks(batches, "text", 2 << 20):
-            parts = [pieces.segments(x) for x in batch["text"].to_pylist()]
-            segments = list(chain.from_iterable(parts))
+        for batch in text_chunks(batches, "text", 4 << 20):
+            segments, owners = cut_at_spaces(pieces.plain(batch["text"]))
+            segments = segments.dictionary_encode()
+            distinct = segments.dictionary.to_pylist()
             # Every pre-token has a token at least, so 0 marks a miss.
-            lengths = np.fromiter(map(known.get, segments, repeat(0)), np.int64, len(segments))
+            lengths = np.fromiter(map(known.get, distinct, repeat(0)), np.int64, len(distinct))
             missed = np.flatnonzero(lengths == 0)
-            lengths[missed] = pieces.cache.lengths([segments[i] for i in missed])
-            owners = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+            lengths[missed] = pieces.cache.lengths([distinct[i] for i in missed])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],
                 "n_bytes": pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64()),
-                "n_tokens": np.bincount(owners, lengths, len(parts)).astype(np.int64),
+                "n_tokens": np.bincount(owners, lengths[segments.indices.to_numpy(zero_copy_only=False)], batch.num_rows).astype(np.int64),
             })
 
     kind = docs.schema[doc_id].dataType.simpleString()

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,9 +42,9 @@ class WordTokenizer:
         tokenizer = Tokenizer.from_str(definition)
         self.cache = SegmentCache(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order and their number per text."""
-        return self.cache.encode_parts([(x or "").replace("\n", " ").split(" ") for x in texts])
+        return self.cache.encode_texts(pc.replace_substring(texts, "\n", " "))
 
 
 @functools.lru_cache(maxsize=1)
@@ -63,8 +64,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, written = _tokenizer(definition.value), 0
-        for batch in text_chunks(batches, "text", 2 << 20):
-            ids, counts = tokenizer.encode(batch["text"].to_pylist())
+        for batch in text_chunks(batches, "text", 4 << 20):
+            ids, counts = tokenizer.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id)
             bounds = np.append(0, np.cumsum(counts + 1))
             lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids, pa.int32()))
