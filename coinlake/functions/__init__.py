@@ -1,28 +1 @@
-"""Column expressions shared by every layer."""
-
-from coinlake.functions.parsing import (
-    epoch_ms_to_ts,
-    epoch_s_to_ts,
-    iso_date,
-    iso_ts,
-    number,
-    to_int,
-    to_long,
-)
-from coinlake.functions.measures import (
-    candle_body,
-    dominance_split,
-    is_bullish,
-    move_category,
-    mover_badge,
-    pct_change,
-    price_range,
-    sentiment,
-    supply_utilisation,
-)
-
-__all__ = [
-    "number", "to_long", "to_int", "epoch_ms_to_ts", "epoch_s_to_ts", "iso_ts", "iso_date",
-    "price_range", "pct_change", "supply_utilisation", "candle_body", "is_bullish",
-    "dominance_split", "sentiment", "move_category", "mover_badge",
-]
+"""Column expressions: typing of text leaves and derived measures."""

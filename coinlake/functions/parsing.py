@@ -38,19 +38,27 @@ def to_int(c) -> Column:
     return number(c).try_cast("int")
 
 
+def _from_epoch(seconds: Column) -> Column:
+    """Timestamp of epoch seconds; NULL outside the years 1 to 9999."""
+    return F.timestamp_seconds(F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds))
+
+
 def epoch_ms_to_ts(c) -> Column:
-    """Timestamp of epoch milliseconds text, truncated to whole seconds."""
-    return F.timestamp_seconds((number(c) / 1000).try_cast("bigint"))
+    """Timestamp of epoch milliseconds text, truncated to whole seconds; NULL when out of range."""
+    return _from_epoch((number(c) / 1000).try_cast("bigint"))
 
 
 def epoch_s_to_ts(c) -> Column:
-    """Timestamp of epoch seconds text."""
-    return F.timestamp_seconds(number(c))
+    """Timestamp of epoch seconds text; NULL when out of range."""
+    return _from_epoch(number(c))
 
 
 def iso_ts(c) -> Column:
-    """Timestamp of ISO-8601 text; NULL when unreadable or impossible (e.g. 30 February)."""
-    return _c(c).try_cast("timestamp")
+    """Timestamp of ISO-8601 text; NULL when unreadable or impossible (e.g. 30 February).
+
+    A time of day alone is no instant, though a cast would take it as one of today's.
+    """
+    return F.when(_c(c).rlike(r"^\s*[+-]?\d{4,}(-|\s*$)"), _c(c).try_cast("timestamp"))
 
 
 def iso_date(c) -> Column:

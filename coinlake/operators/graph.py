@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coinlake.session import shared_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: component = least node id of the node's component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (either direction).
@@ -25,7 +25,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_edges = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -36,5 +36,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         changed = jumped.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")

@@ -37,7 +37,7 @@ def time_split(df: DataFrame, time_col: str, train_fraction: float = 0.8) -> Dat
 
 
 def train_and_score(df: DataFrame, features: list[str], label: str, model_path: str, reg: float = 0.01) -> DataFrame:
-    """Fit a logistic regression on the 'train' rows, save the fitted pipeline to
+    """Fit a logistic regression on the 'train' rows with a label, save the fitted pipeline to
     ``model_path``, and score every row with the saved model; adds ``probability`` (of label
     1) and ``prediction``.
 
@@ -46,7 +46,7 @@ def train_and_score(df: DataFrame, features: list[str], label: str, model_path:
     """
     clean = df.na.fill(0.0, subset=features).withColumn(label, F.col(label).cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=50)
-    Pipeline(stages=_features(features) + [lr]).fit(clean.filter(F.col("split") == "train")).write().overwrite().save(model_path)
+    Pipeline(stages=_features(features) + [lr]).fit(clean.filter((F.col("split") == "train") & F.col(label).isNotNull())).write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(clean)
     return scored.withColumn("probability", vector_to_array("probability")[1]).drop(
         "raw_features", "features", "rawPrediction"

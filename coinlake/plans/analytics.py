@@ -383,11 +383,13 @@ def direction_features(candles: DataFrame, ohlc: DataFrame, price_trends: DataFr
     )
     return c.join(candle, ["coin_id", "day"], "left").join(spikes, ["coin_id", "day"], "left").join(
         trend, ["coin_id", "day"], "left"
-    ).filter(F.col("next_up").isNotNull())
+    )
 
 
 def next_day_direction(candles: DataFrame, ohlc: DataFrame, price_trends: DataFrame, trending: DataFrame, model_path: str) -> DataFrame:
-    """Logistic model of next-day direction, trained on earlier days, applied to all days."""
+    """Logistic model of next-day direction, trained on earlier days, applied to all days.
+
+    A coin's last day has no outcome yet: ``next_up`` is NULL and ``probability`` the forecast."""
     from coinlake.operators.ml import time_split, train_and_score
 
     feats = time_split(direction_features(candles, ohlc, price_trends, trending), "day")
@@ -412,7 +414,7 @@ def spike_features(price_trends: DataFrame, global_daily: DataFrame) -> DataFram
         F.hour("hour_timestamp").cast("double").alias("hour_of_day"),
         F.col("is_volume_spike").cast("double").alias("is_spike_now"),
         F.lead("is_volume_spike").over(w).cast("int").alias("next_is_spike"),
-    ).filter(F.col("next_is_spike").isNotNull())
+    )
     g = global_daily.select(
         F.col("stats_date").alias("_d"), F.col("market_cap_change_pct_24h").alias("market_change_24h"),
         F.col("btc_dominance_pct").alias("btc_dominance"),
@@ -425,7 +427,7 @@ def spike_features(price_trends: DataFrame, global_daily: DataFrame) -> DataFram
 
 def volume_spike_forecast(price_trends: DataFrame, global_daily: DataFrame, model_path: str) -> DataFrame:
     """Probability that a coin's next hourly point is a volume spike, from a logistic model
-    trained on earlier hours."""
+    trained on earlier hours.  A coin's last hour has no outcome yet: ``next_is_spike`` is NULL."""
     from coinlake.operators.ml import time_split, train_and_score
 
     feats = time_split(spike_features(price_trends, global_daily), "hour_timestamp")

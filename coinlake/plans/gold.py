@@ -14,14 +14,6 @@ from coinlake.operators import series as S
 from coinlake.operators.joins import attach_daily_context, attach_names, flag_membership, latest_context
 from coinlake.session import RunContext
 
-DAILY_MARKET_SUMMARY = [
-    "summary_date", "coin_id", "name", "symbol", "current_price_usd", "market_cap_usd",
-    "market_cap_rank", "total_volume_24h_usd", "price_range_24h_usd", "price_change_pct_24h",
-    "is_top5_gainer", "is_top5_loser", "mkt_cap_share_pct", "price_to_ath_pct",
-    "supply_utilisation_pct", "gold_processed_timestamp",
-]
-
-
 def daily_market_summary(snapshots: DataFrame, run: RunContext) -> DataFrame:
     """Per coin and day: price range, top-five mover flags, share of the day's tracked market
     cap, distance from the all-time high and supply use.
@@ -44,14 +36,6 @@ def daily_market_summary(snapshots: DataFrame, run: RunContext) -> DataFrame:
     )
 
 
-OHLC_ENRICHED = [
-    "coin_id", "ohlc_timestamp", "ohlc_date", "open_price", "high_price", "low_price",
-    "close_price", "candle_body", "candle_range", "is_bullish", "pct_change_in_period",
-    "rolling_7day_avg_close", "rolling_30day_avg_close", "daily_return_pct",
-    "gold_processed_timestamp",
-]
-
-
 def ohlc_enriched(ohlc: DataFrame, run: RunContext) -> DataFrame:
     """Candle shape, 7- and 30-day trailing mean close and return against the previous candle.
 
@@ -87,13 +71,6 @@ def trending_enriched(trending: DataFrame, snapshots: DataFrame, run: RunContext
     return flagged.withColumn("gold_processed_timestamp", F.lit(run.run_ts)).select(*TRENDING_ENRICHED)
 
 
-GLOBAL_DAILY = [
-    "stats_date", "total_market_cap_usd", "total_volume_24h_usd", "btc_dominance_pct",
-    "eth_dominance_pct", "altcoin_dominance_pct", "btc_eth_combined_pct", "active_cryptos",
-    "market_cap_change_pct_24h", "market_sentiment", "gold_processed_timestamp",
-]
-
-
 def global_daily(stats: DataFrame, run: RunContext) -> DataFrame:
     """Daily global figures with altcoin dominance, combined BTC+ETH share and sentiment."""
     alt, combined = M.dominance_split("btc_dominance_pct", "eth_dominance_pct")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coinlake.operators.series import top_n_per_group
 from coinlake.plans import analytics, gold, reports, silver
 from coinlake.schemas import BRONZE_TABLES, GOLD_KEYS, SILVER_COLUMNS
-from coinlake.session import RunContext, new_work_dir, prepare
+from coinlake.session import RunContext, as_utc, new_work_dir, prepare
 from coinlake.sources import bookmarks as bookmarks_io
 from coinlake.sources import bronze as bronze_io
 from coinlake.sources.bookmarks import BookmarkStore
@@ -33,6 +33,11 @@ class Lake:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def bookmarks(self) -> DataFrame | None:
+        """Stored load bookmarks, or None before the first load."""
+        known = path_exists(self.spark, f"{self.root}/bronze_watermarks.parquet")
+        return self.raw("bronze_watermarks") if known else None
+
     def silver(self, table: str) -> DataFrame:
         spec = silver.SPECS[table]
         return silver.silver_rows(spec, self.raw(spec.source), self.run)
@@ -99,8 +104,8 @@ def run_silver_load(spark: SparkSession, root: str, table: str, work: str | None
     lake = Lake(spark, root, run)
     work = work or new_work_dir(spark, f"load_{table}")
     store = BookmarkStore(spark, f"{work}/bookmarks")
-    if not store.exists():
-        store.seed(lake.raw("bronze_watermarks"))
+    if not store.exists() and lake.bookmarks() is not None:
+        store.seed(lake.bookmarks())
     spec = silver.SPECS[table]
     result = silver.load_silver(
         spark, spec, lake.raw(spec.source), f"{work}/{table}", store, lake.run,
@@ -262,15 +267,16 @@ def read_incremental_batch(spark: SparkSession, root: str) -> DataFrame:
     """Candle envelopes loaded after the stored bookmark; the batch's greatest load instant
     (the next bookmark) is recorded in the DataFrame's metadata as ``batch_max_ts``."""
     lake = Lake(spark, root)
-    marks = bookmarks_io.current(lake.raw("bronze_watermarks"))
-    row = marks.filter(F.col("source_table") == "ohlc_raw").first()
-    batch, batch_max = bronze_io.read_incremental(lake.raw("ohlc_raw"), None if row is None else row["last_processed_ts"])
+    marks = lake.bookmarks()
+    row = None if marks is None else bookmarks_io.current(marks).filter(F.col("source_table") == "ohlc_raw").first()
+    bookmark = None if row is None else as_utc(row["last_processed_ts"])
+    batch, batch_max = bronze_io.read_incremental(lake.raw("ohlc_raw"), bookmark)
     return batch.withMetadata("bronze_loaded_at", {"batch_max_ts": None if batch_max is None else batch_max.isoformat()})
 
 
 def current_bookmarks(spark: SparkSession, root: str) -> DataFrame:
     """Current load bookmark of each bronze table, NULL where none was stored."""
-    return bookmarks_io.report(Lake(spark, root).raw("bronze_watermarks"), BRONZE_TABLES, spark)
+    return bookmarks_io.report(Lake(spark, root).bookmarks(), BRONZE_TABLES, spark)
 
 
 def load_all_silver(spark: SparkSession, root: str, work: str | None = None, run: RunContext | None = None):
@@ -542,7 +548,7 @@ def market_snapshot_by_batches(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "market_snapshot_by_batches")
     store = BookmarkStore(spark, f"{work}/bookmarks")
     target = f"{work}/market_snapshot"
-    instants = [r[0] for r in raw.select("bronze_loaded_at").distinct().orderBy("bronze_loaded_at").collect()]
+    instants = [as_utc(r[0]) for r in raw.select("bronze_loaded_at").distinct().orderBy("bronze_loaded_at").collect()]
     for instant in instants:
         visible = raw.filter(F.col("bronze_loaded_at") <= F.lit(instant))
         silver.load_silver(spark, spec, visible, target, store, RunContext())

@@ -283,7 +283,7 @@ def run_coverage(tables: dict[str, DataFrame]) -> DataFrame:
 
 def symbol_collisions(snapshots: DataFrame) -> DataFrame:
     """Trimmed ticker symbols carried by two or more distinct coins, with those coins."""
-    s = snapshots.select(F.trim("symbol").alias("symbol"), "coin_id").filter(
+    s = snapshots.select(F.regexp_replace("symbol", r"^\s+|\s+$", "").alias("symbol"), "coin_id").filter(
         F.col("symbol").isNotNull() & F.col("coin_id").isNotNull()
     ).distinct()
     return s.groupBy("symbol").agg(

@@ -27,7 +27,7 @@ from coinlake.functions.parsing import (
 from coinlake.operators import quality
 from coinlake.operators.dedupe import earliest_per_key
 from coinlake.schemas import SILVER_COLUMNS, SILVER_KEYS, column_names
-from coinlake.session import RunContext
+from coinlake.session import RunContext, as_utc
 from coinlake.sources.bookmarks import BookmarkStore
 from coinlake.sources.tables import append_rows, merge_new
 
@@ -416,7 +416,7 @@ def batch_profile(spec: SilverSpec, batch: DataFrame) -> BatchProfile:
     ).select(F.lit("candidates").alias("level"), "a", "b", F.lit(None).cast("timestamp").alias("ts"), "lo", "hi")
     rows = {r["level"]: r for r in head.unionByName(gate).collect()}
     b, c = rows["bronze"], rows["candidates"]
-    return BatchProfile(int(b["a"]), int(b["b"] or 0), int(c["a"]), int(c["b"] or 0), b["ts"], c["lo"], c["hi"])
+    return BatchProfile(int(b["a"]), int(b["b"] or 0), int(c["a"]), int(c["b"] or 0), *map(as_utc, (b["ts"], c["lo"], c["hi"])))
 
 
 def load_silver(

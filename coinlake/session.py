@@ -80,6 +80,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def as_utc(value):
+    """A collected timestamp with its zone.  Spark hands timestamps to Python in the local time of
+    the process, without a zone; other values are returned as they are."""
+    return value.astimezone(UTC) if isinstance(value, _dt.datetime) else value
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coinlake.session import as_utc
 from coinlake.sources.tables import path_exists
 
 SCHEMA = T.StructType(
@@ -40,8 +41,8 @@ def report(bookmarks: DataFrame | None, sources: list[str], spark: SparkSession)
     if bookmarks is None:
         return names.withColumn("last_processed_ts", F.lit(None).cast("timestamp"))
     cur = current(bookmarks).select("source_table", "last_processed_ts")
-    # ``names`` has one row per source (five rows), so the broadcast has a fixed size.
-    return names.join(F.broadcast(cur), "source_table", "left")
+    # Only the named sources are broadcast, whatever else the store holds.
+    return names.join(F.broadcast(cur.filter(F.col("source_table").isin(sources))), "source_table", "left")
 
 
 class BookmarkStore:
@@ -71,7 +72,7 @@ class BookmarkStore:
     def get(self, source: str) -> _dt.datetime | None:
         """Current bookmark of ``source``, or None when it never had one."""
         row = self.current().filter(F.col("source_table") == source).first()
-        return None if row is None else row["last_processed_ts"]
+        return None if row is None else as_utc(row["last_processed_ts"])
 
     def advance(self, source: str, ts: _dt.datetime | None, run_ts: _dt.datetime) -> bool:
         """Move ``source`` to ``ts``; an empty batch (``ts`` None) changes nothing."""

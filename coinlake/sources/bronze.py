@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinlake.session import as_utc
+
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder holding one ``<name>.parquet`` per table."""
@@ -24,7 +26,7 @@ def max_of(df: DataFrame, column: str):
     Computed with a partial/final aggregate, so only one value per task reaches the driver;
     the result is then used as a literal so later filters reach Parquet statistics.
     """
-    return df.agg(F.max(column).alias("m")).first()["m"]
+    return as_utc(df.agg(F.max(column).alias("m")).first()["m"])
 
 
 def read_latest_batch(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from coinlake.schemas import BRONZE_TABLE, FEEDS, envelope_schema
@@ -24,34 +25,68 @@ from coinlake.sources.tables import path_exists
 log = logging.getLogger(__name__)
 
 
+# A file counts as unseen however old it is: pollers deliver late.
+ANY_AGE = "36500d"
+
+
+def plain_name(c: Column) -> Column:
+    """Path or name of a file as it is stored: Spark reports spaces and other characters encoded."""
+    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+
+
 def plain_path(c: Column) -> Column:
     """File path without the ``file:`` scheme that local files carry."""
-    return F.regexp_replace(c, r"^file:(//)?(?=/)", "")
+    return F.regexp_replace(plain_name(c), r"^file:(//)?(?=/)", "")
+
+
+# Whole strings, what lies between them, or a quote that nothing closes.
+JSON_PARTS = r'"(?:[^"\\]++|\\.)*+"|[^"]++|"'
+BARE_NUMBER = r"(-?(?:\d[\d.eE+-]*|NaN|Infinity))"
+
+
+def parse_document(body: Column, feed: str) -> list[Column]:
+    """The envelope fields in a file's text; all NULL unless the text is exactly one JSON object.
+
+    Bare numbers are quoted first, because parsing would write them anew (``1.50`` as ``1.5``).
+    The text is read as the only element of a list with a member after it, so whatever follows
+    the object shows.
+    """
+    parts = F.regexp_extract_all(body, F.lit(JSON_PARTS), F.lit(0))
+    quoted = F.transform(parts, lambda x: F.when(F.startswith(x, F.lit('"')), x).otherwise(F.regexp_replace(x, BARE_NUMBER, '"$1"')))
+    fields = envelope_schema(feed).fields
+    texts = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.LongType) else f.dataType) for f in fields])
+    whole = T.StructType([T.StructField("listed", T.ArrayType(texts)), T.StructField("complete", T.BooleanType())])
+    read = F.from_json(F.concat(F.lit('{"listed": ['), F.array_join(quoted, ""), F.lit('], "complete": true}')), whole)
+    document = F.when(read["complete"] & (F.size(read["listed"]) == 1), read["listed"][0])
+    return [document[f.name].try_cast(f.dataType).alias(f.name) for f in fields]
 
 
 def landing_stream(spark: SparkSession, landing_root: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of the ``*.json`` documents under ``<landing_root>/<feed>/`` at any
-    depth; an empty file gives no row and an unparseable one a row of NULLs."""
+    depth: one row per file, of NULLs if it holds no single JSON object; an empty file gives none."""
     reader = (
-        spark.readStream.schema(envelope_schema(feed))
-        .option("multiLine", "true")
+        spark.readStream
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
-        .option("allowNonNumericNumbers", "true")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(f"{landing_root.rstrip('/')}/{feed}")
+    files = reader.text(f"{landing_root.rstrip('/')}/{feed}", wholetext=True).filter("value != ''")
+    return files.select(
+        *parse_document(F.col("value"), feed),
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+    )
 
 
 def with_lineage(envelopes: DataFrame, loaded_at: Column) -> DataFrame:
     """Bronze row layout: file path, envelope, payload, load instant, file name."""
-    fields = [f.name for f in envelopes.schema.fields]
+    fields = envelopes.drop("file_path", "file_name").columns
     return envelopes.select(
-        plain_path(F.col("_metadata.file_path")).alias("source_file_path"),
+        plain_path(F.col("file_path")).alias("source_file_path"),
         *fields,
         loaded_at.cast("timestamp").alias("bronze_loaded_at"),
-        F.col("_metadata.file_name").alias("source_file_name"),
+        plain_name(F.col("file_name")).alias("source_file_name"),
     )
 
 
@@ -83,7 +118,9 @@ def ingest_feed(
         .start(bronze_path)
     )
     query.awaitTermination()
-    appended = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+    appended = 0
+    if path_exists(spark, bronze_path):
+        appended = spark.read.parquet(bronze_path).filter(F.col("bronze_loaded_at") == F.lit(loaded_at)).count()
     return IngestResult(feed, bronze_path, appended, rows.columns)
 
 

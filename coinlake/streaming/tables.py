@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coinlake.plans import gold, silver
 from coinlake.schemas import GOLD_KEYS
+from coinlake.streaming.ingest import ANY_AGE
 from coinlake.session import UTC, RunContext
 from coinlake.sources.tables import is_file, merge_new
 
@@ -30,7 +31,7 @@ def bronze_stream(spark: SparkSession, path: str, schema: T.StructType, max_file
 
     A table stored as a single file is streamed through its folder, filtered to its name.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):

@@ -1,5 +1,4 @@
-"""Unit tests of the gates, column checks, mover flags, shares and spike rule on small
-hand-built rows."""
+"""Gates, column checks, typing, mover flags, shares and the spike rule on small rows."""
 
 from __future__ import annotations
 
@@ -8,106 +7,91 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from coinlake.functions.parsing import epoch_ms_to_ts, number, to_long
+from coinlake.functions.parsing import epoch_ms_to_ts, epoch_s_to_ts, iso_ts, number, to_long
 from coinlake.operators import quality, series
 from coinlake.plans import gold
 from coinlake.session import RunContext
 
+SNAPSHOT = (
+    "snapshot_date date, coin_id string, name string, symbol string, current_price_usd double, "
+    "market_cap_usd bigint, market_cap_rank int, total_volume_24h_usd bigint, high_24h_usd double, "
+    "low_24h_usd double, price_change_pct_24h double, ath_usd double, circulating_supply double, total_supply double"
+)
 
-def test_gate_passes_small_drop():
-    quality.check_drop_rate(quality.GateResult("t", 100, 90), 0.30)
 
+@pytest.mark.parametrize(("parsed", "kept", "limit", "fails"), [
+    (0, 0, 0.0, False), (7, 7, 0.0, False), (8, 6, 0.25, False), (8, 5, 0.25, True), (3, 0, 0.99, True), (3, 0, 1.0, False),
+])
+def test_gate_fails_only_above_its_limit(parsed, kept, limit, fails):
+    result = quality.GateResult("feed", parsed, kept)
+    if fails:
+        with pytest.raises(quality.QualityGateError, match="feed"):
+            quality.check_drop_rate(result, limit)
+    else:
+        quality.check_drop_rate(result, limit)
 
-def test_gate_raises_above_limit():
-    with pytest.raises(quality.QualityGateError):
-        quality.check_drop_rate(quality.GateResult("t", 100, 65), 0.30)
 
-
-def test_gate_passes_empty_input():
-    quality.check_drop_rate(quality.GateResult("t", 0, 0), 0.30)
-
-
-def test_gate_boundary_is_inclusive():
-    quality.check_drop_rate(quality.GateResult("t", 100, 60), 0.40)
-    with pytest.raises(quality.QualityGateError):
-        quality.check_drop_rate(quality.GateResult("t", 1000, 599), 0.40)
-
-
-def test_required_columns(spark):
-    df = spark.createDataFrame([("a", 1.0, 5)], "coin_id string, current_price_usd double, market_cap_usd bigint")
-    quality.require_columns(df, ["coin_id", "current_price_usd", "market_cap_usd"], "t")
-    with pytest.raises(quality.MissingColumnsError, match="market_cap_usd"):
-        quality.require_columns(df.drop("market_cap_usd"), ["coin_id", "market_cap_usd"], "t")
-    assert quality.missing_columns(df, ["Coin_id", "coin_id"]) == ["Coin_id"]
+def test_missing_columns_are_all_named_and_match_by_exact_case(spark):
+    df = spark.range(1).select(F.col("id").alias("Ticker"), F.lit(2).alias("depth"))
+    assert quality.missing_columns(df, ["depth", "ticker", "spread"]) == ["ticker", "spread"]
+    with pytest.raises(quality.MissingColumnsError, match="spread"):
+        quality.require_columns(df, ["depth", "spread"], "book")
 
 
 def test_number_literals(spark):
-    # Made-up leaf texts covering finite literals, junk, NaN, infinities and overflow.
-    texts = ["2.5e+12", "1301.0639", "-0.5", ".5", "5.", "+3", "NaN", "Infinity", "x", "", " 1", "1e400", None]
-    df = spark.createDataFrame([(t,) for t in texts], "s string")
-    got = [r[0] for r in df.select(number("s")).collect()]
-    assert got == [2.5e12, 1301.0639, -0.5, 0.5, 5.0, 3.0, None, None, None, None, None, None, None]
-    longs = [r[0] for r in spark.createDataFrame([("12.7",), ("-12.7",), ("1e30",)], "s string").select(to_long("s")).collect()]
-    assert longs == [12, -12, None]
-    ts = spark.createDataFrame([("1743465600999",)], "s string").select(epoch_ms_to_ts("s")).first()[0]
-    assert ts == dt.datetime(2025, 4, 1, 0, 0, 0)
-
-
-def _ten_coins(spark):
-    caps = [500, 300, 100, 50, 30, 10, 5, 3, 1, 0.5]
-    changes = [10, 8, 6, 4, 2, 0.5, -1, -3, -5, -8]
-    rows = []
-    for i, (cap, chg) in enumerate(zip(caps, changes)):
-        c = chr(ord("a") + i)
-        rows.append((dt.date(2025, 4, 1), f"coin_{c}", c.upper(), c, 10.0, int(cap * 1e6), i + 1, 1000, 11.0, 9.0,
-                     float(chg), 20.0, 100.0, None if c == "c" else 200.0))
-    ddl = ("snapshot_date date, coin_id string, name string, symbol string, current_price_usd double, "
-           "market_cap_usd bigint, market_cap_rank int, total_volume_24h_usd bigint, high_24h_usd double, "
-           "low_24h_usd double, price_change_pct_24h double, ath_usd double, circulating_supply double, total_supply double")
-    return spark.createDataFrame(rows, ddl)
-
-
-def test_daily_summary_flags_and_shares(spark):
-    out = gold.daily_market_summary(_ten_coins(spark), RunContext()).collect()
-    by = {r["coin_id"]: r for r in out}
-    assert {c for c, r in by.items() if r["is_top5_gainer"]} == {f"coin_{c}" for c in "abcde"}
-    assert {c for c, r in by.items() if r["is_top5_loser"]} == {f"coin_{c}" for c in "fghij"}
-    assert abs(sum(r["mkt_cap_share_pct"] for r in out) - 100) < 1e-9
-    assert abs(by["coin_a"]["mkt_cap_share_pct"] - 50.025013) < 1e-5
-    assert by["coin_c"]["supply_utilisation_pct"] is None
-    assert by["coin_a"]["price_to_ath_pct"] == pytest.approx(-50.0)
-
-
-def test_mover_flags_break_ties_and_put_nulls_last_for_gainers(spark):
-    rows = [(dt.date(2025, 1, 1), f"c{i}", v) for i, v in enumerate([1.0, 1.0, None, 2.0])]
-    df = spark.createDataFrame(rows, "d date, coin_id string, chg double")
-    out = {r["coin_id"]: r for r in df.select(
-        "coin_id",
-        series.flag_top_n("chg", "d", "coin_id", n=2).alias("top"),
-        series.flag_bottom_n("chg", "d", "coin_id", n=2).alias("bottom"),
-    ).collect()}
-    assert [c for c in sorted(out) if out[c]["top"]] == ["c0", "c3"]
-    assert [c for c in sorted(out) if out[c]["bottom"]] == ["c0", "c2"]
-
-
-def _volumes(spark, values):
-    start = dt.datetime(2025, 4, 1)
-    rows = [("x", start + dt.timedelta(hours=i), float(v)) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "coin_id string, hour_timestamp timestamp, volume_usd double")
-
-
-def test_volume_spike_flags_fivefold_jump(spark):
-    out = series.volume_spikes(_volumes(spark, [1000] * 10 + [5000]), "coin_id", "hour_timestamp", "volume_usd", 10, 2)
-    last = out.orderBy(F.col("hour_timestamp").desc()).first()
-    assert last["is_volume_spike"] is True
-    assert last["avg_volume_7d"] == pytest.approx(15000 / 11)
-
-
-def test_flat_volume_has_no_spike(spark):
-    out = series.volume_spikes(_volumes(spark, [1000] * 10), "coin_id", "hour_timestamp", "volume_usd", 4, 2)
-    assert out.filter("is_volume_spike").count() == 0
-
-
-def test_spike_rule_null_and_zero_means(spark):
-    out = series.volume_spikes(_volumes(spark, [0, 0, 0]), "coin_id", "hour_timestamp", "volume_usd", 2, 2)
-    assert all(r["is_volume_spike"] is False for r in out.collect())
+    # Made-up leaf texts: finite literals, junk, infinities and overflow.
+    cases = {"7e-3": 0.007, "-12.50": -12.5, ".25": 0.25, "9.": 9.0, "+4": 4.0, "NaN": None, "-Infinity": None, "n/a": None, "": None, "3 ": None, "1e999": None}
+    rows = spark.createDataFrame([(x,) for x in cases], "s string").select("s", number("s").alias("n")).collect()
+    assert {r.s: r.n for r in rows} == cases
+    longs = spark.createDataFrame([("-0.9",), ("88.8",), ("1e19",)], "s string").select(to_long("s")).collect()
+    assert [r[0] for r in longs] == [0, 88, None]
+
+
+def test_times_out_of_range_or_without_a_date_are_null(spark):
+    # 1743465600000000000 is a made-up slip of nanoseconds for milliseconds.
+    ms = ["86399999", "1743465600000000000", "-99999999999999999", "x", None]
+    got = spark.createDataFrame([(x,) for x in ms], "s string").select(F.unix_seconds(epoch_ms_to_ts("s")), F.unix_seconds(epoch_s_to_ts("s"))).collect()
+    assert [r[0] for r in got] == [86399, None, None, None, None]
+    assert [r[1] for r in got] == [86399999, None, None, None, None]
+    iso = ["12:30", "T12:30:00Z", "2024-02-30", "2024-02-29T23:59:59+01:00", " 2024-03-01"]
+    got = spark.createDataFrame([(x,) for x in iso], "s string").select(F.unix_seconds(iso_ts("s"))).collect()
+    assert [r[0] for r in got] == [None, None, None, 1709247599, 1709251200]
+
+
+def test_daily_summary_measures(spark):
+    day = dt.date(2023, 11, 5)
+    # Coin, cap, change, price, all-time high, circulating and total supply; two days to tell apart.
+    coins = [("ash", 600, -2.0, 3.0, 4.0, 10.0, 40.0), ("birch", 150, None, 5.0, 5.0, 9.0, 0.0), ("cedar", None, 7.5, 1.0, None, 2.0, None), ("elm", 250, 0.0, 2.0, 8.0, None, 6.0)]
+    rows = [(day, c, c.title(), c[:2], price, cap, i, 5, 9.0, 1.5, change, ath, circ, total) for i, (c, cap, change, price, ath, circ, total) in enumerate(coins)]
+    rows.append((day + dt.timedelta(days=1), "ash", "Ash", "as", 3.0, 10, 1, 5, 4.0, 2.0, 1.0, 4.0, 1.0, 1.0))
+    out = gold.daily_market_summary(spark.createDataFrame(rows, SNAPSHOT), RunContext()).collect()
+    by = {r.coin_id: r for r in out if r.summary_date == day}
+    assert [by[c].mkt_cap_share_pct for c in ("ash", "birch", "cedar", "elm")] == [60.0, 15.0, None, 25.0]
+    assert next(r for r in out if r.summary_date > day).mkt_cap_share_pct == 100.0
+    assert by["ash"].price_to_ath_pct == pytest.approx(-25) and by["cedar"].price_to_ath_pct is None
+    assert by["ash"].supply_utilisation_pct == pytest.approx(25) and by["cedar"].supply_utilisation_pct is None
+    assert by["elm"].price_range_24h_usd == 7.5
+
+
+def test_mover_flags_break_ties_by_coin_and_rank_nulls_last_for_gainers(spark):
+    changes = {"fig": -4.0, "kiwi": None, "lime": 3.0, "pear": 3.0, "plum": 3.0}
+    df = spark.createDataFrame([(dt.date(2023, 7, 1), c, v) for c, v in changes.items()], "d date, coin_id string, chg double")
+    flags = df.select("coin_id", series.flag_top_n("chg", "d", "coin_id", n=2).alias("top"), series.flag_bottom_n("chg", "d", "coin_id", n=2).alias("bottom")).collect()
+    assert {r.coin_id for r in flags if r.top} == {"lime", "pear"}
+    assert {r.coin_id for r in flags if r.bottom} == {"kiwi", "fig"}
+
+
+def test_volume_spikes_equal_a_sequential_mean(spark):
+    volumes = {"a": [40.0, None, 10.0, 130.0, 20.0, 20.0, 95.0], "b": [0.0, 0.0, 3.0, None]}
+    start = dt.datetime(2023, 3, 1)
+    rows = [(c, start + dt.timedelta(hours=i), v) for c, values in volumes.items() for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "coin_id string, at timestamp, volume double")
+    out = series.volume_spikes(df, "coin_id", "at", "volume", lookback=2, multiplier=2.0).orderBy("coin_id", "at").collect()
+    expected = []
+    for values in volumes.values():
+        for i, value in enumerate(values):
+            seen = [v for v in values[max(0, i - 2):i + 1] if v is not None]
+            mean = sum(seen) / len(seen) if seen else None
+            expected.append(False if not mean else None if value is None else value > 2 * mean)
+    assert [r.is_volume_spike for r in out] == expected
+    assert sum(x is True for x in expected) >= 2
