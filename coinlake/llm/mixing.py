@@ -67,11 +67,14 @@ def _follow(tokens: np.ndarray, shares: np.ndarray, steps: list[np.ndarray]) ->
 def _solve(weighed: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
     """Steps that lead every document from rate one to its final rate.
 
-    The gradient of a document's rate is its shares times what the domains lack.  Steps are scaled
-    by the curvature over the documents that can still change, so a few are enough.  If a target
-    cannot be met, as when a domain has no documents, the steps end at the nearest totals.
+    The gradient of a document's rate is its shares times what the domains lack.  A step scaled by
+    the curvature over the documents that can still change mostly meets the targets at once.  If
+    it comes no nearer, because rates stop at zero, a plain gradient step follows, which always
+    does.  Targets that cannot be met, as of a domain without documents, are met in part: the
+    steps end where a plain step gains less than a hundredth.
     """
-    k, steps, last = len(targets), [], np.inf
+    k, steps, plain = len(targets), [], False
+    best: tuple = (np.inf, [], None, None)
     while True:
         def sums(batches: Iterator[pa.RecordBatch], steps: list[np.ndarray] = steps) -> Iterator[pa.RecordBatch]:
             total, curvature = np.zeros(k), np.zeros((k, k))
@@ -87,11 +90,19 @@ def _solve(weighed: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
         found = dict(weighed.mapInArrow(sums, "i int, value double").groupBy("i").agg(F.sum("value")).collect())
         values = np.array([found.get(i, 0.0) for i in range(k + k * k)])
         missing, curvature = targets - values[:k], values[k:].reshape(k, k)
-        distance = np.abs(missing).sum() / max(targets.sum(), 1)
-        if distance < TOLERANCE or distance > last * 0.99:
+        loss = float(missing @ missing) / max(float(targets @ targets), 1)
+        if loss < TOLERANCE ** 2:
             return steps
-        ridge = 1e-9 * max(np.trace(curvature), 1) * np.eye(k)
-        steps, last = [*steps, np.linalg.solve(curvature + ridge, missing)], distance
+        gained = loss < best[0] * 0.99
+        if plain and not gained:
+            return steps if loss < best[0] else best[1]
+        plain = not gained
+        if loss < best[0]:
+            best = loss, steps, missing, curvature
+        _, steps, missing, curvature = best
+        largest = max(float(np.linalg.eigvalsh(curvature)[-1]), 1)
+        step = missing / largest if plain else np.linalg.solve(curvature + 1e-9 * largest * np.eye(k), missing)
+        steps = [*steps, step]
 
 
 def mix_domains(docs: DataFrame, model: DomainModel, weights: dict[str, float], total_tokens: float | None = None, text: str = "text") -> DataFrame:

@@ -128,8 +128,9 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", max_labell
     return co_train(views, found.loc[labelled, "quality"].to_numpy(float), pool)
 
 
-def score(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """``docs`` with ``quality_score`` and ``kept`` (the score reaches ``threshold``).
+def score(docs: DataFrame, model: QualityModel, threshold: float = 0.25) -> DataFrame:
+    """``docs`` with ``quality_score`` and ``kept`` (the score reaches ``threshold``,
+    which is low because a good document lost costs more than a poor one kept).
 
     Missing text or metadata is a value like any other: such a document is scored, not dropped.
     Repeated rows get equal scores.  Columns named like a new one are replaced; an empty table
