@@ -12,6 +12,7 @@ before it; the totals, one row per file, are stored as a table of their own.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,10 +42,22 @@ class WordTokenizer:
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
         self.cache = SegmentCache(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        self.lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+        # Marks join upper and lower case letters differently, and special strings match by case.
+        special = "|".join(re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values())
+        self.fixed_case = rf"\p{{M}}{'|' + special if special else ''}"
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in order and their number per text."""
-        return self.cache.encode_texts(pc.replace_substring(texts, "\n", " "))
+        """Ids of all texts in order and their number per text.
+
+        If the tokenizer lower-cases anyway, doing so first leaves fewer distinct words to encode.
+        """
+        texts = pc.replace_substring(texts, "\n", " ")
+        if self.lowers:
+            lower = pc.ascii_lower(texts)
+            if not pc.any(pc.match_substring_regex(lower, self.fixed_case)).as_py():
+                texts = lower
+        return self.cache.encode_texts(texts)
 
 
 @functools.lru_cache(maxsize=1)
