@@ -35,10 +35,11 @@ def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class SegmentCache:
     """Ids of the segments met so far, one after the other in a flat array.
 
-    When more than MAX_SEGMENTS are held, the less used half is let go.
+    ``encode`` gives a list of ids for each segment, or all ids in one array and their number per
+    segment.  When more than MAX_SEGMENTS are held, the less used half is let go.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]] | tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self.places: dict[str, int] = {}
         self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
@@ -63,8 +64,9 @@ class SegmentCache:
         if new:
             found = self.encode(new)
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            self.ids = np.append(self.ids, np.frombuffer(array("i", chain.from_iterable(found)), np.int32))
-            self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(new)))
+            if not isinstance(found, tuple):
+                found = np.frombuffer(array("i", chain.from_iterable(found)), np.int32), np.fromiter(map(len, found), np.int64, len(new))
+            self.ids, self.sizes = np.append(self.ids, found[0]), np.append(self.sizes, found[1])
             self.starts = np.cumsum(self.sizes) - self.sizes
             self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
         places = np.fromiter(map(self.places.__getitem__, segments), np.int64, len(segments))

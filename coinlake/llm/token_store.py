@@ -34,19 +34,32 @@ WRITER = {
     "parquet.enable.dictionary": "true",
     "compression": "zstd",
 }
+MARK = "\x02"  # a control character that texts hardly ever hold
 
 
 class WordTokenizer:
     """A tokenizer whose normalisation and splitting never reach over a space or line end."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self.cache = SegmentCache(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        self.cache = SegmentCache(self._encode_words)
+        self.mark_ids = tokenizer.encode(MARK, add_special_tokens=False).ids
         self.lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
         # Marks join upper and lower case letters differently, and special strings match by case.
         special = "|".join(re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values())
         self.fixed_case = rf"\p{{M}}{'|' + special if special else ''}"
 
+    def _encode_words(self, words: list[str]) -> list[list[int]] | tuple[np.ndarray, np.ndarray]:
+        """Ids of all words.  A thousand words are encoded as one text with marks between them,
+        which costs less than a thousand texts; if a word holds a mark itself, all go one by one."""
+        encode = lambda texts: [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if len(self.mark_ids) != 1 or MARK in "".join(words):
+            return encode(words)
+        texts = [f" {MARK} ".join([*words[i:i + 1000], ""]) for i in range(0, len(words), 1000)]
+        ids = np.concatenate([np.array(encode([x])[0], np.int32) for x in texts])
+        ends = np.flatnonzero(ids == self.mark_ids[0])
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order and their number per text.
 

@@ -96,7 +96,7 @@ def test_token_counts_equal_the_library(spark):
 
 
 def test_token_files_hold_the_tokens_in_order(spark, scratch_dir):
-    library, texts = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), ODD + _texts(60)
+    library, texts = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), [*ODD, "\x02 a\x02 b", *_texts(60)]
     token_store.write_tokens(_docs(spark, texts).repartition(3), scratch_dir, tokenizer_file(WORD_TOKENIZER), 2)
     start = 0
     for i, r in enumerate(token_store.read_tokens(spark, scratch_dir).orderBy("doc_id").collect()):
