@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 256
+PIECE_BYTES = 1 << 20
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -22,16 +23,19 @@ def text_features(texts: pa.Array) -> np.ndarray:
     A null or empty text has the constant alone.
     """
     texts = pa.array(pc.fill_null(texts, "").cast(pa.large_string()))
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    pairs = data[:-1].astype(np.uint32) << np.uint32(8) | data[1:]
-    columns = (pairs * np.uint32(2654435761)) >> np.uint32(24)
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    inside = owners[:-1] == owners[1:]
-    counts = np.bincount(owners[:-1][inside] * FEATURES + columns[inside], minlength=len(sizes) * FEATURES).reshape(-1, FEATURES)
+    counts = np.zeros(len(texts) * FEATURES, np.int64)
+    for start in range(0, len(data), PIECE_BYTES):
+        piece = data[start:start + PIECE_BYTES + 1]  # the last pair reaches into the next piece
+        pairs = piece[:-1].astype(np.uint32) << np.uint32(8) | piece[1:]
+        columns = (pairs * np.uint32(2654435761)) >> np.uint32(24)
+        owners = np.repeat(np.arange(len(texts)), np.diff(np.clip(offsets - offsets[0], start, start + len(piece))))
+        inside = owners[:-1] == owners[1:]
+        counts += np.bincount(owners[:-1][inside] * FEATURES + columns[inside], minlength=len(counts))
+    counts = counts.reshape(-1, FEATURES)
     shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-    return np.hstack([shares, np.ones((len(sizes), 1))])
+    return np.hstack([shares, np.ones((len(texts), 1))])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
