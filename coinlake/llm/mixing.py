@@ -37,14 +37,18 @@ class DomainModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def train_domains(labelled: DataFrame, domains: list[str], key: str = "doc_id", text: str = "text", domain: str = "domain", max_rows: int = 8_000) -> DomainModel:
+def train_domains(labelled: DataFrame, domains: list[str], key: str = "doc_id", text: str = "text", domain: str = "domain", max_rows: int = 8_000, among: DataFrame | None = None) -> DomainModel:
     """Learn ``domains`` from at most ``max_rows`` labelled rows, chosen by the hash of ``key``.
 
-    Rows of other domains, or of none, are ignored.  A domain without rows is never predicted
-    with confidence.
+    With ``among``, only rows whose ``key`` it holds count as labelled.  Rows are chosen by their
+    keys alone, so no text is shuffled.  Rows of other domains, or of none, are ignored.  A domain
+    without rows is never predicted with confidence.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(domain).alias("domain")).filter(F.col("domain").isin(domains))
-    keys = bounded_sample(rows.select("key"), "key", max_rows).distinct()
+    known = rows.select("key")
+    if among is not None:
+        known = known.join(among.select(F.col(key).alias("key")), "key", "left_semi")
+    keys = bounded_sample(known, "key", max_rows).distinct()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "text", 2 << 20):

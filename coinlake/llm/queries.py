@@ -99,8 +99,7 @@ def language_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Languages are learned from the documents that ``labels`` covers.
     """
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = mixing.train_domains(labelled, list(LANGUAGE_WEIGHTS), domain="lang")
+    model = mixing.train_domains(docs, list(LANGUAGE_WEIGHTS), domain="lang", among=labels)
     return mixing.mix_domains(docs, model, LANGUAGE_WEIGHTS)
 
 
