@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.operators.series import top_n_per_group
-from coinlake.plans import analytics, gold, reports, silver
+from coinlake.plans import analytics, gold, reports, silver, studies
 from coinlake.schemas import BRONZE_TABLES, GOLD_KEYS, SILVER_COLUMNS
 from coinlake.session import RunContext, as_utc, new_work_dir, prepare
 from coinlake.sources import bookmarks as bookmarks_io
@@ -475,7 +475,7 @@ def _stream_silver_job(spark: SparkSession, root: str, table: str) -> DataFrame:
         spark, table, stream_tables.bronze_stream(spark, source, schema), target, f"{work}/_checkpoint"
     )
     query.awaitTermination()
-    return _read_or_empty(spark, target, SILVER_COLUMNS[table])
+    return stream_tables.read_current(spark, table, target)
 
 
 def stream_market_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -501,7 +501,7 @@ def stream_global_daily(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/global_stats", f"{work}/global_daily", f"{work}/_checkpoint",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/global_daily")
+    return stream_tables.read_current(spark, "global_daily", f"{work}/global_daily")
 
 
 # --------------------------------------------------------------------------- end-to-end runs
@@ -628,3 +628,37 @@ def stream_volume_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stablecoin_peg_deviation(spark: SparkSession, root: str) -> DataFrame:
     """Episodes in which a dollar-pegged coin trades more than 0.5% away from $1."""
     return analytics.peg_deviation_episodes(Lake(spark, root).silver("hourly_timeseries"))
+
+
+# --------------------------------------------------------------------------- market studies
+
+
+def dominance_trend_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How BTC, ETH and altcoin dominance change in a day and a week, days ranked by altcoin move."""
+    return studies.dominance_trend(Lake(spark, root).global_daily())
+
+
+def listing_churn_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Coins that enter or leave the tracked list on each run day."""
+    return studies.listing_churn(Lake(spark, root).raw("coins_markets_raw"))
+
+
+def cap_weighted_index(spark: SparkSession, root: str) -> DataFrame:
+    """Market index of the 50 largest coins, rebalanced on every snapshot day."""
+    return studies.cap_weighted_index(Lake(spark, root).silver("market_snapshot"))
+
+
+def trending_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """Returns 1, 3, 7 and 14 days after coins trend, against the market's."""
+    lake = Lake(spark, root)
+    return studies.returns_after_trending(lake.silver("trending_coins"), analytics.daily_candles(lake.silver("hourly_timeseries")))
+
+
+def restate_open_candles(spark: SparkSession, root: str) -> DataFrame:
+    """The candle history with candles first stored while forming replaced by finished ones."""
+    return studies.finished_candles(Lake(spark, root).raw("ohlc_raw"))
+
+
+def gold_freeze_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the stored daily market summary departs from a full rebuild, per market day."""
+    return studies.frozen_summaries(Lake(spark, root).raw("coins_markets_raw"))

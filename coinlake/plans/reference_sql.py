@@ -161,11 +161,15 @@ SELECT {columns} FROM (
 """
 
 
-MARKET_SNAPSHOT = _earliest(
-    MARKETS_CANDIDATES,
+_MARKET_RULES = (
     "coin_id IS NOT NULL AND snapshot_date IS NOT NULL AND current_price_usd > 0 "
     "AND market_cap_usd > 0 AND (price_change_pct_24h IS NULL "
-    "OR price_change_pct_24h BETWEEN -10000 AND 10000)",
+    "OR price_change_pct_24h BETWEEN -10000 AND 10000)"
+)
+
+MARKET_SNAPSHOT = _earliest(
+    MARKETS_CANDIDATES,
+    _MARKET_RULES,
     "coin_id, snapshot_date",
     "coin_id, symbol, name, snapshot_date, snapshot_timestamp, current_price_usd, "
     "market_cap_usd, market_cap_rank, total_volume_24h_usd, high_24h_usd, low_24h_usd, "
@@ -173,11 +177,15 @@ MARKET_SNAPSHOT = _earliest(
     "ath_date, pipeline_run_id",
 )
 
-OHLC_HISTORY = _earliest(
-    OHLC_CANDIDATES,
+_OHLC_RULES = (
     "coin_id IS NOT NULL AND ohlc_timestamp IS NOT NULL AND ohlc_date IS NOT NULL "
     "AND open_price >= 0 AND close_price >= 0 "
-    "AND (high_price IS NULL OR low_price IS NULL OR high_price >= low_price)",
+    "AND (high_price IS NULL OR low_price IS NULL OR high_price >= low_price)"
+)
+
+OHLC_HISTORY = _earliest(
+    OHLC_CANDIDATES,
+    _OHLC_RULES,
     "coin_id, ohlc_timestamp",
     "coin_id, ohlc_timestamp, ohlc_date, open_price, high_price, low_price, close_price, "
     "pipeline_run_id",
@@ -646,3 +654,100 @@ SELECT coin_id, min(hour_timestamp) AS episode_start, max(hour_timestamp) AS epi
        arg_max((price_usd - 1) * 100, (abs((price_usd - 1) * 100), hour_timestamp)) AS worst_deviation_pct
 FROM r WHERE off GROUP BY coin_id, run
 """
+
+DOMINANCE_TREND_DAILY = f"""
+WITH g AS ({GLOBAL_DAILY}),
+     b AS (SELECT *, (SELECT max(h.stats_date) FROM g h WHERE h.stats_date <= g.stats_date - 1) AS prev_date,
+                  (SELECT max(h.stats_date) FROM g h WHERE h.stats_date <= g.stats_date - 7) AS week_date FROM g),
+     c AS (SELECT b.stats_date, b.btc_dominance_pct, b.eth_dominance_pct, b.altcoin_dominance_pct, b.prev_date, b.week_date,
+                  b.btc_dominance_pct - d.btc_dominance_pct AS btc_change_1d,
+                  b.eth_dominance_pct - d.eth_dominance_pct AS eth_change_1d,
+                  b.altcoin_dominance_pct - d.altcoin_dominance_pct AS altcoin_change_1d,
+                  b.btc_dominance_pct - w.btc_dominance_pct AS btc_change_7d,
+                  b.eth_dominance_pct - w.eth_dominance_pct AS eth_change_7d
+           FROM b LEFT JOIN g d ON d.stats_date = b.prev_date LEFT JOIN g w ON w.stats_date = b.week_date)
+SELECT *, CASE WHEN altcoin_change_1d IS NOT NULL
+               THEN row_number() OVER (ORDER BY abs(altcoin_change_1d) DESC NULLS LAST, stats_date) END AS altcoin_move_rank
+FROM c
+"""
+
+LISTING_CHURN_DAILY = f"""
+WITH l AS (SELECT CAST(ingest_ts AS DATE) AS day, coin_id, min(market_cap_rank) AS rank FROM ({MARKETS_CANDIDATES})
+           WHERE ingest_ts IS NOT NULL AND coin_id IS NOT NULL GROUP BY ALL),
+     d AS (SELECT day, lag(day) OVER (ORDER BY day) AS prev FROM (SELECT DISTINCT day FROM l))
+SELECT d.day AS run_date, l.coin_id, 'entered' AS event, l.rank, d.prev AS prev_run_date
+FROM d JOIN l ON l.day = d.day
+WHERE d.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM l o WHERE o.day = d.prev AND o.coin_id = l.coin_id)
+UNION ALL
+SELECT d.day, l.coin_id, 'left', l.rank, d.prev
+FROM d JOIN l ON l.day = d.prev
+WHERE NOT EXISTS (SELECT 1 FROM l o WHERE o.day = d.day AND o.coin_id = l.coin_id)
+"""
+
+CAP_WEIGHTED_INDEX = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY snapshot_date ORDER BY market_cap_usd DESC, coin_id) AS place
+           FROM ({MARKET_SNAPSHOT})),
+     d AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+           FROM (SELECT DISTINCT snapshot_date FROM s)),
+     r AS (SELECT d.snapshot_date, d.prev_date, count(h.coin_id) AS held, count(n.coin_id) AS priced,
+                  sum((n.current_price_usd / h.current_price_usd - 1) * 100 * h.market_cap_usd)
+                    / sum(CASE WHEN n.coin_id IS NOT NULL THEN h.market_cap_usd END) AS change
+           FROM d LEFT JOIN s h ON h.snapshot_date = d.prev_date AND h.place <= 50
+                LEFT JOIN s n ON n.snapshot_date = d.snapshot_date AND n.coin_id = h.coin_id
+           GROUP BY ALL)
+SELECT snapshot_date, prev_date, held, priced,
+       CASE WHEN prev_date IS NOT NULL THEN coalesce(change, 0) END AS index_return_pct,
+       100 * exp(sum(ln(1 + coalesce(change, 0) / 100)) OVER (ORDER BY snapshot_date)) AS index_level
+FROM r
+"""
+
+TRENDING_EVENT_STUDY = f"""
+WITH c AS ({DAILY_CANDLES_FROM_HOURLY}), h AS (SELECT unnest([1, 3, 7, 14]) AS horizon_days),
+     r AS (SELECT h.horizon_days, a.coin_id, CAST(a.day AS DATE) AS day, (b.close_price - a.close_price) / a.close_price * 100 AS gain
+           FROM h, c a JOIN c b ON b.coin_id = a.coin_id AND b.day = a.day + h.horizon_days),
+     m AS (SELECT horizon_days, day, avg(gain) AS market FROM r GROUP BY ALL),
+     e AS (SELECT r.horizon_days, r.gain, m.market FROM ({TRENDING_COINS}) t
+           JOIN r ON r.coin_id = t.coin_id AND r.day = t.trend_run_date JOIN m ON m.day = r.day AND m.horizon_days = r.horizon_days)
+SELECT h.horizon_days, count(e.gain) AS events, avg(e.gain) AS mean_return_pct, avg(e.market) AS mean_market_pct,
+       count(*) FILTER (WHERE e.gain > e.market) AS beat_market
+FROM h LEFT JOIN e ON e.horizon_days = h.horizon_days GROUP BY ALL
+"""
+
+RESTATE_OPEN_CANDLES = f"""
+WITH c AS (SELECT *, ohlc_timestamp < max(ohlc_timestamp) OVER (PARTITION BY source_file_path, bronze_loaded_at) AS finished
+           FROM ({OHLC_CANDIDATES})),
+     k AS (SELECT * FROM c WHERE {_OHLC_RULES}),
+     o AS (SELECT *, row_number() OVER (PARTITION BY coin_id, ohlc_timestamp ORDER BY {_ORDER}) AS n FROM k),
+     b AS (SELECT *, row_number() OVER (PARTITION BY coin_id, ohlc_timestamp
+                                        ORDER BY finished DESC, CASE WHEN finished THEN n ELSE -n END) AS best FROM o)
+SELECT b.coin_id, b.ohlc_timestamp, b.open_price, b.high_price, b.low_price, b.close_price, b.finished AS is_finished,
+       (b.open_price, b.high_price, b.low_price, b.close_price)
+         IS DISTINCT FROM (f.open_price, f.high_price, f.low_price, f.close_price) AS was_restated
+FROM b JOIN o f ON f.coin_id = b.coin_id AND f.ohlc_timestamp = b.ohlc_timestamp AND f.n = 1
+WHERE b.best = 1
+"""
+
+_STORED = _earliest(
+    MARKETS_CANDIDATES, _MARKET_RULES, "coin_id, snapshot_date",
+    "coin_id, snapshot_date, market_cap_usd, bronze_loaded_at, coalesce(price_change_pct_24h, -100000) AS change",
+)
+
+GOLD_FREEZE_AUDIT = f"""
+WITH s AS ({_STORED}),
+     p AS (SELECT a.snapshot_date, a.coin_id, a.bronze_loaded_at AS stored_at, min(b.bronze_loaded_at) AS first_batch,
+                  count(*) FILTER (WHERE known AND above) < 5 AS gainer, count(*) FILTER (WHERE above) < 5 AS last_gainer,
+                  count(*) FILTER (WHERE known AND below) < 5 AS loser, count(*) FILTER (WHERE below) < 5 AS last_loser,
+                  a.market_cap_usd / sum(b.market_cap_usd) FILTER (WHERE known) * 100 AS share,
+                  a.market_cap_usd / sum(b.market_cap_usd) * 100 AS last_share
+           FROM s a JOIN (SELECT * FROM s) b ON b.snapshot_date = a.snapshot_date,
+                LATERAL (SELECT b.bronze_loaded_at <= a.bronze_loaded_at AS known,
+                                b.change > a.change OR (b.change = a.change AND b.coin_id < a.coin_id) AS above,
+                                b.change < a.change OR (b.change = a.change AND b.coin_id < a.coin_id) AS below)
+           GROUP BY a.snapshot_date, a.coin_id, a.bronze_loaded_at, a.market_cap_usd)
+SELECT snapshot_date AS summary_date, count(*) AS coins, count(*) FILTER (WHERE stored_at > first_batch) AS late_coins,
+       count(*) FILTER (WHERE gainer) AS stored_gainers, count(*) FILTER (WHERE loser) AS stored_losers,
+       sum(share) AS stored_share_pct,
+       count(*) FILTER (WHERE gainer <> last_gainer OR loser <> last_loser
+                        OR abs(share - last_share) > 1e-6 * last_share) AS stale_rows
+FROM p GROUP BY ALL
+"""

@@ -80,9 +80,11 @@ def markets_candidates(bronze: DataFrame) -> DataFrame:
 
 def ohlc_candidates(bronze: DataFrame) -> DataFrame:
     """One typed row per ``[ms, open, high, low, close]`` candle; a short candle leaves the
-    missing prices NULL and a bad element nulls only its own field."""
+    missing prices NULL and a bad element nulls only its own field.  ``last_timestamp`` is that
+    of the payload's last candle."""
+    last = F.array_max(F.transform("payload", lambda c: epoch_ms_to_ts(F.get(c, 0))))
     e = bronze.select(
-        *_lineage(bronze), "coin_id", F.posexplode("payload").alias("element_pos", "c")
+        *_lineage(bronze), "coin_id", last.alias("last_timestamp"), F.posexplode("payload").alias("element_pos", "c")
     )
     ts = epoch_ms_to_ts(F.get("c", 0))
     return e.select(
@@ -98,6 +100,7 @@ def ohlc_candidates(bronze: DataFrame) -> DataFrame:
         number(F.get("c", 3)).alias("low_price"),
         number(F.get("c", 4)).alias("close_price"),
         "pipeline_run_id",
+        "last_timestamp",
     )
 
 

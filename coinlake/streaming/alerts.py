@@ -1,6 +1,6 @@
 """Volume-spike alerts maintained from the chart bronze stream.
 
-Each micro-batch (1) merges its hourly points into hourly_timeseries insert-only, (2)
+Each micro-batch (1) merges its hourly points into hourly_timeseries, (2)
 recomputes the trailing-mean spike rule only for the coins the batch touched, from the
 earliest point it touched onwards, and (3) appends to an alert log the alerts that appeared
 or changed and retractions for alerts that no longer hold (a late earlier point can move a
@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from coinlake.operators.series import volume_spikes
 from coinlake.plans import silver
 from coinlake.session import UTC, RunContext
-from coinlake.sources.tables import merge_new, path_exists
+from coinlake.sources.tables import path_exists
+from coinlake.streaming.tables import merge_earlier, ordered_rows, read_current
 
 LOG_DDL = (
     "coin_id string, hour_timestamp timestamp, volume_usd bigint, avg_volume_7d double, "
@@ -43,13 +44,13 @@ def alert_sink(spark: SparkSession, hourly_target: str, log_path: str, lookback:
     spec = silver.SPECS["hourly_timeseries"]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        rows = silver.silver_rows(spec, batch, RunContext(run_ts=_dt.datetime.now(UTC)))
+        rows = ordered_rows(spec.table, batch, RunContext(run_ts=_dt.datetime.now(UTC)))
         touched = rows.groupBy("coin_id").agg(F.min("hour_timestamp").alias("since")).collect()
-        merge_new(spark, rows, hourly_target, spec.keys)
+        merge_earlier(spark, rows, hourly_target, spec.keys, spec.time_key)
         if not touched:
             return
         since = spark.createDataFrame([(r["coin_id"], r["since"]) for r in touched], "coin_id string, since timestamp")
-        series = spark.read.parquet(hourly_target).join(since, "coin_id")
+        series = read_current(spark, spec.table, hourly_target).join(since, "coin_id")
         spikes = volume_spikes(series, "coin_id", "hour_timestamp", "volume_usd", lookback, multiplier)
         fresh = spikes.filter((F.col("hour_timestamp") >= F.col("since")) & F.col("is_volume_spike")).select(*ALERT_COLUMNS)
         if path_exists(spark, log_path):

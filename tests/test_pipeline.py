@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from coinlake.operators import quality
+from coinlake.operators.dedupe import earliest_per_key
 from coinlake.plans import jobs, silver
 from coinlake.session import RunContext
 from coinlake.sources.bookmarks import BookmarkStore
 from coinlake.sources.bronze import read_table
 from coinlake.sources.tables import merge_new
+from coinlake.streaming import tables as stream_tables
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -78,31 +81,35 @@ def test_merge_insert_new_counts(spark):
     assert row["rows_after"] == total
 
 
-def test_stream_equals_batch_whatever_the_boundaries(spark, scratch_dir):
-    """Bronze split into one file per load batch and streamed one file per micro-batch."""
-    from coinlake.streaming import tables as stream_tables
-
+@pytest.mark.parametrize("table,newest_first", [("market_snapshot", False), ("market_snapshot", True), ("hourly_timeseries", True)])
+def test_stream_equals_batch_whatever_the_order_and_boundaries(spark, scratch_dir, table, newest_first):
+    """Bronze is streamed in files that hold part of a load each, in load order or against it."""
     root = data_dir(ROOT)
-    raw = read_table(spark, root, "coins_markets_raw")
-    split = f"{scratch_dir}/bronze"
-    for i, r in enumerate(raw.select("bronze_loaded_at").distinct().orderBy("bronze_loaded_at").collect()):
-        raw.filter(F.col("bronze_loaded_at") == F.lit(r[0])).coalesce(1).write.parquet(f"{split}/b{i:04d}")
-    files = spark.read.parquet(f"{split}/*").inputFiles()
+    spec = silver.SPECS[table]
+    raw = read_table(spark, root, spec.source)
+    loads = raw.repartitionByRange(8, "bronze_loaded_at", "ingestion_timestamp", "source_file_path")
+    loads.write.parquet(f"{scratch_dir}/split")
+    files = sorted(f.removeprefix("file:").replace("///", "/") for f in spark.read.parquet(f"{scratch_dir}/split").inputFiles())
     staged = f"{scratch_dir}/staged"
-    import os
-    import shutil
-
     os.makedirs(staged)
-    for i, f in enumerate(sorted(files)):
-        shutil.copy(f.replace("file://", "").replace("file:", ""), f"{staged}/part-{i:04d}.parquet")
+    for i, f in enumerate(reversed(files) if newest_first else files):
+        shutil.copy(f, f"{staged}/part-{i:04d}.parquet")
+        os.utime(f"{staged}/part-{i:04d}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    expected = _values(jobs.Lake(spark, root).silver(table)).toPandas()
     stream = stream_tables.bronze_stream(spark, staged, raw.schema, max_files_per_trigger=1)
-    q = stream_tables.start_silver_stream(spark, "market_snapshot", stream, f"{scratch_dir}/ms", f"{scratch_dir}/ck")
-    q.awaitTermination()
-    assert_same_rows(_values(spark.read.parquet(f"{scratch_dir}/ms")), _values(jobs.Lake(spark, root).silver("market_snapshot")).toPandas())
-    # A restart on the same checkpoint finds nothing new and changes nothing.
-    q = stream_tables.start_silver_stream(spark, "market_snapshot", stream, f"{scratch_dir}/ms", f"{scratch_dir}/ck")
-    q.awaitTermination()
-    assert spark.read.parquet(f"{scratch_dir}/ms").count() == jobs.Lake(spark, root).silver("market_snapshot").count()
+    for _ in range(2):  # a restart on the same checkpoint finds nothing new and changes nothing
+        stream_tables.start_silver_stream(spark, table, stream, f"{scratch_dir}/table", f"{scratch_dir}/ck").awaitTermination()
+        assert_same_rows(_values(stream_tables.read_current(spark, table, f"{scratch_dir}/table")), expected)
+
+
+def test_streamed_rows_give_way_to_earlier_copies_only(spark, scratch_dir):
+    rows = lambda *x: spark.createDataFrame(x, "k string, day int, v int, bronze_loaded_at int, ingest_ts int, source_file_path string, element_pos int")
+    merge = lambda *x: stream_tables.merge_earlier(spark, rows(*x), f"{scratch_dir}/t", ["k", "day"], "day")
+    assert merge(("a", 1, 10, 5, 1, "f", 0), ("b", 1, 20, 5, 1, "f", 1)) == 2
+    assert merge(("a", 1, 11, 6, 1, "g", 0), ("b", 1, 21, 5, None, "f", 1)) == 1
+    assert merge(("a", 1, 10, 5, 1, "f", 0), ("b", 2, 22, 9, 9, "h", 0)) == 1
+    kept = earliest_per_key(spark.read.parquet(f"{scratch_dir}/t"), ["k", "day"])
+    assert {(r.k, r.day): r.v for r in kept.collect()} == {("a", 1): 10, ("b", 1): 21, ("b", 2): 22}
 
 
 def test_stream_global_daily_equals_batch(spark):

@@ -68,6 +68,12 @@ REPORT_CASES = [
     ("fetch_revision_conflicts", jobs.fetch_revision_conflicts, R.FETCH_REVISION_CONFLICTS),
     ("movers_with_volume_spikes", jobs.movers_with_volume_spikes, R.MOVERS_WITH_VOLUME_SPIKES),
     ("stablecoin_peg_deviation", jobs.stablecoin_peg_deviation, R.STABLECOIN_PEG_DEVIATION),
+    ("dominance_trend_daily", jobs.dominance_trend_daily, R.DOMINANCE_TREND_DAILY),
+    ("listing_churn_daily", jobs.listing_churn_daily, R.LISTING_CHURN_DAILY),
+    ("cap_weighted_index", jobs.cap_weighted_index, R.CAP_WEIGHTED_INDEX),
+    ("trending_event_study", jobs.trending_event_study, R.TRENDING_EVENT_STUDY),
+    ("restate_open_candles", jobs.restate_open_candles, R.RESTATE_OPEN_CANDLES),
+    ("gold_freeze_audit", jobs.gold_freeze_audit, R.GOLD_FREEZE_AUDIT),
 ]
 
 
