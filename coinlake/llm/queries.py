@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlake.llm import line_quality, lm_score, mixing, near_dup, pieces, quality_model, search, token_counts, token_store
+from coinlake.llm import line_quality, lm_score, mixing, near_dup, pieces, quality_model, search, shards, token_counts, token_store
 from coinlake.session import new_work_dir, prepare
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -88,6 +88,14 @@ def document_token_files(spark: SparkSession, sf_dir: str, tokenizers: str | Non
     return token_store.read_tokens(spark, folder).mapInArrow(_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
+def document_shards(spark: SparkSession, sf_dir: str, n: int = 40) -> DataFrame:
+    """Shard and place of every document, with as many documents in each shard."""
+    text = F.coalesce("text", F.lit(""))
+    rows = documents(spark, sf_dir).select("doc_id", (F.octet_length(text) + F.lit(16)).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return shards.assign(rows, n, "doc_id").select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
 def similar_documents(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """The ten best BM25 matches of every hundredth document among all documents."""
     docs = documents(spark, sf_dir)
