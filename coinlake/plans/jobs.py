@@ -517,6 +517,15 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(pipeline.refresh_gold(spark, work, run), pipeline.SUMMARY_DDL)
 
 
+def backfill_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files that bronze lacks, appended to the five bronze tables or put in quarantine."""
+    from coinlake.plans import backfill
+
+    lake = Lake(spark, root)
+    bronze = {name: lake.raw(name) for name in BRONZE_TABLES}
+    return backfill.backfill_bronze(lake.raw("landing_files"), bronze, new_work_dir(spark, "backfill_bronze"), lake.run.run_ts)
+
+
 def resume_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     """An hourly load stopped between merge and bookmark move, then replayed: the table ends
     as one clean run leaves it and a third run inserts nothing."""

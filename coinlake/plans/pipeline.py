@@ -10,12 +10,13 @@ files and a lost executor never forces a recomputation of earlier stages.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coinlake.plans import gold, silver
 from coinlake.plans.reports import BronzeValidationError, validate_bronze
-from coinlake.schemas import BRONZE_TABLE, FEEDS, GOLD_KEYS
+from coinlake.schemas import BRONZE_TABLE, FEEDS, GOLD_KEYS, bronze_schema
 from coinlake.session import RunContext, prepare
 from coinlake.sources.bookmarks import BookmarkStore
 from coinlake.sources.bronze import read_table
@@ -65,14 +66,13 @@ def bronze_tables(spark: SparkSession, history_root: str | None, lake: str) -> d
             parts.append(read_table(spark, history_root, name))
         if path_exists(spark, f"{lake}/bronze/{name}"):
             parts.append(spark.read.parquet(f"{lake}/bronze/{name}"))
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p, allowMissingColumns=True)
-        out[name] = df
+        if not parts:  # a feed that never landed
+            parts.append(spark.createDataFrame([], bronze_schema(feed)))
+        out[name] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return out
 
 
-def daily_refresh(spark: SparkSession, landing_root: str, history_root: str | None, lake: str, run: RunContext) -> DataFrame:
+def daily_refresh(spark: SparkSession, landing_roots: str | list[str], history_root: str | None, lake: str, run: RunContext) -> DataFrame:
     """The scheduled run: drain landing files into bronze, validate bronze, load the five
     silver tables incrementally through the bookmarks, then refresh gold and KPI tables.
 
@@ -84,7 +84,7 @@ def daily_refresh(spark: SparkSession, landing_root: str, history_root: str | No
 
     prepare(spark)
     summary = []
-    results = ingest.ingest_all(spark, landing_root, f"{lake}/bronze", f"{lake}/_checkpoints/landing", run.run_ts)
+    results = ingest.ingest_all(spark, landing_roots, f"{lake}/bronze", f"{lake}/_checkpoints/landing", run.run_ts)
     for feed, r in results.items():
         summary.append(("bronze", BRONZE_TABLE[feed], None, r.rows_appended, None))
     tables = bronze_tables(spark, history_root, lake)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinlake.functions.documents import is_object, quote_numbers
 from coinlake.functions.parsing import iso_ts
 from coinlake.operators import quality
 from coinlake.plans import silver
@@ -177,31 +178,30 @@ def pending_loads(spark: SparkSession, tables: dict[str, DataFrame], marks: Data
     return u.select("source_table", "bookmark", "latest_load", "pending_rows", "pending_batches", lag.alias("lag_hours"))
 
 
-_FEED_SEGMENT = "/(" + "|".join(FEEDS) + ")/"
+FEED_SEGMENT = "/(" + "|".join(FEEDS) + ")/"
 
 
 def landing_backlog(landing: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per feed: landing files, JSON files, empty and unparseable ones, files not yet in any
     bronze table, and the oldest waiting file."""
-    loaded = _union([df.select("source_file_path") for df in tables.values()]).distinct()
+    loaded = _union([df.select(F.col("source_file_path").alias("file_path")) for df in tables.values()]).distinct()
+    nonempty_json = F.col("is_json") & ~F.col("is_empty")
+    # Bodies are reduced to flags before the join, so that only paths are shuffled.
     f = landing.select(
-        "file_path", "landed_at", "body",
-        F.regexp_extract("file_path", _FEED_SEGMENT, 1).alias("feed"),
+        "file_path", "landed_at",
+        F.regexp_extract("file_path", FEED_SEGMENT, 1).alias("feed"),
         F.col("file_path").endswith(".json").alias("is_json"),
+        (F.length("body") == 0).alias("is_empty"),
+        (~is_object(quote_numbers(F.col("body")))).alias("broken"),
     ).filter(F.col("feed") != "")
-    f = f.join(
-        loaded.withColumn("_loaded", F.lit(True)),
-        f["file_path"] == loaded["source_file_path"], "left",
-    )
-    nonempty_json = F.col("is_json") & (F.length("body") > 0)
-    parsed = F.from_json("body", "map<string,string>", {"allowNonNumericNumbers": "true"})
+    f = f.join(loaded.withColumn("_loaded", F.lit(True)), "file_path", "left")
     pending = nonempty_json & F.col("_loaded").isNull()
     return f.groupBy("feed").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("is_json")).alias("json_files"),
-        F.count_if(F.col("is_json") & (F.length("body") == 0)).alias("empty_files"),
+        F.count_if(F.col("is_json") & F.col("is_empty")).alias("empty_files"),
         F.count_if(pending).alias("pending_files"),
-        F.count_if(nonempty_json & parsed.isNull()).alias("unparseable_files"),
+        F.count_if(nonempty_json & F.col("broken")).alias("unparseable_files"),
         F.min(F.when(pending, F.col("landed_at"))).alias("oldest_pending"),
     )
 

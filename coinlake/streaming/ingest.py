@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from coinlake.functions.documents import quote_numbers, read_object
 from coinlake.schemas import BRONZE_TABLE, FEEDS, envelope_schema
-from coinlake.sources.tables import path_exists
+from coinlake.sources.tables import any_exists, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -39,31 +41,33 @@ def plain_path(c: Column) -> Column:
     return F.regexp_replace(plain_name(c), r"^file:(//)?(?=/)", "")
 
 
-# Whole strings, what lies between them, or a quote that nothing closes.
-JSON_PARTS = r'"(?:[^"\\]++|\\.)*+"|[^"]++|"'
-BARE_NUMBER = r"(-?(?:\d[\d.eE+-]*|NaN|Infinity))"
+def file_names() -> list[Column]:
+    """``file_path`` and ``file_name`` of the file that a row was read from."""
+    return [plain_path(F.col("_metadata.file_path")).alias("file_path"), plain_name(F.col("_metadata.file_name")).alias("file_name")]
 
 
-def parse_document(body: Column, feed: str) -> list[Column]:
-    """The envelope fields in a file's text; all NULL unless the text is exactly one JSON object.
-
-    Bare numbers are quoted first, because parsing would write them anew (``1.50`` as ``1.5``).
-    The text is read as the only element of a list with a member after it, so whatever follows
-    the object shows.
-    """
-    parts = F.regexp_extract_all(body, F.lit(JSON_PARTS), F.lit(0))
-    quoted = F.transform(parts, lambda x: F.when(F.startswith(x, F.lit('"')), x).otherwise(F.regexp_replace(x, BARE_NUMBER, '"$1"')))
+def parse_document(text: Column, feed: str) -> list[Column]:
+    """The envelope fields in a file's text with quoted numbers; all NULL unless it is exactly one
+    JSON object."""
     fields = envelope_schema(feed).fields
     texts = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.LongType) else f.dataType) for f in fields])
-    whole = T.StructType([T.StructField("listed", T.ArrayType(texts)), T.StructField("complete", T.BooleanType())])
-    read = F.from_json(F.concat(F.lit('{"listed": ['), F.array_join(quoted, ""), F.lit('], "complete": true}')), whole)
-    document = F.when(read["complete"] & (F.size(read["listed"]) == 1), read["listed"][0])
+    document = read_object(text, texts)
     return [document[f.name].try_cast(f.dataType).alias(f.name) for f in fields]
 
 
-def landing_stream(spark: SparkSession, landing_root: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of the ``*.json`` documents under ``<landing_root>/<feed>/`` at any
-    depth: one row per file, of NULLs if it holds no single JSON object; an empty file gives none."""
+def feed_path(landing_roots: str | list[str], feed: str) -> str:
+    """Folder of ``feed``, or a pattern for its folders below several landing roots of one store."""
+    if isinstance(landing_roots, str):
+        return f"{landing_roots.rstrip('/')}/{feed}"
+    stores, folders = zip(*(re.fullmatch(r"([\w+.-]+:(?://[^/]*)?)?/(.*?)/*", root).groups() for root in landing_roots))
+    if len(set(stores)) > 1 or re.search(r"[{}\[\]*?,\\]", "".join(folders)):
+        raise ValueError(f"landing roots lie in different stores or have names that read as patterns: {landing_roots}")
+    return f"{stores[0] or ''}/{{{','.join(folders)}}}/{feed}"
+
+
+def landed_texts(spark: SparkSession, landing_roots: str | list[str], feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of the whole texts (``value``) of the ``*.json`` files of ``feed`` at any
+    depth, with ``file_path`` and ``file_name``; an empty file gives no row."""
     reader = (
         spark.readStream
         .option("recursiveFileLookup", "true")
@@ -72,21 +76,36 @@ def landing_stream(spark: SparkSession, landing_root: str, feed: str, max_files_
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(f"{landing_root.rstrip('/')}/{feed}", wholetext=True).filter("value != ''")
-    return files.select(
-        *parse_document(F.col("value"), feed),
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+    files = reader.text(feed_path(landing_roots, feed), wholetext=True).filter("value != ''")
+    return files.select("value", *file_names())
+
+
+def scan_landing(spark: SparkSession, landing_roots: str | list[str], feeds: list[str] = FEEDS) -> DataFrame:
+    """Batch read of all landed ``*.json`` files: ``file_path``, ``landed_at`` (file time) and ``body``."""
+    folders = [p for p in (feed_path(landing_roots, feed) for feed in feeds) if any_exists(spark, p)]
+    if not folders:
+        return spark.createDataFrame([], "file_path string, landed_at timestamp, body string")
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+    return reader.text(folders, wholetext=True).select(
+        file_names()[0], F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("body")
     )
 
 
+def landing_stream(spark: SparkSession, landing_roots: str | list[str], feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of the documents of ``feed``: one row per file, of NULLs if it holds no
+    single JSON object."""
+    files = landed_texts(spark, landing_roots, feed, max_files_per_trigger)
+    return files.select(*parse_document(quote_numbers(F.col("value")), feed), "file_path", "file_name")
+
+
 def with_lineage(envelopes: DataFrame, loaded_at: Column) -> DataFrame:
     """Bronze row layout: file path, envelope, payload, load instant, file name."""
     fields = envelopes.drop("file_path", "file_name").columns
     return envelopes.select(
-        plain_path(F.col("file_path")).alias("source_file_path"),
+        F.col("file_path").alias("source_file_path"),
         *fields,
         loaded_at.cast("timestamp").alias("bronze_loaded_at"),
-        plain_name(F.col("file_name")).alias("source_file_name"),
+        F.col("file_name").alias("source_file_name"),
     )
 
 
@@ -100,17 +119,17 @@ class IngestResult:
 
 def ingest_feed(
     spark: SparkSession,
-    landing_root: str,
+    landing_roots: str | list[str],
     feed: str,
     bronze_path: str,
     checkpoint: str,
     loaded_at: _dt.datetime,
 ) -> IngestResult:
     """Append every unseen landed file of ``feed`` once, then stop (``availableNow``)."""
-    if not path_exists(spark, f"{landing_root.rstrip('/')}/{feed}"):
+    if not any_exists(spark, feed_path(landing_roots, feed)):
         log.info("%s: no landing folder", feed)
         return IngestResult(feed, bronze_path, 0, [])
-    rows = with_lineage(landing_stream(spark, landing_root, feed), F.lit(loaded_at))
+    rows = with_lineage(landing_stream(spark, landing_roots, feed), F.lit(loaded_at))
     query = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -125,12 +144,12 @@ def ingest_feed(
 
 
 def ingest_all(
-    spark: SparkSession, landing_root: str, bronze_root: str, checkpoint_root: str, loaded_at: _dt.datetime
+    spark: SparkSession, landing_roots: str | list[str], bronze_root: str, checkpoint_root: str, loaded_at: _dt.datetime
 ) -> dict[str, IngestResult]:
     """Drain the five feeds into ``<bronze_root>/<feed>_raw``, one checkpoint per feed."""
     return {
         feed: ingest_feed(
-            spark, landing_root, feed, f"{bronze_root}/{BRONZE_TABLE[feed]}", f"{checkpoint_root}/{feed}", loaded_at
+            spark, landing_roots, feed, f"{bronze_root}/{BRONZE_TABLE[feed]}", f"{checkpoint_root}/{feed}", loaded_at
         )
         for feed in FEEDS
     }
@@ -138,7 +157,7 @@ def ingest_all(
 
 def start_continuous_ingest(
     spark: SparkSession,
-    landing_root: str,
+    landing_roots: str | list[str],
     feed: str,
     bronze_path: str,
     checkpoint: str,
@@ -149,7 +168,7 @@ def start_continuous_ingest(
     Returns the running query; stop it with ``stop()``.  A restart with the same checkpoint
     resumes without taking any file twice.
     """
-    rows = with_lineage(landing_stream(spark, landing_root, feed), F.current_timestamp())
+    rows = with_lineage(landing_stream(spark, landing_roots, feed), F.current_timestamp())
     return (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -160,7 +179,7 @@ def start_continuous_ingest(
 
 def ingest_and_validate(
     spark: SparkSession,
-    landing_root: str,
+    landing_roots: str | list[str],
     bronze_root: str,
     checkpoint_root: str,
     loaded_at: _dt.datetime,
@@ -175,7 +194,7 @@ def ingest_and_validate(
     from coinlake.plans.reports import BronzeValidationError, validate_bronze
     from coinlake.schemas import bronze_schema
 
-    results = ingest_all(spark, landing_root, bronze_root, checkpoint_root, loaded_at)
+    results = ingest_all(spark, landing_roots, bronze_root, checkpoint_root, loaded_at)
     tables = {}
     for feed in FEEDS:
         path = f"{bronze_root}/{BRONZE_TABLE[feed]}"
