@@ -66,15 +66,45 @@ def rolling_volatility(ret: str, key: str, ts: str, rows: int = 30, periods_per_
     return F.stddev_samp(ret).over(w) * math.sqrt(periods_per_year)
 
 
-def volume_spikes(df: DataFrame, key: str, ts: str, value: str, lookback: int = 168, multiplier: float = 2.0) -> DataFrame:
+SLICE_SECONDS = 7 * 86400
+BLOCK_ROWS = 50_000
+
+
+def in_blocks(df: DataFrame, key: str, ts: str, lookback: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``df`` cut into blocks of consecutive rows of each ``key``, so that windows over a long series
+    run in several tasks.
+
+    Adds ``_block``, and ``_lead_in`` for rows repeated from the block before: at least the last
+    ``lookback`` ones.  Windows over ``(key, _block)`` that reach back ``lookback`` rows then give
+    each row what they would give over the whole series; drop the lead-in afterwards.
+
+    Only weekly row counts are compared to cut a series.  A block holds more rows than the largest
+    week and ``lookback`` together, so the one before it always has enough of them.
+    """
+    week = F.floor(F.unix_seconds(F.col(ts)) / SLICE_SECONDS).alias("_week")
+    of_key, so_far = Window.partitionBy(key), Window.partitionBy(key).orderBy("_week")
+    size = F.greatest(F.lit(block_rows), F.max("_n").over(of_key) + lookback)
+    weeks = df.groupBy(key, week).agg(F.count(F.lit(1)).alias("_n")).withColumn("_end", F.sum("_n").over(so_far))
+    weeks = weeks.withColumn("_block", F.floor((F.col("_end") - F.col("_n")) / size))
+    rows_after = F.max("_end").over(Window.partitionBy(key, "_block")) - F.col("_end")
+    leads = (rows_after < lookback) & (F.col("_block") < F.max("_block").over(of_key))
+    own, following = (F.struct((F.col("_block") + i).alias("_block"), F.lit(i > 0).alias("_lead_in")) for i in (0, 1))
+    weeks = weeks.select(key, "_week", F.when(leads, F.array(own, following)).otherwise(F.array(own)).alias("_places"))
+    placed = df.withColumn("_week", week).join(weeks, [key, "_week"], "left")
+    # Rows without a key or time match no week and stay in one block.
+    alone = F.array(F.struct(F.lit(None).cast("bigint").alias("_block"), F.lit(False).alias("_lead_in")))
+    return placed.select(*df.columns, F.inline(F.coalesce("_places", alone)))
+
+
+def volume_spikes(
+    df: DataFrame, key: str, ts: str, value: str, lookback: int = 168, multiplier: float = 2.0, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Add the trailing mean of ``value`` over this row and ``lookback`` preceding rows, the
     spike threshold, and the spike flag (false when the mean is NULL or <= 0, NULL when only
-    the value is NULL)."""
-    w = _series(key, ts).rowsBetween(-lookback, 0)
-    avg = F.avg(value).over(w)
-    out = df.withColumn("avg_volume_7d", avg).withColumn(
-        "spike_threshold", F.col("avg_volume_7d") * multiplier
-    )
+    the value is NULL).  ``df`` is read twice, so it should be a stored table."""
+    w = Window.partitionBy(key, "_block").orderBy(ts).rowsBetween(-lookback, 0)
+    out = in_blocks(df, key, ts, lookback, block_rows).withColumn("avg_volume_7d", F.avg(value).over(w))
+    out = out.filter("NOT _lead_in").drop("_block", "_lead_in").withColumn("spike_threshold", F.col("avg_volume_7d") * multiplier)
     mean = F.col("avg_volume_7d")
     flag = F.when(mean.isNull() | (mean <= 0), F.lit(False)).otherwise(
         F.col(value) > F.col("spike_threshold")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinlake.operators import quality
+from coinlake.operators.series import in_blocks
 
 
 def _series(key: str = "coin_id", ts: str = "hour_timestamp") -> Window:
@@ -142,16 +143,17 @@ def ewma_volatility(hourly: DataFrame, decay: float = 0.94, periods_per_year: fl
 def price_outliers(hourly: DataFrame, lookback: int = 24, threshold: float = 4.0) -> DataFrame:
     """Hourly prices more than ``threshold`` sample deviations from the mean of the previous
     ``lookback`` points of the coin (the point itself excluded)."""
-    w = _series().rowsBetween(-lookback, -1)
-    h = hourly.select(
-        "coin_id", "hour_timestamp", "price_usd",
+    w = Window.partitionBy("coin_id", "_block").orderBy("hour_timestamp").rowsBetween(-lookback, -1)
+    prices = in_blocks(hourly.select("coin_id", "hour_timestamp", "price_usd"), "coin_id", "hour_timestamp", lookback)
+    h = prices.select(
+        "coin_id", "hour_timestamp", "price_usd", "_lead_in",
         F.count("price_usd").over(w).alias("n_prev"),
         F.count(F.lit(1)).over(w).alias("n_rows"),
         F.avg("price_usd").over(w).alias("mean_24"),
         F.stddev_samp("price_usd").over(w).alias("std_24"),
     )
     z = (F.col("price_usd") - F.col("mean_24")) / F.col("std_24")
-    return h.filter((F.col("n_rows") == lookback) & (F.col("std_24") > 0)).withColumn("z_score", z).filter(
+    return h.filter(~F.col("_lead_in") & (F.col("n_rows") == lookback) & (F.col("std_24") > 0)).withColumn("z_score", z).filter(
         F.abs("z_score") > threshold
     ).select("coin_id", "hour_timestamp", "price_usd", "mean_24", "std_24", "z_score")
 

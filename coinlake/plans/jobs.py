@@ -42,6 +42,12 @@ class Lake:
         spec = silver.SPECS[table]
         return silver.silver_rows(spec, self.raw(spec.source), self.run)
 
+    def stored_silver(self, table: str) -> DataFrame:
+        """A silver table written once, for plans that read it several times."""
+        path = new_work_dir(self.spark, table)
+        replace_table(self.silver(table), path)
+        return self.spark.read.parquet(path)
+
     def daily_market_summary(self) -> DataFrame:
         return gold.daily_market_summary(self.silver("market_snapshot"), self.run)
 
@@ -56,7 +62,7 @@ class Lake:
 
     def kpi_price_trends(self) -> DataFrame:
         return gold.kpi_price_trends(
-            self.silver("hourly_timeseries"), self.silver("market_snapshot"), self.global_daily()
+            self.stored_silver("hourly_timeseries"), self.silver("market_snapshot"), self.global_daily()
         )
 
 
@@ -418,7 +424,7 @@ def ewma_volatility(spark: SparkSession, root: str) -> DataFrame:
 
 def price_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     """Hourly prices more than four deviations from the previous 24 points."""
-    return analytics.price_outliers(Lake(spark, root).silver("hourly_timeseries"))
+    return analytics.price_outliers(Lake(spark, root).stored_silver("hourly_timeseries"))
 
 
 def price_cross_check(spark: SparkSession, root: str) -> DataFrame:

@@ -95,3 +95,21 @@ def test_volume_spikes_equal_a_sequential_mean(spark):
             expected.append(False if not mean else None if value is None else value > 2 * mean)
     assert [r.is_volume_spike for r in out] == expected
     assert sum(x is True for x in expected) >= 2
+
+
+def test_windows_over_blocks_equal_windows_over_the_whole_series(spark):
+    # "a" is dense for 60 days, has a gap of a year, and goes on with a point a month; "b" is short.
+    hours = [*range(1440), *range(10_000, 30_000, 720)]
+    rows = [("a", h * 3600, float(h * 37 % 101) if h % 11 else None) for h in hours] + [("b", h * 3600, 1.0) for h in range(5)]
+    rows += [(None, 0, 2.0), ("c", None, 3.0)]
+    df = spark.createDataFrame(rows, "k string, s bigint, v double").withColumn("at", F.timestamp_seconds("s"))
+    cut = series.in_blocks(df, "k", "at", 50, block_rows=100)
+    blocks = {r._block: r["count"] for r in cut.filter("k = 'a' AND NOT _lead_in").groupBy("_block").count().collect()}
+    assert len(blocks) > 4 and sum(blocks.values()) == len(hours) and max(blocks.values()) < 500
+    columns = ["k", "at", "avg_volume_7d", "is_volume_spike"]
+    whole, parts = (
+        sorted(map(str, series.volume_spikes(df, "k", "at", "v", 50, block_rows=n).select(columns).collect())) for n in (10 ** 9, 100)
+    )
+    plain = df.withColumn("m", F.avg("v").over(series.Window.partitionBy("k").orderBy("at").rowsBetween(-50, 0)))
+    assert whole == parts and len(whole) == len(rows)
+    assert {str(r.m) for r in plain.collect()} == {str(r.avg_volume_7d) for r in series.volume_spikes(df, "k", "at", "v", 50, block_rows=100).collect()}
