@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -156,3 +157,14 @@ def require_columns(df: DataFrame, required: list[str], table_name: str) -> None
     missing = missing_columns(df, required)
     if missing:
         raise MissingColumnsError(f"{table_name} is missing required columns: {', '.join(missing)}")
+
+
+def require_schema(df: DataFrame, contract: str, table_name: str) -> DataFrame:
+    """The columns of ``contract`` (``name TYPE, ...``) in its order.  Raises one error naming every
+    column that ``df`` lacks or holds in another type; reads no data."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    wanted = StructType.fromDDL(contract)
+    wrong = [f"{f.name} ({f.dataType.simpleString()})" for f in wanted.fields if have.get(f.name) != f.dataType]
+    if wrong:
+        raise MissingColumnsError(f"{table_name} is missing required columns or types: {', '.join(wrong)}")
+    return df.select(*wanted.names)

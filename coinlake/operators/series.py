@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from coinlake.sources.bronze import max_of
 
+DAY_MICROS = 86_400_000_000
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -49,7 +51,7 @@ def _series(key: str, ts: str) -> Window:
 
 def rolling_mean(value: str, key: str, ts: str, days: int) -> Column:
     """Mean of ``value`` over ``[t - days, t]`` (both ends included) of the same asset."""
-    w = Window.partitionBy(key).orderBy(F.unix_seconds(F.col(ts))).rangeBetween(-days * 86400, 0)
+    w = Window.partitionBy(key).orderBy(F.unix_micros(F.col(ts))).rangeBetween(-days * DAY_MICROS, 0)
     return F.avg(value).over(w)
 
 

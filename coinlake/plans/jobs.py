@@ -8,6 +8,8 @@ table read back, which also cuts the lineage of the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -523,6 +525,35 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(pipeline.refresh_gold(spark, work, run), pipeline.SUMMARY_DDL)
 
 
+GOLD_MEASURES = {
+    "daily_market_summary": ("coin_id", "summary_date", "mkt_cap_share_pct"),
+    "ohlc_enriched": ("coin_id", "ohlc_timestamp", "rolling_30day_avg_close"),
+    "trending_enriched": ("coin_id", "trend_run_date", "is_also_top50"),
+    "global_daily": (None, "stats_date", "altcoin_dominance_pct"),
+}
+
+
+def refresh_changed_gold(spark: SparkSession, root: str, first_load_before: str = "2025-05-01") -> DataFrame:
+    """Gold tables built from the bronze rows of an earlier day, then brought up to date with all of
+    them; returns each row that the second refresh wrote, with its main measure."""
+    from coinlake.plans import refresh
+
+    work = new_work_dir(spark, "refresh_changed_gold")
+    for batch in (F.col("bronze_loaded_at") < F.lit(first_load_before).cast("timestamp"), F.lit(True)):
+        lake = Lake(spark, root)
+        for table in refresh.SOURCES.values():
+            spec = silver.SPECS[table]
+            merge_new(spark, silver.silver_rows(spec, lake.raw(spec.source).filter(batch), lake.run), f"{work}/{table}", spec.keys)
+        written = refresh.refresh_changed(spark, work, lake.run)
+    parts = [_empty(spark, "table_name string, coin_id string, row_time timestamp, change string, measure double")]
+    for name, rows in written.items():
+        coin, time, measure = GOLD_MEASURES[name]
+        parts.append(rows.select(
+            F.lit(name), F.col(coin) if coin else F.lit(None).cast("string"), F.col(time).cast("timestamp"), "change", F.col(measure).cast("double")
+        ))
+    return reduce(DataFrame.union, parts)
+
+
 def backfill_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Landed files that bronze lacks, appended to the five bronze tables or put in quarantine."""
     from coinlake.plans import backfill
