@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.operators.series import top_n_per_group
@@ -19,8 +19,10 @@ from coinlake.schemas import BRONZE_TABLES, GOLD_KEYS, SILVER_COLUMNS
 from coinlake.session import RunContext, as_utc, new_work_dir, prepare
 from coinlake.sources import bookmarks as bookmarks_io
 from coinlake.sources import bronze as bronze_io
+from coinlake.sources import versions
 from coinlake.sources.bookmarks import BookmarkStore
 from coinlake.sources.bronze import read_table
+from coinlake.sources.clustering import read_share
 from coinlake.sources.tables import merge_new, path_exists, replace_table
 
 
@@ -525,6 +527,44 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(pipeline.refresh_gold(spark, work, run), pipeline.SUMMARY_DDL)
 
 
+def _merge_silver(lake: Lake, work: str, tables: list[str], batch: Column) -> None:
+    """Merge the silver rows of the bronze rows in ``batch`` into the tables under ``work``."""
+    for table in tables:
+        spec = silver.SPECS[table]
+        merge_new(lake.spark, silver.silver_rows(spec, lake.raw(spec.source).filter(batch), lake.run), f"{work}/{table}", spec.keys)
+
+
+def gold_run_log(spark: SparkSession, root: str, first_load_before: str = "2025-04-01") -> DataFrame:
+    """The run log of two gold refreshes, the first over the bronze rows of an earlier day."""
+    from coinlake.plans import pipeline
+
+    work, runs = new_work_dir(spark, "gold_run_log"), []
+    for batch in (F.col("bronze_loaded_at") < F.lit(first_load_before).cast("timestamp"), F.lit(True)):
+        lake = Lake(spark, root)
+        _merge_silver(lake, work, list(silver.SPECS), batch)
+        pipeline.refresh_gold(spark, work, lake.run)
+        runs.append((lake.run.run_id, len(runs) + 1))
+    log = spark.read.parquet(f"{work}/gold_run_log").join(spark.createDataFrame(runs, "run_id string, run_no int"), "run_id")
+    return log.select("run_no", "table_name", "rows_transformed", "rows_before", "rows_inserted", "rows_after")
+
+
+def cluster_silver_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The three large silver tables compacted and clustered on coin and time, with the share of files
+    that a filter on either reads."""
+    work, report = new_work_dir(spark, "cluster_silver_tables"), []
+    _merge_silver(Lake(spark, root), work, list(CLUSTER_KEYS), F.lit(True))
+    for table, keys in CLUSTER_KEYS.items():
+        path = f"{work}/{table}"
+        least = 16 if versions.read_current(spark, path).count() >= 10_000 else 1
+        rows = versions.compact(spark, path, keys, least, always=True)
+        for key in keys:
+            report.append((table, key, rows, *read_share(versions.read_current(spark, path), key)))
+    return spark.createDataFrame(report, "table_name string, key_column string, row_count bigint, file_count bigint, read_share double")
+
+
+CLUSTER_KEYS = {
+    "market_snapshot": ["coin_id", "snapshot_date"], "ohlc_history": ["coin_id", "ohlc_date"], "hourly_timeseries": ["coin_id", "hour_timestamp"],
+}
 GOLD_MEASURES = {
     "daily_market_summary": ("coin_id", "summary_date", "mkt_cap_share_pct"),
     "ohlc_enriched": ("coin_id", "ohlc_timestamp", "rolling_30day_avg_close"),
@@ -541,9 +581,7 @@ def refresh_changed_gold(spark: SparkSession, root: str, first_load_before: str
     work = new_work_dir(spark, "refresh_changed_gold")
     for batch in (F.col("bronze_loaded_at") < F.lit(first_load_before).cast("timestamp"), F.lit(True)):
         lake = Lake(spark, root)
-        for table in refresh.SOURCES.values():
-            spec = silver.SPECS[table]
-            merge_new(spark, silver.silver_rows(spec, lake.raw(spec.source).filter(batch), lake.run), f"{work}/{table}", spec.keys)
+        _merge_silver(lake, work, list(refresh.SOURCES.values()), batch)
         written = refresh.refresh_changed(spark, work, lake.run)
     parts = [_empty(spark, "table_name string, coin_id string, row_time timestamp, change string, measure double")]
     for name, rows in written.items():

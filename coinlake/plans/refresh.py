@@ -24,6 +24,7 @@ from coinlake.schemas import GOLD_KEYS, SILVER_COLUMNS
 from coinlake.session import RunContext, as_utc, new_work_dir, prepare
 from coinlake.sources.bronze import max_of
 from coinlake.sources.tables import append_rows, path_exists
+from coinlake.sources.versions import folder_of, read_current
 
 WINDOW_DAYS = 30  # the longest window of candle measures
 SOURCES = {
@@ -33,7 +34,7 @@ SOURCES = {
 
 def read_gold(spark: SparkSession, lake: str, name: str) -> DataFrame:
     """A gold history table with its latest recomputed rows in place of the first ones."""
-    first = spark.read.parquet(f"{lake}/gold/{name}")
+    first = read_current(spark, f"{lake}/gold/{name}")
     updates = f"{lake}/gold/{name}_updates"
     if not path_exists(spark, updates):
         return first
@@ -117,11 +118,11 @@ def refresh_changed(spark: SparkSession, lake: str, run: RunContext) -> dict[str
     later than the last load.  Without new silver rows nothing is written.
     """
     prepare(spark)
-    silver = {t: require_schema(spark.read.parquet(f"{lake}/{t}"), SILVER_COLUMNS[t], t) for t in SILVER_COLUMNS if t != "hourly_timeseries"}
+    silver = {t: require_schema(read_current(spark, f"{lake}/{t}"), SILVER_COLUMNS[t], t) for t in SILVER_COLUMNS if t != "hourly_timeseries"}
     work, written = new_work_dir(spark, "refresh_changed"), {}
     for name, source in SOURCES.items():
         path = f"{lake}/gold/{name}"
-        stored = spark.read.parquet(path) if path_exists(spark, path) else None
+        stored = read_current(spark, path) if path_exists(spark, path) else None
         since = None if stored is None else max_of(stored, "gold_processed_timestamp")
         if name == "daily_market_summary":
             changed = changed_summaries(silver[source], since, run)
@@ -136,7 +137,7 @@ def refresh_changed(spark: SparkSession, lake: str, run: RunContext) -> dict[str
         changed.fillna("updated", ["change"]).write.parquet(f"{work}/{name}")
         written[name] = spark.read.parquet(f"{work}/{name}")
         # Updates first: new rows move the mark that the next refresh starts from.
-        for change, target in (("updated", f"{path}_updates"), ("inserted", path)):
+        for change, target in (("updated", f"{path}_updates"), ("inserted", folder_of(spark, path))):
             rows = written[name].filter(F.col("change") == change).drop("change")
             if not rows.isEmpty():
                 append_rows(rows, target)

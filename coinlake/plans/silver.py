@@ -30,6 +30,7 @@ from coinlake.schemas import SILVER_COLUMNS, SILVER_KEYS, column_names
 from coinlake.session import RunContext, as_utc
 from coinlake.sources.bookmarks import BookmarkStore
 from coinlake.sources.tables import append_rows, merge_new
+from coinlake.sources.versions import folder_of
 
 log = logging.getLogger(__name__)
 
@@ -461,7 +462,7 @@ def load_silver(
     kept = earliest_per_key(clean_rows(spec, batch), spec.keys)
     kept = kept.observe(obs, F.count(F.lit(1)).alias("distinct_keys"))
     rows = conform(kept.withColumn("silver_processed_timestamp", F.lit(run.run_ts)), spec.table)
-    stats = merge_new(spark, rows, target_path, spec.keys, (spec.time_key, profile.key_low, profile.key_high))
+    stats = merge_new(spark, rows, folder_of(spark, target_path), spec.keys, (spec.time_key, profile.key_low, profile.key_high))
     distinct_keys = int(obs.get["distinct_keys"]) if profile.key_low is not None else 0
 
     if stop_after_merge:

@@ -13,6 +13,7 @@ from coinlake.schemas import GOLD_KEYS
 from coinlake.session import UTC, RunContext
 from tests.conftest import data_dir
 
+
 def _rows(df, keys):
     """Rows by key, without the build time; sums in another order may differ in the last digits."""
     df = df.drop("gold_processed_timestamp")
