@@ -60,20 +60,20 @@ def train_domains(labelled: DataFrame, domains: list[str], key: str = "doc_id",
     return DomainModel(domains, np.stack([fit_logistic(x, (sample["domain"] == d).to_numpy(float)) for d in domains]))
 
 
-def _follow(tokens: np.ndarray, shares: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """A document's rate after some gradient steps: never below zero."""
+def _follow(tokens: np.ndarray, shares: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:
+    """A document's rate after some gradient steps: never below ``least``."""
     rates = np.ones(len(tokens))
     for step in steps:
-        rates = np.maximum(rates + shares @ step, 0)
+        rates = np.maximum(rates + shares @ step, least)
     return rates
 
 
-def _solve(weighed: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
+def _solve(weighed: DataFrame, targets: np.ndarray, least: float) -> list[np.ndarray]:
     """Steps that lead every document from rate one to its final rate.
 
     The gradient of a document's rate is its shares times what the domains lack.  A step scaled by
     the curvature over the documents that can still change mostly meets the targets at once.  If
-    it comes no nearer, because rates stop at zero, a plain gradient step follows, which always
+    it comes no nearer, because rates stop at ``least``, a plain gradient step follows, which always
     does.  Targets that cannot be met, as of a domain without documents, are met in part: the
     steps end where a plain step gains less than a hundredth.
     """
@@ -85,9 +85,9 @@ def _solve(weighed: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
             for batch in batches:
                 tokens = batch["n_tokens"].to_numpy()
                 shares = batch["shares"].flatten().to_numpy().reshape(-1, k)
-                rates = _follow(tokens, shares, steps)
+                rates = _follow(tokens, shares, steps, least)
                 total += (tokens * rates) @ shares
-                curvature += (shares * (tokens * (rates > 0))[:, None]).T @ shares
+                curvature += (shares * (tokens * ((rates > least) | (not steps)))[:, None]).T @ shares
             values = np.concatenate([total, curvature.ravel()])
             yield pa.RecordBatch.from_pydict({"i": np.arange(len(values), dtype=np.int32), "value": values})
 
@@ -109,12 +109,13 @@ def _solve(weighed: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
         steps = [*steps, step]
 
 
-def mix_domains(docs: DataFrame, model: DomainModel, weights: dict[str, float], total_tokens: float | None = None, text: str = "text") -> DataFrame:
+def mix_domains(docs: DataFrame, model: DomainModel, weights: dict[str, float], total_tokens: float | None = None, text: str = "text", least_rate: float = 0.0) -> DataFrame:
     """``docs`` with ``n_tokens`` (words), ``shares`` (probability of each domain of ``model``) and ``rate``.
 
     Over all documents, rate times tokens times share adds up to ``total_tokens`` times the
     domain's weight.  Without ``total_tokens`` it is the least total at which no domain shrinks,
-    so documents are repeated rather than left out.
+    so documents are repeated rather than left out.  No rate is below ``least_rate`` (one at most):
+    with one, every document is used, and the others' rates make up for it.
 
     A null or empty text has no tokens and changes nothing; its rate follows from its shares.
     Repeated rows count one by one and get equal rates.  Columns named like a new one are
@@ -137,12 +138,12 @@ def mix_domains(docs: DataFrame, model: DomainModel, weights: dict[str, float],
     if total_tokens is None:
         held = sums.agg(*[F.sum(F.col("n_tokens") * F.col("shares")[i]) for i in range(len(share))]).first()
         total_tokens = max((h or 0) / s for h, s in zip(held, share) if s > 0)
-    steps = _solve(sums, total_tokens * share)
+    steps = _solve(sums, total_tokens * share, least_rate)
 
     rate = F.lit(1.0)
     for step in steps:
         moved = [F.col("shares")[i] * F.lit(float(x)) for i, x in enumerate(step)]
-        rate = F.greatest(rate + sum(moved[1:], moved[0]), F.lit(0.0))
+        rate = F.greatest(rate + sum(moved[1:], moved[0]), F.lit(least_rate))
     return weighed.withColumn("rate", rate)
 
 

@@ -160,8 +160,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     The component of a document is the least id that links reach, its own included; that
     document is kept.  A null, empty or white-space text has no shingles and no links.  Ids are
-    distinct integers; rows with a null id are left out, and of rows with the same id and text
-    one is returned.  Other columns are ignored; an empty table gives an empty result.
+    distinct integers; rows with a null id are left out, and every other row is returned, repeated
+    ones too.  Other columns are ignored; an empty table gives an empty result.
     """
     folder = new_work_dir(docs.sparkSession, "near-dup")
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
@@ -194,7 +194,7 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each component; of rows that share an id, one stays.
+    """``docs`` with one document of each component; of rows that share id and text, one stays.
 
     Rows with a null id stay.  Only short lists of ids are joined, so texts are not shuffled unless
     their ids repeat.
@@ -202,4 +202,4 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     removed = near_duplicates(docs, doc_id, text).filter("not kept").select(F.col("doc_id").alias(doc_id))
     left = docs.join(removed.distinct(), doc_id, "left_anti")
     repeated = docs.groupBy(doc_id).count().filter("count > 1").select(doc_id)
-    return left.join(repeated, doc_id, "left_anti").unionByName(left.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id]))
+    return left.join(repeated, doc_id, "left_anti").unionByName(left.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id, text]))

@@ -102,13 +102,13 @@ def similar_documents(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFram
     return search.search(docs.filter("doc_id % 100 = 0"), docs, k)
 
 
-def language_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def language_mix(docs: DataFrame, labels: DataFrame, least_rate: float = 0.0) -> DataFrame:
     """``docs`` with the rates that bring languages to their target shares.
 
     Languages are learned from the documents that ``labels`` covers.
     """
     model = mixing.train_domains(docs, list(LANGUAGE_WEIGHTS), domain="lang", among=labels)
-    return mixing.mix_domains(docs, model, LANGUAGE_WEIGHTS)
+    return mixing.mix_domains(docs, model, LANGUAGE_WEIGHTS, least_rate=least_rate)
 
 
 def document_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:

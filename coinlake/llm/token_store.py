@@ -1,7 +1,7 @@
 """Token ids of documents in Parquet files that can be read selectively.
 
-One row per document in ascending order of ids: the ids as a list column without dictionary, in
-Parquet's delta or plain encoding, and small columns for selection (document, place among all
+One row per document in ascending order of ids: the ids as a list column with a dictionary, or in
+Parquet's delta encoding where a dictionary would grow too large, and small columns for selection (document, place among all
 tokens, number of tokens).  Row groups are bounded in size and pages carry an index, so a reader
 of a few documents, or of the small columns alone, fetches only their pages.
 
@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import functools
 import re
+import string
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +44,36 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = tokenizer = Tokenizer.from_str(definition)
-        self.cache = SegmentCache(self._encode_words)
+        self.cache = SegmentCache(self._encode_segments)
         self.mark_ids = tokenizer.encode(MARK, add_special_tokens=False).ids
         self.lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
         # Marks join upper and lower case letters differently, and special strings match by case.
         special = "|".join(re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values())
         self.fixed_case = rf"\p{{M}}{'|' + special if special else ''}"
+        # Tokenizers that drop spaces and part words from punctuation read "word," as "word ,".
+        self.parts_words = all(self._ids(f"ab{x}cd") == self._ids(f"ab {x}cd") for x in ",.")
+        letters = string.ascii_lowercase
+        alone = [x.id for x in tokenizer.model.tokenize(letters)] == self._ids(letters) and self._ids(f"{letters} ab") == [*self._ids(letters), *self._ids("ab")]
+        self.plain_words = alone and not any(x.content.isalpha() for x in tokenizer.get_added_tokens_decoder().values())
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_segments(self, segments: list[str]) -> list[list[int]] | tuple[np.ndarray, np.ndarray]:
+        """Ids of all segments.  Words of a-z alone need neither normalising nor splitting and go
+        straight to the model."""
+        plain = np.fromiter((self.plain_words and x.isascii() and x.isalpha() and x.islower() for x in segments), bool, len(segments))
+        if not plain.any():
+            return self._encode_words(segments)
+        found = [[x.id for x in self.tokenizer.model.tokenize(segments[i])] for i in np.flatnonzero(plain)]
+        others = self._encode_words([segments[i] for i in np.flatnonzero(~plain)]) if not plain.all() else []
+        sizes = np.zeros(len(segments), np.int64)
+        sizes[plain] = [len(x) for x in found]
+        sizes[~plain] = others[1] if isinstance(others, tuple) else [len(x) for x in others]
+        ids, of_plain = np.zeros(sizes.sum(), np.int32), np.repeat(plain, sizes)
+        ids[of_plain] = np.fromiter(chain.from_iterable(found), np.int32)
+        ids[~of_plain] = others[0] if isinstance(others, tuple) else np.fromiter(chain.from_iterable(others), np.int32)
+        return ids, sizes
 
     def _encode_words(self, words: list[str]) -> list[list[int]] | tuple[np.ndarray, np.ndarray]:
         """Ids of all words.  A thousand words are encoded as one text with marks between them,
@@ -70,6 +96,8 @@ class WordTokenizer:
             lower = pc.ascii_lower(texts)
             if not pc.any(pc.match_substring_regex(lower, self.fixed_case)).as_py():
                 texts = lower
+        if self.parts_words:
+            texts = pc.replace_substring_regex(texts, "([A-Za-z])([,.])", r"\1 \2")
         return self.cache.encode_texts(texts)
 
 

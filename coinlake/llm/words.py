@@ -5,6 +5,7 @@ A word is a run of characters other than ASCII white space (``[^\\x20\\x09-\\x0D
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+LIBC = ctypes.CDLL(None)
+
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` under ``folder`` and read it back.
@@ -30,7 +33,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
     """Cut batches into slices of about ``max_bytes`` of text, so that the memory of a task
     does not depend on the length of the texts.  A longer text is a slice of its own.
 
-    At the end, memory that Arrow holds in reserve is given back: workers stay for later tasks."""
+    At the end, memory that Arrow and the C library hold in reserve is given back: workers stay for
+    later tasks."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(size, dtype=np.int64) // max_bytes
@@ -39,6 +43,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
             if end > start:
                 yield batch.slice(start, end - start)
     pa.default_memory_pool().release_unused()
+    if hasattr(LIBC, "malloc_trim"):
+        LIBC.malloc_trim(0)
 
 
 @dataclass(frozen=True)
