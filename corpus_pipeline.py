@@ -45,16 +45,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that languages reach their target shares; none is left out."""
     labels = session(spark).read.parquet(f"{sf_dir}/labels.parquet")
-    mixed = queries.language_mix(docs.select(COLUMNS), labels)
-    times = F.greatest(mixing.copies(F.col("rate"), F.col("doc_id")), F.lit(1))
+    mixed = queries.language_mix(docs.select(COLUMNS), labels, least_rate=1.0)
+    times = mixing.copies(F.col("rate"), F.col("doc_id"))
     return mixed.withColumn("use", F.explode(F.sequence(F.lit(1), times))).select(COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode texts to token ids with an end id each."""
     session(spark)
-    model = queries.tokenizer_file(queries.PIECE_MODEL)
-    return pieces.encode(docs.select(COLUMNS), model).select("doc_id", "lang", "source", "ids")
+    kept = ["doc_id", "lang", "source", "ids"]
+    return pieces.encode(
+        docs.select(kept[:3] + ["text"]), queries.tokenizer_file(queries.PIECE_MODEL),
+        then=lambda codec, batch: batch.select(kept), schema="doc_id bigint, lang string, source string, ids array<int>",
+    )
 
 
 STAGES = [
