@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 FEATURES = 256
 PIECE_BYTES = 1 << 20
+BLOCK_ROWS = 1024
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -38,6 +39,12 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.hstack([shares, np.ones((len(texts), 1))])
 
 
+def matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """The feature lists of collected rows as one float32 matrix."""
+    values = np.concatenate([np.zeros(0, np.float32), *(x.flatten().to_numpy() for x in lists.chunks)])
+    return values.reshape(len(lists), -1 if len(lists) else 0)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -45,14 +52,18 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
     """Weights of a logistic regression (Newton's method); ``penalty`` is per row.
 
-    Without rows, or with a single class, the weights follow the penalty and stay finite.
+    Without rows, or with a single class, the weights follow the penalty and stay finite.  Rows
+    are taken in blocks, so a fit needs little memory besides ``x``, which may be float32.
     """
     weights = np.zeros(x.shape[1])
     ridge = penalty * max(len(y), 1)
     for _ in range(25):
-        p = sigmoid(x @ weights)
-        gradient = x.T @ (p - y) + ridge * weights
-        curvature = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge * np.eye(len(weights))
+        gradient, curvature = ridge * weights, ridge * np.eye(len(weights))
+        for start in range(0, len(y), BLOCK_ROWS):
+            rows = x[start:start + BLOCK_ROWS].astype(float)
+            p = sigmoid(rows @ weights)
+            gradient += rows.T @ (p - y[start:start + BLOCK_ROWS])
+            curvature += (rows * (p * (1 - p) + 1e-6)[:, None]).T @ rows
         step = np.linalg.solve(curvature, gradient)
         weights -= step
         if np.abs(step).max() < 1e-6:

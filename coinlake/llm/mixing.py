@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.llm.classifier import bounded_sample, fit_logistic, sigmoid, text_features
-from coinlake.llm.words import split_words, stored, text_chunks
+from coinlake.llm.classifier import bounded_sample, fit_logistic, matrix, sigmoid, text_features
+from coinlake.llm.words import release_memory, split_words, stored, text_chunks
 from coinlake.session import new_work_dir
 
 TOLERANCE = 1e-6
@@ -54,10 +54,13 @@ def train_domains(labelled: DataFrame, domains: list[str], key: str = "doc_id",
         for batch in text_chunks(batches, "text", 2 << 20):
             yield pa.RecordBatch.from_arrays([batch["domain"], pa.array(list(text_features(batch["text"]).astype(np.float32)))], ["domain", "features"])
 
-    sample = rows.join(F.broadcast(keys), "key").mapInArrow(features, "domain string, features array<float>").toPandas()
-    width = text_features(pa.array([""])).shape[1]
-    x = np.vstack(sample["features"]).astype(float) if len(sample) else np.zeros((0, width))
-    return DomainModel(domains, np.stack([fit_logistic(x, (sample["domain"] == d).to_numpy(float)) for d in domains]))
+    sample = rows.join(F.broadcast(keys), "key").mapInArrow(features, "domain string, features array<float>").toArrow()
+    x = matrix(sample["features"]) if sample.num_rows else np.zeros((0, text_features(pa.array([""])).shape[1]))
+    named = np.array(sample["domain"].to_pylist(), dtype=object)
+    model = DomainModel(domains, np.stack([fit_logistic(x, (named == d).astype(float)) for d in domains]))
+    del sample, x
+    release_memory()
+    return model
 
 
 def _follow(tokens: np.ndarray, shares: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:

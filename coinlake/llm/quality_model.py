@@ -17,12 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.llm.classifier import bounded_sample, fit_logistic, sigmoid, text_features
+from coinlake.llm.classifier import bounded_sample, fit_logistic, matrix, sigmoid, text_features
 from coinlake.llm.line_quality import repeated_words
-from coinlake.llm.words import split_words, text_chunks
+from coinlake.llm.words import release_memory, split_words, text_chunks
 
 ROUNDS = 3
 SURE = 0.98
@@ -117,15 +118,17 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", max_labell
     kind = sample.schema["_id"].dataType.simpleString()
     quality = sample.schema["_quality"].dataType.simpleString()
     prepared = _prepared(rows, "text", "source", "lang", "n_chars", "_id", "_quality")
-    found = prepared.mapInArrow(features, f"id {kind}, quality {quality}, text array<float>, metadata array<float>").toPandas()
-    found = found.sort_values("id", kind="stable")
-    labelled = found["quality"].notna()
-    if not labelled.any():
+    found = prepared.mapInArrow(features, f"id {kind}, quality {quality}, text array<float>, metadata array<float>").toArrow().sort_by("id")
+    labelled = found["quality"].is_valid()
+    given, pool = found.filter(labelled), found.filter(pc.invert(labelled))
+    if not given.num_rows:
         return QualityModel(_text_features(pa.array([""]))[0] * 0, np.zeros(METADATA_COLUMNS + 1), np.zeros(3))
-    matrix = lambda part, view: np.vstack(part[view]).astype(float) if len(part) else np.zeros((0, len(found[view].iloc[0])))
-    views = matrix(found[labelled], "text"), matrix(found[labelled], "metadata")
-    pool = matrix(found[~labelled], "text"), matrix(found[~labelled], "metadata")
-    return co_train(views, found.loc[labelled, "quality"].to_numpy(float), pool)
+    views = [matrix(given[x]) for x in ("text", "metadata")]
+    spare = [matrix(pool[x]) if pool.num_rows else views[i][:0] for i, x in enumerate(("text", "metadata"))]
+    model = co_train(tuple(views), given["quality"].to_numpy().astype(float), tuple(spare))
+    del found, given, pool, views, spare
+    release_memory()
+    return model
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = 0.25) -> DataFrame:

@@ -29,12 +29,18 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give back memory that Arrow and the C library hold in reserve after large arrays."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(LIBC, "malloc_trim"):
+        LIBC.malloc_trim(0)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``max_bytes`` of text, so that the memory of a task
     does not depend on the length of the texts.  A longer text is a slice of its own.
 
-    At the end, memory that Arrow and the C library hold in reserve is given back: workers stay for
-    later tasks."""
+    At the end, memory held in reserve is given back: workers stay for later tasks."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(size, dtype=np.int64) // max_bytes
@@ -42,9 +48,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
-    pa.default_memory_pool().release_unused()
-    if hasattr(LIBC, "malloc_trim"):
-        LIBC.malloc_trim(0)
+    release_memory()
 
 
 @dataclass(frozen=True)
