@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.operators.series import top_n_per_group
-from coinlake.plans import analytics, gold, reports, silver, studies
+from coinlake.plans import analytics, gold, profiles, reports, silver, studies
 from coinlake.schemas import BRONZE_TABLES, GOLD_KEYS, SILVER_COLUMNS
 from coinlake.session import RunContext, as_utc, new_work_dir, prepare
 from coinlake.sources import bookmarks as bookmarks_io
@@ -746,3 +746,34 @@ def restate_open_candles(spark: SparkSession, root: str) -> DataFrame:
 def gold_freeze_audit(spark: SparkSession, root: str) -> DataFrame:
     """How far the stored daily market summary departs from a full rebuild, per market day."""
     return studies.frozen_summaries(Lake(spark, root).raw("coins_markets_raw"))
+
+
+def wrap_history_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Candle and hourly history nested into landing envelopes, one per feed, coin and month."""
+    from coinlake.sources.envelopes import wrap_history
+
+    lake = Lake(spark, root)
+    return wrap_history(lake.silver("ohlc_history"), lake.silver("hourly_timeseries"), lake.run)
+
+
+def coin_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Beta, value at risk, expected shortfall and Sharpe ratio of each coin's daily returns."""
+    return profiles.risk_profile(daily_candles_from_hourly(spark, root))
+
+
+def momentum_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly returns of the fifth of coins that gained most last week, against all coins."""
+    return profiles.momentum_backtest(daily_candles_from_hourly(spark, root))
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows per load and coin that hold only what was known by then, and the next day's return."""
+    return profiles.point_in_time_features(Lake(spark, root).raw("market_chart_raw"))
+
+
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How often each payload field is filled, empty or a number, per table and schema version."""
+    lake = Lake(spark, root)
+    items = {"coins_markets_raw": "payload", "trending_raw": "payload.coins", "global_raw": None}
+    found = [profiles.field_profile(lake.raw(t), i).select(F.lit(t).alias("table_name"), "*") for t, i in items.items()]
+    return reduce(DataFrame.unionByName, found)

@@ -751,3 +751,72 @@ SELECT snapshot_date AS summary_date, count(*) AS coins, count(*) FILTER (WHERE
                         OR abs(share - last_share) > 1e-6 * last_share) AS stale_rows
 FROM p GROUP BY ALL
 """
+
+COIN_RISK_PROFILE = f"""
+WITH c AS ({DAILY_CANDLES_FROM_HOURLY}),
+     r AS (SELECT a.coin_id, a.day, (a.close_price / b.close_price - 1) * 100 AS r FROM c a JOIN c b ON b.coin_id = a.coin_id AND b.day = a.day - 1),
+     m AS (SELECT day, avg(r) AS m FROM r GROUP BY day),
+     k AS (SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY r) AS i, count(*) OVER (PARTITION BY coin_id) AS n FROM r JOIN m USING (day))
+SELECT coin_id, count(*) AS n_days, CASE WHEN count(*) > 1 THEN covar_pop(r, m) / nullif(var_pop(m), 0) END AS beta,
+       max(r) FILTER (WHERE i <= ceil(n / 20.0)) AS value_at_risk_pct, avg(r) FILTER (WHERE i <= ceil(n / 20.0)) AS expected_shortfall_pct,
+       avg(r) / nullif(stddev_samp(r), 0) * sqrt(365) AS sharpe_ratio
+FROM k GROUP BY coin_id
+"""
+
+MOMENTUM_BACKTEST = f"""
+WITH c AS ({DAILY_CANDLES_FROM_HOURLY}),
+     e AS (SELECT a.coin_id, a.day, a.close_price / b.close_price - 1 AS past, arg_max(s.close_price, s.day) / a.close_price - 1 AS next
+           FROM c a JOIN c b ON b.coin_id = a.coin_id AND b.day = a.day - 7 JOIN c s ON s.coin_id = a.coin_id AND s.day BETWEEN a.day AND a.day + 7
+           WHERE isodow(a.day) = 1 GROUP BY a.coin_id, a.day, a.close_price, b.close_price),
+     k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY past DESC, coin_id) AS i, ceil(count(*) OVER (PARTITION BY day) / 5.0) AS held FROM e),
+     w AS (SELECT day AS week_start, count(*) AS eligible, CAST(max(held) AS BIGINT) AS held,
+                  avg(next) FILTER (WHERE i <= held) * 100 AS strategy_return_pct, avg(next) * 100 AS market_return_pct FROM k GROUP BY day)
+SELECT *, 100 * product(1 + strategy_return_pct / 100) OVER (ORDER BY week_start) AS strategy_level,
+       100 * product(1 + market_return_pct / 100) OVER (ORDER BY week_start) AS market_level
+FROM w
+"""
+
+_POINTS = _earliest(
+    CHART_CANDIDATES,
+    "coin_id IS NOT NULL AND hour_timestamp IS NOT NULL AND price_usd > 0 AND (volume_usd IS NULL OR volume_usd >= 0)",
+    "coin_id, hour_timestamp", "coin_id, hour_timestamp AS ts, price_usd AS price, bronze_loaded_at AS known",
+)
+
+POINT_IN_TIME_FEATURES = f"""
+WITH h AS ({_POINTS}),
+     s AS (SELECT l.as_of, h.coin_id, max(ts) AS last_ts, arg_max(price, ts) AS last_price
+           FROM (SELECT DISTINCT bronze_loaded_at AS as_of FROM market_chart_raw) l JOIN h ON h.known <= l.as_of GROUP BY ALL),
+     w AS (SELECT s.as_of, s.coin_id, arg_max(price, ts) AS p FROM s JOIN h ON h.coin_id = s.coin_id AND h.known <= s.as_of
+           AND h.ts BETWEEN s.last_ts - INTERVAL 8 DAY AND s.last_ts - INTERVAL 7 DAY GROUP BY ALL),
+     d AS (SELECT s.as_of, s.coin_id, arg_min(price, ts) AS q FROM s JOIN h ON h.coin_id = s.coin_id
+           AND h.ts >= s.last_ts + INTERVAL 24 HOUR AND h.ts < s.last_ts + INTERVAL 25 HOUR GROUP BY ALL)
+SELECT as_of, coin_id, last_ts, last_price, (epoch(as_of) - epoch(last_ts)) / 3600 AS age_hours,
+       (last_price / p - 1) * 100 AS return_7d_pct, (q / last_price - 1) * 100 AS next_day_return_pct
+FROM s LEFT JOIN w USING (as_of, coin_id) LEFT JOIN d USING (as_of, coin_id)
+"""
+
+
+def _profile(table: str, items: str, fields: str) -> str:
+    number = f"{_num('v')} IS NOT NULL"
+    return "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name, schema_version, '{field}' AS field, count(i) AS items, count(v) AS filled,
+       count(*) FILTER (WHERE v = '') AS empty, count(*) FILTER (WHERE {number}) AS numeric
+FROM (SELECT schema_version, i, i.{field} AS v FROM
+      (SELECT *, row_number() OVER (PARTITION BY source_file_path ORDER BY bronze_loaded_at) AS n FROM {table}) f
+      LEFT JOIN LATERAL (SELECT unnest({items}) AS i) ON true WHERE n = 1 AND payload IS NOT NULL) GROUP BY ALL""" for field in fields.split())
+
+
+PAYLOAD_FIELD_PROFILE = "\nUNION ALL\n".join([
+    _profile("coins_markets_raw", "f.payload", (
+        "id symbol name last_updated current_price market_cap market_cap_rank total_volume high_24h low_24h price_change_24h "
+        "price_change_percentage_24h circulating_supply total_supply ath ath_date fully_diluted_valuation"
+    )),
+    _profile("trending_raw", "f.payload.coins", (
+        "item.id item.name item.symbol item.slug item.score item.market_cap_rank item.data.price item.data.price_change_percentage_24h.usd"
+    )),
+    _profile("global_raw", "[f.payload]", (
+        "data.updated_at data.active_cryptocurrencies data.markets data.total_market_cap.usd data.total_market_cap.eur data.total_volume.usd "
+        "data.total_volume.eur data.market_cap_percentage.btc data.market_cap_percentage.eth data.market_cap_percentage.usdt "
+        "data.market_cap_change_percentage_24h_usd"
+    )),
+])

@@ -20,10 +20,10 @@ from coinlake.schemas import ENVELOPE_COLUMNS
 WRITTEN_SCHEMA = "path string, coin_id string, n_candles int"
 
 
-def landing_relpath(feed: Column, coin: Column, run_ts: Column) -> Column:
+def landing_relpath(feed: Column, coin: Column, run_ts: Column, day: Column | None = None) -> Column:
     """Relative path of a landed file for its feed, coin (NULL for market-wide feeds) and
-    UTC run instant, seconds truncated."""
-    day = F.date_format(run_ts, "yyyy/MM/dd")
+    UTC run instant, seconds truncated; in the folder of ``day``, or else of the run's day."""
+    day = F.date_format(run_ts if day is None else day, "yyyy/MM/dd")
     stamp = F.date_format(run_ts, "yyyyMMdd_HHmmss")
     folder = F.when(coin.isNull(), F.concat_ws("/", feed, day)).otherwise(F.concat_ws("/", feed, coin, day))
     name = F.when(coin.isNull(), F.concat(feed, F.lit("_"), stamp)).otherwise(F.concat(feed, F.lit("_"), coin, F.lit("_"), stamp))
@@ -52,19 +52,20 @@ def _writer(root: str):
     return write
 
 
-def write_landing(envelopes: DataFrame, root: str) -> DataFrame:
+def write_landing(envelopes: DataFrame, root: str, day: Column | None = None, size: Column | None = None) -> DataFrame:
     """Write each envelope (one per distinct landed file) as a JSON document under ``root``.
 
-    Returns a lazy DataFrame of ``(path, coin_id, n_candles)``; the files are written when
-    it is evaluated, so evaluate it once (e.g. by saving it).
+    Files lie in the folder of ``day``, by default that of the run.  Returns a lazy DataFrame of
+    ``(path, coin_id, n_candles)``, ``n_candles`` being ``size`` or else the payload's; the files
+    are written when it is evaluated, so evaluate it once (e.g. by saving it).
     """
     has_coin = "coin_id" in envelopes.columns
     coin = F.col("coin_id") if has_coin else F.lit(None).cast("string")
     fields = ENVELOPE_COLUMNS + (["coin_id"] if has_coin else []) + ["payload"]
     docs = envelopes.select(
-        landing_relpath(F.col("source_endpoint"), coin, iso_ts("ingestion_timestamp")).alias("path"),
+        landing_relpath(F.col("source_endpoint"), coin, iso_ts("ingestion_timestamp"), day).alias("path"),
         coin.alias("coin_id"),
-        F.coalesce(F.size("payload"), F.lit(0)).cast("int").alias("n_candles") if has_coin else F.lit(0).alias("n_candles"),
+        F.coalesce(F.size("payload") if size is None else size, F.lit(0)).cast("int").alias("n_candles") if has_coin else F.lit(0).alias("n_candles"),
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("body"),
     )
     return docs.mapInPandas(_writer(root), WRITTEN_SCHEMA)

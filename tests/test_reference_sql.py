@@ -74,6 +74,10 @@ REPORT_CASES = [
     ("trending_event_study", jobs.trending_event_study, R.TRENDING_EVENT_STUDY),
     ("restate_open_candles", jobs.restate_open_candles, R.RESTATE_OPEN_CANDLES),
     ("gold_freeze_audit", jobs.gold_freeze_audit, R.GOLD_FREEZE_AUDIT),
+    ("coin_risk_profile", jobs.coin_risk_profile, R.COIN_RISK_PROFILE),
+    ("momentum_backtest", jobs.momentum_backtest, R.MOMENTUM_BACKTEST),
+    ("point_in_time_features", jobs.point_in_time_features, R.POINT_IN_TIME_FEATURES),
+    ("payload_field_profile", jobs.payload_field_profile, R.PAYLOAD_FIELD_PROFILE),
 ]
 
 
