@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinlake.sources.bronze import max_of
+from coinlake.sources.bronze import greatest
 
 DAY_MICROS = 86_400_000_000
 
@@ -123,15 +123,9 @@ def top_n_per_group(df: DataFrame, by: str, metric: str, tie: str, n: int, rank_
 
 def latest_slice(df: DataFrame, date_col: str) -> DataFrame:
     """Rows on the table-wide greatest ``date_col`` (not the latest per asset)."""
-    latest = max_of(df, date_col)
-    if latest is None:
-        return df.limit(0)
-    return df.filter(F.col(date_col) == F.lit(latest))
+    return df.filter(F.col(date_col) == greatest(df, date_col))
 
 
 def trailing_days(df: DataFrame, date_col: str, days: int) -> DataFrame:
     """Rows with ``date_col`` >= greatest date - ``days`` (so up to ``days`` + 1 dates)."""
-    latest = max_of(df, date_col)
-    if latest is None:
-        return df.limit(0)
-    return df.filter(F.col(date_col) >= F.date_sub(F.lit(latest), days))
+    return df.filter(F.col(date_col) >= F.date_sub(greatest(df, date_col), days))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinlake.functions.parsing import iso_ts
 from coinlake.operators.series import top_n_per_group
 from coinlake.plans import analytics, gold, profiles, reports, silver, studies
 from coinlake.schemas import BRONZE_TABLES, GOLD_KEYS, SILVER_COLUMNS
@@ -777,3 +778,18 @@ def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
     items = {"coins_markets_raw": "payload", "trending_raw": "payload.coins", "global_raw": None}
     found = [profiles.field_profile(lake.raw(t), i).select(F.lit(t).alias("table_name"), "*") for t, i in items.items()]
     return reduce(DataFrame.unionByName, found)
+
+
+def retract_run(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest market run withdrawn from silver and gold tables; returns the silver rows that changed."""
+    from coinlake.plans import refresh, retract
+
+    lake, work = Lake(spark, root), new_work_dir(spark, "retract_run")
+    at = iso_ts("ingestion_timestamp")
+    runs = lake.raw("coins_markets_raw").filter(at.isNotNull() & F.col("pipeline_run_id").isNotNull())
+    first = runs.agg(F.min(F.struct(at.alias("at"), "pipeline_run_id")).alias("run")).first().run
+    if first is None:
+        return _empty(spark, "table_name string, coin_id string, row_time timestamp, action string, old_value double, new_value double")
+    _merge_silver(lake, work, list(silver.SPECS), F.lit(True))
+    refresh.refresh_changed(spark, work, lake.run)
+    return retract.retract_run(spark, work, {name: lake.raw(name) for name in BRONZE_TABLES}, first.pipeline_run_id, RunContext())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from coinlake.plans import gold, silver
 from coinlake.plans.refresh import read_gold
 from coinlake.plans.reports import BronzeValidationError, validate_bronze
+from coinlake.plans.retract import accepted
 from coinlake.schemas import BRONZE_TABLE, FEEDS, GOLD_KEYS, bronze_schema
 from coinlake.session import RunContext, prepare
 from coinlake.sources.bookmarks import BookmarkStore
@@ -117,7 +118,7 @@ def daily_refresh(spark: SparkSession, landing_roots: str | list[str], history_r
     """The scheduled run: drain landing files into bronze, validate bronze, load the five
     silver tables incrementally through the bookmarks, then refresh gold and KPI tables.
 
-    Every stage is restartable: ingestion is checkpointed, silver merges are insert-only
+    Rows of withdrawn runs are left out.  Every stage is restartable: ingestion is checkpointed, silver merges are insert-only
     and bookmarks move after their merge, gold merges are insert-only and KPI tables are
     replaced whole.
     """
@@ -139,7 +140,7 @@ def daily_refresh(spark: SparkSession, landing_roots: str | list[str], history_r
         store.seed(read_table(spark, history_root, "bronze_watermarks"))
     for table, spec in silver.SPECS.items():
         res = silver.load_silver(
-            spark, spec, tables[spec.source], f"{lake}/{table}", store, run,
+            spark, spec, accepted(tables[spec.source], lake), f"{lake}/{table}", store, run,
             metrics_path=f"{lake}/silver_run_log",
         )
         summary.append(("silver", table, None, res.inserted_rows, None))

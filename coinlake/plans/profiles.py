@@ -141,19 +141,20 @@ def field_profile(bronze: DataFrame, items: str | None = "payload") -> DataFrame
     found = bronze.withColumn("items", F.when(F.col("payload").isNotNull(), column))
     kind = found.schema["items"].dataType.elementType
 
-    def times(test) -> Column:
-        return F.coalesce(F.size(F.filter("items", test)), F.lit(0)).cast("bigint")
-
-    def counts(path: tuple[str, ...]) -> Column:
-        value = lambda item: reduce(lambda column, name: column[name], path, item)
-        return F.struct(
-            F.lit(".".join(path)).alias("field"),
-            times(lambda x: value(x).isNotNull()).alias("filled"),
-            times(lambda x: value(x) == "").alias("empty"),
-            times(lambda x: number(value(x)).isNotNull()).alias("numeric"),
-        )
-
-    profile = F.struct("schema_version", times(lambda x: F.lit(True)).alias("items"), F.array(*map(counts, _leaves(kind))).alias("fields"))
+    def values(path: tuple[str, ...]) -> Column:
+        leaf = lambda item: reduce(lambda column, name: column[name], path, item)
+        return F.struct(F.lit(".".join(path)).alias("field"), F.transform("items", leaf).alias("values"))
+
+    def times(found_in: Column, test) -> Column:
+        return F.coalesce(F.size(F.filter(found_in, test)), F.lit(0)).cast("bigint")
+
+    counts = F.transform(F.array(*map(values, _leaves(kind))), lambda f: F.struct(
+        f["field"].alias("field"),
+        times(f["values"], lambda v: v.isNotNull()).alias("filled"),
+        times(f["values"], lambda v: v == "").alias("empty"),
+        times(f["values"], lambda v: number(v).isNotNull()).alias("numeric"),
+    ))
+    profile = F.struct("schema_version", times(F.col("items"), lambda _: F.lit(True)).alias("items"), counts.alias("fields"))
     counted = found.select("source_file_path", "bronze_loaded_at", F.when(F.col("payload").isNotNull(), profile).alias("profile"))
     files = counted.groupBy("source_file_path").agg(F.min_by("profile", "bronze_loaded_at").alias("p")).filter("p is not null")
     return files.select("p.schema_version", "p.items", F.inline("p.fields")).groupBy("schema_version", "field").agg(

@@ -191,28 +191,40 @@ OHLC_HISTORY = _earliest(
     "pipeline_run_id",
 )
 
+_HOURLY_RULES = (
+    "coin_id IS NOT NULL AND hour_timestamp IS NOT NULL AND price_usd > 0 "
+    "AND (volume_usd IS NULL OR volume_usd >= 0)"
+)
+
 HOURLY_TIMESERIES = _earliest(
     CHART_CANDIDATES,
-    "coin_id IS NOT NULL AND hour_timestamp IS NOT NULL AND price_usd > 0 "
-    "AND (volume_usd IS NULL OR volume_usd >= 0)",
+    _HOURLY_RULES,
     "coin_id, hour_timestamp",
     "coin_id, hour_timestamp, price_usd, market_cap_usd, volume_usd",
 )
 
+_TRENDING_RULES = (
+    "trend_run_date IS NOT NULL AND coin_id IS NOT NULL AND coin_name IS NOT NULL "
+    "AND trend_position >= 1"
+)
+
 TRENDING_COINS = _earliest(
     TRENDING_CANDIDATES,
-    "trend_run_date IS NOT NULL AND coin_id IS NOT NULL AND coin_name IS NOT NULL "
-    "AND trend_position >= 1",
+    _TRENDING_RULES,
     "trend_run_date, coin_id",
     "trend_run_date, trend_position, coin_id, coin_name, coin_symbol, market_cap_rank, "
     "coin_price, price_change_24h_percent, pipeline_run_id",
 )
 
-GLOBAL_STATS = _earliest(
-    GLOBAL_CANDIDATES,
+_GLOBAL_RULES = (
     "stats_date IS NOT NULL AND stats_timestamp IS NOT NULL AND total_market_cap_usd > 0 "
     "AND (btc_dominance_pct IS NULL OR btc_dominance_pct BETWEEN 0 AND 100) "
-    "AND (active_cryptos IS NULL OR active_cryptos >= 1)",
+    "AND (active_cryptos IS NULL OR active_cryptos >= 1)"
+)
+
+GLOBAL_STATS = _earliest(
+    GLOBAL_CANDIDATES,
+    _GLOBAL_RULES,
     "stats_date",
     "stats_date, stats_timestamp, total_market_cap_usd, total_volume_24h_usd, "
     "btc_dominance_pct, eth_dominance_pct, active_cryptos, market_cap_change_pct_24h, "
@@ -778,7 +790,7 @@ FROM w
 
 _POINTS = _earliest(
     CHART_CANDIDATES,
-    "coin_id IS NOT NULL AND hour_timestamp IS NOT NULL AND price_usd > 0 AND (volume_usd IS NULL OR volume_usd >= 0)",
+    _HOURLY_RULES,
     "coin_id, hour_timestamp", "coin_id, hour_timestamp AS ts, price_usd AS price, bronze_loaded_at AS known",
 )
 
@@ -820,3 +832,25 @@ PAYLOAD_FIELD_PROFILE = "\nUNION ALL\n".join([
         "data.market_cap_change_percentage_24h_usd"
     )),
 ])
+
+
+def _retracted(table: str, candidates: str, rules: str, keys: str, coin: str, time: str, value: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, {coin} AS coin_id, CAST({time} AS TIMESTAMP) AS row_time,
+       CASE WHEN count(*) FILTER (WHERE NOT faulty) = 0 THEN 'removed' ELSE 'replaced' END AS action,
+       max({value}) FILTER (WHERE n = 1) AS old_value, max({value}) FILTER (WHERE NOT faulty AND m = 1) AS new_value
+FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {_ORDER}) AS n, row_number() OVER (PARTITION BY {keys}, faulty ORDER BY {_ORDER}) AS m
+      FROM (SELECT c.*, coalesce(c.pipeline_run_id = f.id, false) AS faulty FROM ({candidates}) c,
+                   (SELECT arg_min(pipeline_run_id, (ran, pipeline_run_id)) AS id
+                    FROM (SELECT pipeline_run_id, {_iso('ingestion_timestamp')} AS ran FROM coins_markets_raw) WHERE ran IS NOT NULL AND pipeline_run_id IS NOT NULL) f)
+      WHERE {rules})
+GROUP BY {keys} HAVING bool_or(faulty AND n = 1)"""
+
+
+RETRACT_RUN = "\nUNION ALL\n".join([
+    _retracted("market_snapshot", MARKETS_CANDIDATES, _MARKET_RULES, "coin_id, snapshot_date", "coin_id", "snapshot_date", "current_price_usd"),
+    _retracted("ohlc_history", OHLC_CANDIDATES, _OHLC_RULES, "coin_id, ohlc_timestamp", "coin_id", "ohlc_timestamp", "close_price"),
+    _retracted("hourly_timeseries", CHART_CANDIDATES, _HOURLY_RULES, "coin_id, hour_timestamp", "coin_id", "hour_timestamp", "price_usd"),
+    _retracted("trending_coins", TRENDING_CANDIDATES, _TRENDING_RULES, "trend_run_date, coin_id", "coin_id", "trend_run_date", "coin_price"),
+    _retracted("global_stats", GLOBAL_CANDIDATES, _GLOBAL_RULES, "stats_date", "NULL", "stats_date", "total_market_cap_usd"),
+])

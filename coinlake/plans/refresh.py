@@ -40,7 +40,7 @@ def read_gold(spark: SparkSession, lake: str, name: str) -> DataFrame:
         return first
     keys = GOLD_KEYS[name]
     newest = Window.partitionBy(*keys).orderBy(F.desc("gold_processed_timestamp"))
-    latest = spark.read.parquet(updates).withColumn("_n", F.row_number().over(newest)).filter("_n = 1").drop("_n")
+    latest = read_current(spark, updates).withColumn("_n", F.row_number().over(newest)).filter("_n = 1").drop("_n")
     return first.join(latest.select(*keys), keys, "left_anti").select(*first.columns).unionByName(latest)
 
 
@@ -137,7 +137,7 @@ def refresh_changed(spark: SparkSession, lake: str, run: RunContext) -> dict[str
         changed.fillna("updated", ["change"]).write.parquet(f"{work}/{name}")
         written[name] = spark.read.parquet(f"{work}/{name}")
         # Updates first: new rows move the mark that the next refresh starts from.
-        for change, target in (("updated", f"{path}_updates"), ("inserted", folder_of(spark, path))):
+        for change, target in (("updated", folder_of(spark, f"{path}_updates")), ("inserted", folder_of(spark, path))):
             rows = written[name].filter(F.col("change") == change).drop("change")
             if not rows.isEmpty():
                 append_rows(rows, target)

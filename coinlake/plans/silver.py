@@ -320,8 +320,9 @@ SPECS: dict[str, SilverSpec] = {
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select and order the contract columns of ``table``."""
-    return df.select(*column_names(SILVER_COLUMNS[table]))
+    """The contract columns of ``table`` in order.  A missing column or one of another type fails here,
+    before anything is written."""
+    return quality.require_schema(df, SILVER_COLUMNS[table], table)
 
 
 def clean_rows(spec: SilverSpec, bronze: DataFrame) -> DataFrame:

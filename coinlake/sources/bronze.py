@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.session import as_utc
@@ -29,12 +29,15 @@ def max_of(df: DataFrame, column: str):
     return as_utc(df.agg(F.max(column).alias("m")).first()["m"])
 
 
+def greatest(df: DataFrame, column: str) -> Column:
+    """Greatest value of ``column`` as a subquery, for filters on ``df``: nothing runs before the result
+    is asked for, and the value still reaches Parquet statistics.  NULL on an empty table."""
+    return df.agg(F.max(column)).scalar()
+
+
 def read_latest_batch(df: DataFrame) -> DataFrame:
     """Rows of the most recent load batch (greatest ``bronze_loaded_at``), repeats kept."""
-    latest = max_of(df, "bronze_loaded_at")
-    if latest is None:
-        return df.limit(0)
-    return df.filter(F.col("bronze_loaded_at") == F.lit(latest))
+    return df.filter(F.col("bronze_loaded_at") == greatest(df, "bronze_loaded_at"))
 
 
 def read_incremental(

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from coinlake.plans import analytics, jobs, silver
+from coinlake.operators.quality import MissingColumnsError
+from coinlake.plans import analytics, gold, jobs, silver
 from tests.conftest import data_dir
 
 
@@ -55,3 +57,19 @@ def test_rolling_windows_share_one_exchange(spark):
     p = plan(jobs.Lake(spark, data_dir("sf0.01")).ohlc_enriched())
     # One exchange for the dedup (coin_id, ohlc_timestamp) and one for the per-coin windows.
     assert p.count("Exchange hashpartitioning") <= 2
+
+
+def test_kpi_plans_start_no_job(spark):
+    summary = jobs.Lake(spark, data_dir("sf0.01")).daily_market_summary()
+    spark.sparkContext.setJobGroup("kpi plans", "building them runs nothing")
+    gold.kpi_gainers_losers(summary)
+    gold.kpi_market_overview(summary)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("kpi plans")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_silver_columns_of_another_type_fail_before_a_run(spark):
+    rows = jobs.Lake(spark, data_dir("sf0.01")).silver("global_stats")
+    for wrong in (rows.drop("active_cryptos"), rows.withColumn("active_cryptos", F.lit("many"))):
+        with pytest.raises(MissingColumnsError):
+            silver.conform(wrong, "global_stats")
