@@ -4,10 +4,11 @@ Each shard indexes some MB of text: for every term the documents that hold it an
 Scores use counts over all shards, so results of different shards compare, and the best of the
 shards' best are the best of all.
 
-Inside a shard, documents lie in blocks.  A block's greatest term weights, summed over a query's
-terms, bound the score of every document in it.  Blocks are opened from the highest bound down
-and the search ends once the next bound is below the k-th best score found, as in block-max WAND:
-what is skipped cannot be among the k best.
+Inside a shard, documents lie in blocks.  Rare terms are scored first, from their lists of documents.
+For common terms, each block has their greatest weights; these, with the best score of rare terms in
+the block, bound the score of every document in it.  Only blocks whose bound reaches the k-th best
+score found are opened, as in block-max WAND: what is skipped cannot be among the k best.  Many
+queries are scored at once, so that an opened block takes one matrix product.
 """
 
 from __future__ import annotations
@@ -20,14 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinlake.llm.words import split_words, stored, text_chunks
+from coinlake.llm.words import release_memory, split_words, stored, text_chunks
 from coinlake.session import new_work_dir
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 32 << 20
-BLOCK = 64  # documents
+SHARD_BYTES = 16 << 20
+BLOCK = 128  # documents
+COMMON = 20  # a common term is in one of so many documents at least
+DENSE = 8 << 20  # weights of common terms in a shard, at most
+CELLS = 1 << 20  # scores at a time
 QUERIES = 256  # in a row
-SHARDS = 4  # in a task
+SHARDS = 8  # in a task
 
 INDEX = "doc_ids binary, lengths binary, terms binary, uses binary, places binary, counts binary"
 
@@ -52,22 +56,27 @@ def _counted_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return words.hashes()[order][ranks] if len(order) else np.zeros(0, np.uint64), places, counts, words.counts
 
 
+def _shard_row(batch: pa.RecordBatch) -> pa.RecordBatch:
+    terms, places, counts, lengths = _counted_terms(batch["text"])
+    distinct, uses = np.unique(terms, return_counts=True)
+    # Neighbours share their commonest term and so, mostly, their language: bounds get tighter.
+    ranks = np.repeat(np.arange(len(uses)), uses)
+    common = np.zeros(len(lengths), np.int64)
+    by_count = np.argsort(counts, kind="stable")
+    common[places[by_count]] = ranks[by_count]
+    order = np.lexsort((lengths, common))
+    moved = np.empty(len(order), np.int64)
+    moved[order] = np.arange(len(order))
+    again = np.argsort(ranks * len(order) + moved[places])
+    places, counts, lengths = moved[places][again], counts[again], lengths[order]
+    columns = [batch["doc_id"].to_numpy()[order].tobytes(), _pack(lengths), distinct.tobytes(), _pack(uses), _pack(places), _pack(counts)]
+    return pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in columns], [c.split()[0] for c in INDEX.split(", ")])
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A row's arrays end with its call, so the memory is free when the last slice gives it back.
     for batch in text_chunks(batches, "text", SHARD_BYTES):
-        terms, places, counts, lengths = _counted_terms(batch["text"])
-        distinct, uses = np.unique(terms, return_counts=True)
-        # Neighbours share their commonest term and so, mostly, their language: bounds get tighter.
-        ranks = np.repeat(np.arange(len(uses)), uses)
-        common = np.zeros(len(lengths), np.int64)
-        by_count = np.argsort(counts, kind="stable")
-        common[places[by_count]] = ranks[by_count]
-        order = np.lexsort((lengths, common))
-        moved = np.empty(len(order), np.int64)
-        moved[order] = np.arange(len(order))
-        again = np.argsort(ranks * len(order) + moved[places])
-        places, counts, lengths = moved[places][again], counts[again], lengths[order]
-        columns = [batch["doc_id"].to_numpy()[order].tobytes(), _pack(lengths), distinct.tobytes(), _pack(uses), _pack(places), _pack(counts)]
-        yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in columns], [c.split()[0] for c in INDEX.split(", ")])
+        yield _shard_row(batch)
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,6 +84,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for terms, uses in zip(batch["terms"].to_pylist(), batch["uses"].to_pylist()):
             terms = np.frombuffer(terms, np.int64)
             yield pa.RecordBatch.from_pydict({"term": terms, "df": _unpack(uses, len(terms))})
+    release_memory()
 
 
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,57 +102,87 @@ def _query_rows(table: pa.Table) -> pa.Table:
 
 
 class Shard:
-    """An index in memory, with the greatest weight of each term in each block of documents."""
+    """An index in memory.  Terms that many documents hold are a dense matrix, the others lists of documents."""
 
     def __init__(self, row: dict, mean_length: float):
         self.doc_ids = np.frombuffer(row["doc_ids"], np.int64)
         self.terms = np.frombuffer(row["terms"], np.uint64)
-        uses = _unpack(row["uses"], len(self.terms))
-        n = int(uses.sum())
+        self.uses = _unpack(row["uses"], len(self.terms))
+        n = int(self.uses.sum())
         self.places, counts = _unpack(row["places"], n), _unpack(row["counts"], n)
         lengths = _unpack(row["lengths"], len(self.doc_ids))
         self.weights = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.places] / mean_length))
-        # Runs of postings of one term in one block.
-        key = np.repeat(np.arange(len(uses)), uses) * (len(self.doc_ids) // BLOCK + 1) + self.places // BLOCK
-        self.starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:n])
-        self.ends = np.append(self.starts[1:], n)[:len(self.starts)]
-        self.blocks = self.places[self.starts] // BLOCK
-        self.greatest = np.maximum.reduceat(self.weights, self.starts) if n else np.zeros(0)
-        self.runs = np.searchsorted(self.starts, np.append(0, np.cumsum(uses)))
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents that reach ``least``; more if the k-th score is shared."""
-        at = np.searchsorted(self.terms, terms)
-        here = np.flatnonzero(self.terms[np.minimum(at, len(self.terms) - 1)] == terms) if len(self.terms) else np.zeros(0, int)
-        first, sizes = self.runs[at[here]], self.runs[at[here] + 1] - self.runs[at[here]]
-        runs, factors = _spread(first, sizes), np.repeat(weights[here], sizes)
-        blocks = self.blocks[runs]
-        bounds = np.bincount(blocks, factors * self.greatest[runs], len(self.doc_ids) // BLOCK + 1)
-        order = np.argsort(-bounds, kind="stable")
-        scores, opened, step = np.zeros(len(self.doc_ids)), 0, 2 + k // BLOCK
-        while opened < len(order) and bounds[order[opened]] > 0 and bounds[order[opened]] >= least * (1 - 1e-9):
-            chosen = np.zeros(len(bounds), bool)
-            chosen[order[opened:opened + step]] = True
-            mine = np.flatnonzero(chosen[blocks])
-            lengths = self.ends[runs[mine]] - self.starts[runs[mine]]
-            postings = _spread(self.starts[runs[mine]], lengths)
-            scores += np.bincount(self.places[postings], np.repeat(factors[mine], lengths) * self.weights[postings], len(scores))
-            opened, step = opened + step, 2 * step
-            if k <= len(scores):
-                least = max(least, np.partition(scores, len(scores) - k)[len(scores) - k])
-        found = np.flatnonzero((scores > 0) & (scores >= least))
-        return self.doc_ids[found], scores[found]
-
-
-def _merge(shard: Shard, terms: np.ndarray, weights: np.ndarray, k: int, before: tuple | None) -> tuple[np.ndarray, np.ndarray]:
+        self.starts = np.cumsum(self.uses) - self.uses
+        self.blocks = -(-len(self.doc_ids) // BLOCK)
+        size = self.blocks * BLOCK
+        common = np.argsort(-self.uses, kind="stable")[:DENSE // max(size, 1)]
+        common = common[self.uses[common] * COMMON >= size]
+        self.columns = np.full(len(self.terms), -1)
+        self.columns[common] = np.arange(len(common))
+        self.dense = np.zeros((size, len(common)))
+        postings = _spread(self.starts[common], self.uses[common])
+        self.dense[self.places[postings], np.repeat(np.arange(len(common)), self.uses[common])] = self.weights[postings]
+        self.greatest = self.dense.reshape(self.blocks, BLOCK, len(common)).max(axis=1, initial=0)
+
+    def best(self, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best documents of each query, and others that score as much: query's place, document's id, score.
+
+        ``sizes`` are the queries' numbers of terms; documents that score below ``least`` may be missing."""
+        n, size = len(sizes), self.blocks * BLOCK
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        here = np.flatnonzero(self.terms[at] == terms)
+        at, owners, weights = at[here], np.repeat(np.arange(n), sizes)[here], weights[here]
+        dense = self.columns[at] >= 0
+        common = np.zeros((self.dense.shape[1], n))
+        common[self.columns[at[dense]], owners[dense]] = weights[dense]
+        rare, lengths = at[~dense], self.uses[at[~dense]]
+        postings = _spread(self.starts[rare], lengths)
+        cells = np.repeat(owners[~dense] * size, lengths) + self.places[postings]
+        scores = np.bincount(cells, np.repeat(weights[~dense], lengths) * self.weights[postings], n * size)
+        scores = scores.astype(np.float64, copy=False).reshape(n, self.blocks, BLOCK)  # counts if there are no cells
+        bounds = scores.max(axis=2) + (self.greatest @ common).T
+
+        def open_blocks(chosen: np.ndarray) -> None:
+            for block in np.flatnonzero(chosen.any(axis=0)):
+                asking = np.flatnonzero(chosen[:, block])
+                scores[asking, block] += (self.dense[block * BLOCK:(block + 1) * BLOCK] @ common[:, asking]).T
+
+        first = min(self.blocks, 1 + k // BLOCK)
+        highest = np.argpartition(-bounds, first - 1, axis=1)[:, :first]
+        chosen = np.zeros(bounds.shape, bool)
+        np.put_along_axis(chosen, highest, True, axis=1)
+        open_blocks(chosen)
+        if k <= first * BLOCK:
+            seen = np.take_along_axis(scores, highest[:, :, None], axis=1).reshape(n, -1)
+            least = np.maximum(least, np.partition(seen, seen.shape[1] - k, axis=1)[:, seen.shape[1] - k])
+        least = least * (1 - 1e-9)
+        open_blocks(~chosen & (bounds >= least[:, None]))
+        scores = scores.reshape(n, size)
+        queries, places = np.nonzero(scores >= np.maximum(least, np.finfo(float).tiny)[:, None])
+        return queries, self.doc_ids[places], scores[queries, places]
+
+
+def _k_best(queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k first rows of each query, by score and then by document id."""
+    order = np.lexsort((doc_ids, -scores, queries))
+    queries = queries[order]
+    kept = np.arange(len(order)) - np.searchsorted(queries, queries) < k
+    return queries[kept], doc_ids[order][kept], scores[order][kept]
+
+
+def _merge(shard: Shard, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int, before: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best of the shard and of those found before, whose k-th score the shard has to reach."""
-    if before is None:
-        doc_ids, scores = shard.best(terms, weights, k)
-    else:
-        new = shard.best(terms, weights, k, before[1].min() if len(before[1]) == k else 0.0)
-        doc_ids, scores = (np.concatenate(x) for x in zip(before, new))
-    order = np.lexsort((doc_ids, -scores))[:k]
-    return doc_ids[order], scores[order]
+    if not len(shard.terms):
+        return before
+    least, full = np.zeros(len(sizes)), np.bincount(before[0], minlength=len(sizes)) == k
+    least[full] = before[2][np.searchsorted(before[0], np.flatnonzero(full), "right") - 1]
+    ends, step, found = np.append(0, np.cumsum(sizes)), max(1, CELLS // (shard.blocks * BLOCK)), [before]
+    for i in range(0, len(sizes), step):
+        of = slice(ends[i], ends[min(i + step, len(sizes))])
+        queries, doc_ids, scores = shard.best(sizes[i:i + step], terms[of], weights[of], k, least[i:i + step])
+        # Rounded, so that copies score the same in whatever order their terms were summed.
+        found.append((queries + i, doc_ids, scores.round(6)))
+    return _k_best(*(np.concatenate(x) for x in zip(*found)), k)
 
 
 def _spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -190,16 +230,14 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, doc_id: str = "doc_
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 if row["doc_ids"] != ids:
+                    shard = None  # its memory is free before the next one is built
                     shard, ids = Shard(row, mean_length), row["doc_ids"]
-                queries, ends = np.frombuffer(row["query_ids"], np.int64).tolist(), np.cumsum(np.frombuffer(row["sizes"], np.int64))
-                terms, weights = np.frombuffer(row["query_terms"], np.uint64), np.frombuffer(row["weights"])
-                for query, start, end in zip(queries, [0, *ends], ends):
-                    found[query] = _merge(shard, terms[start:end], weights[start:end], k, found.get(query))
-        yield pa.RecordBatch.from_pydict({
-            "query_id": np.repeat(np.fromiter(found, np.int64, len(found)), [len(x) for x, _ in found.values()]),
-            "doc_id": np.concatenate([np.zeros(0, np.int64), *(x for x, _ in found.values())]),
-            "score": np.concatenate([np.zeros(0), *(x for _, x in found.values())]),
-        })
+                sizes, terms, weights = (np.frombuffer(row[c], t) for c, t in (("sizes", np.int64), ("query_terms", np.uint64), ("weights", np.float64)))
+                none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+                found[row["query_ids"]] = _merge(shard, sizes, terms, weights, k, found.get(row["query_ids"], none))
+        for queries, (places, doc_ids, scores) in found.items():
+            yield pa.RecordBatch.from_pydict({"query_id": np.frombuffer(queries, np.int64)[places], "doc_id": doc_ids, "score": scores})
+        release_memory()
 
     # Every row of queries meets every shard: both are few, large rows.
     few = index.coalesce(max(1, shards // SHARDS))

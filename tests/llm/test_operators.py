@@ -176,6 +176,20 @@ def test_search_equals_scoring_everything(spark):
         assert [i for i, _ in found[q]] == [i for i, _ in best] and [s for _, s in found[q]] == pytest.approx([s for _, s in best])
 
 
+def test_search_scores_many_queries_at_once():
+    texts = _texts(500) * 2  # every text has a copy
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    shard = search.Shard(next(search._index([batch])).to_pylist()[0], 20.0)
+    terms = [np.unique(search._counted_terms(pa.array([t]))[0]) for t in texts[:40]]
+    sizes, weights = np.array([len(t) for t in terms]), np.ones(sum(map(len, terms)))
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    queries, doc_ids, scores = search._merge(shard, sizes, np.concatenate(terms), weights, 6, none)
+    for q in range(40):
+        alone = search._merge(shard, sizes[q:q + 1], terms[q], np.ones(sizes[q]), 6, none)
+        assert doc_ids[queries == q].tolist() == alone[1].tolist() and scores[queries == q].tolist() == alone[2].tolist()
+        assert {d % 500 for d in alone[1][::2]} == {d % 500 for d in alone[1][1::2]}  # a text and its copy tie
+
+
 def test_mixing_meets_targets(spark):
     texts = [None, ""] + [" ".join([word] * n) for n in range(3, 60) for word in ("der Zug fährt", "the train runs", "the train runs fast")]
     docs = _docs(spark, texts).withColumn("lang", F.when(F.col("text").contains("Zug"), "de").otherwise("en"))
