@@ -9,6 +9,9 @@ length), so near words always share a signature, whichever letters differ.
 One edit also leaves one half of a word as it is.  Signatures carry this half as well, so that words
 of the same common letters do not all meet.  Words that share a signature are joined on it and
 verified by their edit distance.
+
+Joins of words are hinted to sort and merge: a stored vocabulary of a few MB unfolds into millions of
+signatures, which Spark would otherwise take for small and broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -96,7 +99,7 @@ def near_words(words: DataFrame) -> DataFrame:
     a = keys.filter(F.col("role") != LONGER)
     b = keys.filter(F.col("role") != SHORTER).select("key", F.col("role").alias("near_role"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     one_edit = F.levenshtein("word", "near", 1) == 1
-    pairs = a.join(b, "key").filter(((F.col("role") == SHORTER) == (F.col("near_role") == LONGER)) & ((F.col("role") == SHORTER) | (F.col("word") < F.col("near"))) & one_edit)
+    pairs = a.join(b.hint("merge"), "key").filter(((F.col("role") == SHORTER) == (F.col("near_role") == LONGER)) & ((F.col("role") == SHORTER) | (F.col("word") < F.col("near"))) & one_edit)
     pairs = pairs.select("word", "n", "near", "near_n").distinct()
     back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return pairs.select(F.explode(F.array(F.struct(*pairs.columns), back)).alias("p")).select("p.*")
@@ -108,7 +111,7 @@ def _roots(forms: DataFrame, folder: str) -> DataFrame:
     while True:
         further = ways.select(F.col("word").alias("root"), F.col("root").alias("next"))
         step += 1
-        ways = stored(ways.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), folder, f"roots-{step}")
+        ways = stored(ways.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), folder, f"roots-{step}")
         if ways.filter("moved").isEmpty():
             return ways.select("word", "root")
         ways = ways.select("word", "root")
@@ -133,7 +136,7 @@ def spelling_variants(docs: DataFrame, text: str = "text", min_length: int = 5,
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word"))).alias("best")
     near = stored(near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best), folder, "near")
     chosen = F.when(-F.col("best.n") >= ratio * F.col("n"), F.col("best"))
-    forms = words.join(near, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), chosen.alias("best"))
+    forms = words.join(near.hint("merge"), "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), chosen.alias("best"))
     forms = stored(forms.select("word", "n", "n_near", F.col("best.word").alias("form"), (-F.col("best.n")).alias("form_n")), folder, "forms")
-    out = forms.join(_roots(forms.filter("form IS NOT NULL"), folder), "word", "left")
+    out = forms.join(_roots(forms.filter("form IS NOT NULL"), folder).hint("merge"), "word", "left")
     return out.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

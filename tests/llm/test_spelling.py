@@ -47,3 +47,10 @@ def test_empty_table_and_wrong_ratio(spark):
     assert _variants(spark, []) == {}
     with pytest.raises(ValueError):
         _variants(spark, ["a"], ratio=1)
+
+
+def test_signatures_are_not_broadcast(spark):
+    # A vocabulary of a few MB has signatures of a few hundred MB.
+    words = spark.createDataFrame([("colour", 9), ("color", 3)], "word string, n bigint")
+    plan = spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
