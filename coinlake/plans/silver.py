@@ -84,9 +84,9 @@ def ohlc_candidates(bronze: DataFrame) -> DataFrame:
     missing prices NULL and a bad element nulls only its own field.  ``last_timestamp`` is that
     of the payload's last candle."""
     last = F.array_max(F.transform("payload", lambda c: epoch_ms_to_ts(F.get(c, 0))))
-    e = bronze.select(
-        *_lineage(bronze), "coin_id", last.alias("last_timestamp"), F.posexplode("payload").alias("element_pos", "c")
-    )
+    # Named before the payload unfolds: beside ``posexplode`` it would be computed again for each candle.
+    whole = bronze.withColumn("last_timestamp", last)
+    e = whole.select(*_lineage(whole), "coin_id", "last_timestamp", F.posexplode("payload").alias("element_pos", "c"))
     ts = epoch_ms_to_ts(F.get("c", 0))
     return e.select(
         "source_file_path",
