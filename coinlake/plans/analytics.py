@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from coinlake.operators import quality
 from coinlake.operators.series import in_blocks
+from coinlake.sources.tables import stored
 
 
 def _series(key: str = "coin_id", ts: str = "hour_timestamp") -> Window:
@@ -351,7 +352,8 @@ def coin_regimes(candles: DataFrame, ohlc: DataFrame, k: int = 4) -> DataFrame:
     """Market regimes: k-means on standardised return and risk profiles of the coins."""
     from coinlake.operators.ml import kmeans_regimes
 
-    profiles = coin_profiles(candles, ohlc).filter(F.col("n_days") >= 2)
+    # Fitting passes over the profiles several times.
+    profiles = stored(coin_profiles(stored(candles, "candles"), ohlc).filter(F.col("n_days") >= 2), "profiles")
     n = profiles.count()
     if n == 0:
         return profiles.withColumn("regime", F.lit(None).cast("int"))

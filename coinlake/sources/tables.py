@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from coinlake.session import new_work_dir
+
 log = logging.getLogger(__name__)
 
 
@@ -46,6 +48,13 @@ def write_counted(df: DataFrame, path: str, mode: str, name: str = "rows") -> in
     return int(obs.get["n"])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh work folder and read back, for plans that read it several times."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class MergeStats:
     rows_before: int

@@ -25,3 +25,8 @@ def test_last_candle_is_found_once_for_each_payload(spark):
     bronze = spark.createDataFrame([row], "source_file_path string, ingestion_timestamp string, pipeline_run_id string, coin_id string, payload array<array<string>>, bronze_loaded_at timestamp")
     plan = silver.ohlc_candidates(bronze)._jdf.queryExecution().optimizedPlan().toString()
     assert "array_max" not in plan[:plan.index("Generate")]
+
+
+def test_regimes_are_fitted_on_stored_profiles(market):
+    files = analytics.coin_regimes(*market).inputFiles()
+    assert files and all("/profiles-" in f for f in files)
