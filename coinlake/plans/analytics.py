@@ -396,7 +396,7 @@ def next_day_direction(candles: DataFrame, ohlc: DataFrame, price_trends: DataFr
     A coin's last day has no outcome yet: ``next_up`` is NULL and ``probability`` the forecast."""
     from coinlake.operators.ml import time_split, train_and_score
 
-    feats = time_split(direction_features(candles, ohlc, price_trends, trending), "day")
+    feats = time_split(stored(direction_features(candles, ohlc, price_trends, trending), "features"), "day")
     scored = train_and_score(feats, DIRECTION_FEATURES, "next_up", model_path)
     return scored.select("coin_id", "day", *DIRECTION_FEATURES, F.col("next_up").cast("int").alias("next_up"),
                          "split", "probability", F.col("prediction").cast("int").alias("prediction"))
@@ -434,7 +434,7 @@ def volume_spike_forecast(price_trends: DataFrame, global_daily: DataFrame, mode
     trained on earlier hours.  A coin's last hour has no outcome yet: ``next_is_spike`` is NULL."""
     from coinlake.operators.ml import time_split, train_and_score
 
-    feats = time_split(spike_features(price_trends, global_daily), "hour_timestamp")
+    feats = stored(time_split(spike_features(price_trends, global_daily), "hour_timestamp"), "features")
     scored = train_and_score(feats, SPIKE_FEATURES, "next_is_spike", model_path)
     return scored.select("coin_id", "hour_timestamp", *SPIKE_FEATURES, F.col("next_is_spike").cast("int").alias("next_is_spike"),
                          "split", "probability", F.col("prediction").cast("int").alias("prediction"))

@@ -65,9 +65,10 @@ class Lake:
     def global_daily(self) -> DataFrame:
         return gold.global_daily(self.silver("global_stats"), self.run)
 
-    def kpi_price_trends(self) -> DataFrame:
+    def kpi_price_trends(self, hourly: DataFrame | None = None) -> DataFrame:
+        """Price trends of the stored table ``hourly``, which is built first unless given."""
         return gold.kpi_price_trends(
-            self.stored_silver("hourly_timeseries"), self.silver("market_snapshot"), self.global_daily()
+            hourly or self.stored_silver("hourly_timeseries"), self.silver("market_snapshot"), self.global_daily()
         )
 
 
@@ -661,10 +662,10 @@ def coin_regime_clusters(spark: SparkSession, root: str) -> DataFrame:
 def next_day_direction_model(spark: SparkSession, root: str) -> DataFrame:
     """Next-day direction classifier trained on earlier days and applied to every day."""
     lake = Lake(spark, root)
-    candles = analytics.daily_candles(lake.silver("hourly_timeseries"))
+    hourly = lake.stored_silver("hourly_timeseries")
     model = f"{new_work_dir(spark, 'next_day_direction_model')}/model"
     return analytics.next_day_direction(
-        candles, lake.silver("ohlc_history"), lake.kpi_price_trends(), lake.silver("trending_coins"), model
+        analytics.daily_candles(hourly), lake.silver("ohlc_history"), lake.kpi_price_trends(hourly), lake.silver("trending_coins"), model
     )
 
 

@@ -30,3 +30,10 @@ def test_last_candle_is_found_once_for_each_payload(spark):
 def test_regimes_are_fitted_on_stored_profiles(market):
     files = analytics.coin_regimes(*market).inputFiles()
     assert files and all("/profiles-" in f for f in files)
+
+
+def test_direction_model_is_fitted_on_stored_features(spark, market, scratch_dir):
+    trends = spark.createDataFrame([("a", dt.datetime(2025, 1, 3), True)], "coin_id string, hour_timestamp timestamp, is_volume_spike boolean")
+    trending = spark.createDataFrame([("b", DAYS[4], 1)], "coin_id string, trend_run_date date, trend_position int")
+    files = analytics.next_day_direction(*market, trends, trending, f"{scratch_dir}/model").inputFiles()
+    assert files and all("/features-" in f for f in files)
