@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinlake.sources.tables import stored
+
 PAIR_SCHEMA = "coin_a string, coin_b string, n_days bigint, correlation double"
 
 
@@ -65,6 +67,7 @@ def pairwise_correlation(obs: DataFrame, key: str, index: str, value: str, min_o
     o = obs.select(F.col(key).alias("coin"), F.col(index).alias("day"), F.col(value).cast("double").alias("x")).filter(
         F.col("x").isNotNull() & ~F.isnan("x")
     )
+    o = stored(o, "observations")
     n_keys = o.agg(F.count_distinct("coin")).first()[0] or 0
     n_blocks = max(1, math.ceil(n_keys / block_size))
     o = o.withColumn("blk", F.pmod(F.xxhash64("coin"), F.lit(n_blocks)).cast("int"))

@@ -315,6 +315,7 @@ def correlation_clusters(pairs: DataFrame, threshold: float = 0.8) -> DataFrame:
     each coin's cluster is named by its least coin id."""
     from coinlake.operators.graph import connected_components
 
+    pairs = stored(pairs, "pairs")
     nodes = pairs.select(F.col("coin_a").alias("node")).union(pairs.select(F.col("coin_b").alias("node"))).distinct()
     edges = pairs.filter(F.col("correlation") >= threshold).select(F.col("coin_a").alias("src"), F.col("coin_b").alias("dst"))
     comp = connected_components(nodes, edges)

@@ -37,3 +37,17 @@ def test_direction_model_is_fitted_on_stored_features(spark, market, scratch_dir
     trending = spark.createDataFrame([("b", DAYS[4], 1)], "coin_id string, trend_run_date date, trend_position int")
     files = analytics.next_day_direction(*market, trends, trending, f"{scratch_dir}/model").inputFiles()
     assert files and all("/features-" in f for f in files)
+
+
+def test_clusters_compute_correlations_once(spark, scratch_dir):
+    def pairs(batches):
+        for batch in batches:
+            with open(f"{scratch_dir}/calls", "a") as f:
+                f.write("x")
+            yield pa.RecordBatch.from_pydict({"coin_a": ["a", "b"], "coin_b": ["b", "c"], "correlation": [0.9, 0.1]})
+
+    source = spark.range(1, numPartitions=1).mapInArrow(pairs, "coin_a string, coin_b string, correlation double")
+    rows = sorted(tuple(r) for r in analytics.correlation_clusters(source).collect())
+    assert rows == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)]
+    with open(f"{scratch_dir}/calls") as f:
+        assert f.read() == "x"
