@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.llm.words import mix, split_words, stored, text_chunks
+from coinlake.llm.words import mix, release_memory, split_words, stored, text_chunks
 from coinlake.session import new_work_dir
 
 END = np.uint64(0x9E3779B97F4A7C15)  # the end of a text, counted as a word
@@ -60,18 +60,35 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def _numbered(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order and the place of each element among them; needs a third of ``np.unique``'s memory."""
+    order = np.argsort(x)
+    ordered = x[order]
+    first = np.append(True, ordered[1:] != ordered[:-1])[:len(x)]
+    places = np.empty(len(x), np.int32)
+    places[order] = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    return ordered[first], places
+
+
 class _Chunk:
-    """The words and pairs of one chunk and the place of each in what the buckets send back."""
+    """The words and pairs of one chunk and the place of each in what the buckets send back.
+
+    A chunk has far more tokens than distinct pairs, so all but places is kept by pair or word.
+    """
 
     def __init__(self, row: dict, n_buckets: int):
         vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.int32).astype(np.int64)
+        self.tokens = np.frombuffer(row["tokens"], np.int32)
         self.lengths = np.asarray(row["n_tokens"], np.int64)
         self.training = np.asarray(row["training"], bool)
         # Every text ends with END, so END also comes before the first word of each text.
-        self.before = np.roll(self.tokens, 1)
-        pairs, self.pair = np.unique(self.before * len(vocabulary) + self.tokens, return_inverse=True)
-        left, right = np.divmod(pairs, len(vocabulary))
+        joined = np.roll(self.tokens, 1).astype(np.int64)
+        joined *= len(vocabulary)
+        joined += self.tokens
+        pairs, self.pair = _numbered(joined)
+        del joined
+        left, right = (x.astype(np.int32) for x in np.divmod(pairs, len(vocabulary)))
+        self.left, self.right = left, right
         one = np.uint64(1)
         # The last bit tells words from pairs.
         self.keys = np.concatenate([vocabulary | one, mix(mix(vocabulary[left]) + vocabulary[right]) & ~one])
@@ -87,12 +104,15 @@ class _Chunk:
             np.bincount(self.tokens, weights, self.n_words), np.bincount(self.pair, weights, len(self.keys) - self.n_words)
         ]).astype(np.uint32)
 
-    def per_token(self, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Totals of each token's pair, predecessor and word, from the buckets' answers in order."""
+    def totals(self, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Totals of each word and of each pair, from the buckets' answers in order."""
         totals = np.empty(len(self.keys))
         totals[self.order] = np.concatenate(answers)
-        words, pairs = totals[:self.n_words], totals[self.n_words:]
-        return pairs[self.pair], words[self.before], words[self.tokens]
+        return totals[:self.n_words], totals[self.n_words:]
+
+    def per_text(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Sums over the tokens of each text; ``places`` has the place of each token's value."""
+        return np.add.reduceat(values[places], np.cumsum(self.lengths) - self.lengths)
 
 
 def _request(n_buckets: int) -> Callable:
@@ -109,6 +129,8 @@ def _request(n_buckets: int) -> Callable:
                     "keys": [x.tobytes() for x in np.split(keys, chunk.starts[1:])],
                     "counts": [x.tobytes() for x in np.split(counts, chunk.starts[1:])],
                 })
+                del row, chunk, keys, counts
+                release_memory()
 
     return run
 
@@ -153,12 +175,20 @@ def _level(context: np.ndarray) -> np.ndarray:
 
 
 def _estimates(n_buckets: int, n_tokens: int) -> Callable:
-    """Of each tuning token: level of its context and both estimates from the retained counts."""
+    """Of each distinct pair of a tuning chunk: how often it occurs, level of its context and both
+    estimates from the retained counts."""
 
     def run(chunks: pa.Table, totals: pa.Table) -> pa.Table:
         chunk = _Chunk(chunks.to_pylist()[0], n_buckets)
-        pair, context, word = chunk.per_token(_answers(chunk, totals, "retained"))
-        return pa.table({"level": _level(context), "pair": pair / np.maximum(context, 1), "word": word / max(n_tokens, 1)})
+        words, pairs = chunk.totals(_answers(chunk, totals, "retained"))
+        context = words[chunk.left]
+        release_memory()
+        return pa.table({
+            "n": np.bincount(chunk.pair, minlength=len(pairs)),
+            "level": _level(context),
+            "pair": pairs / np.maximum(context, 1),
+            "word": words[chunk.right] / max(n_tokens, 1),
+        })
 
     return run
 
@@ -176,8 +206,8 @@ def _learn_weights(estimates: DataFrame, uniform: float, tolerance: float = 1e-3
         table = F.array(*[F.array(*map(F.lit, row)) for row in weights.tolist()])
         of = F.element_at(table, F.col("level") + 1)
         parts = [of[0] * F.col("pair"), of[1] * F.col("word"), of[2] * F.lit(uniform)]
-        shares = estimates.select("level", *[x.alias(f"p{i}") for i, x in enumerate(parts)]).groupBy("level").agg(
-            *[F.sum(F.col(f"p{i}") / (F.col("p0") + F.col("p1") + F.col("p2"))) for i in range(3)]
+        shares = estimates.select("level", "n", *[x.alias(f"p{i}") for i, x in enumerate(parts)]).groupBy("level").agg(
+            *[F.sum(F.col("n") * F.col(f"p{i}") / (F.col("p0") + F.col("p1") + F.col("p2"))) for i in range(3)]
         )
         expected = np.ones((65, 3))
         for level, *sums in shares.collect():
@@ -193,18 +223,22 @@ def _score(n_buckets: int, n_tokens: int, n_words: int, weights: np.ndarray) ->
     def run(chunks: pa.Table, totals: pa.Table) -> pa.Table:
         row = chunks.to_pylist()[0]
         chunk = _Chunk(row, n_buckets)
-        pair, context, word = chunk.per_token(_answers(chunk, totals, "totals"))
+        words, pairs = chunk.totals(_answers(chunk, totals, "totals"))
+        context = words[chunk.left]
         mixed = weights[_level(context)]
-        p = mixed[:, 0] * pair / np.maximum(context, 1) + mixed[:, 1] * word / max(n_tokens, 1) + mixed[:, 2] / (n_words + 1)
-        starts = np.cumsum(chunk.lengths) - chunk.lengths
-        return pa.table({
+        p = mixed[:, 0] * pairs / np.maximum(context, 1) + mixed[:, 1] * words[chunk.right] / max(n_tokens, 1) + mixed[:, 2] / (n_words + 1)
+        del context, mixed
+        scores = pa.table({
             "doc_id": row["doc_id"],
             "held_out": ~chunk.training,
             "n_tokens": chunk.lengths,
-            "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
-            "base_score": np.add.reduceat(np.log10((word + 1) / (n_tokens + n_words + 1)), starts),
-            "score": np.add.reduceat(np.log10(p), starts),
+            "n_known": chunk.per_text((words > 0).astype(np.int64), chunk.tokens),
+            "base_score": chunk.per_text(np.log10((words + 1) / (n_tokens + n_words + 1)), chunk.tokens),
+            "score": chunk.per_text(np.log10(p), chunk.pair),
         })
+        del row, chunk, words, pairs, p
+        release_memory()
+        return scores
 
     return run
 
@@ -240,7 +274,7 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
 
     estimates = stored(
         together(chunks.filter("tuning"), totals.filter("retained is not null"), _estimates(n_buckets, sizes.get(False, 0)),
-                 "level int, pair double, word double"),
+                 "n bigint, level int, pair double, word double"),
         folder, "estimates",
     )
     weights = _learn_weights(estimates, 1 / (n_words + 1))
