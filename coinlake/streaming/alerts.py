@@ -44,15 +44,20 @@ def alert_sink(spark: SparkSession, hourly_target: str, log_path: str, lookback:
     spec = silver.SPECS["hourly_timeseries"]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        rows = ordered_rows(spec.table, batch, RunContext(run_ts=_dt.datetime.now(UTC)))
-        touched = rows.groupBy("coin_id").agg(F.min("hour_timestamp").alias("since")).collect()
-        merge_earlier(spark, rows, hourly_target, spec.keys, spec.time_key)
-        if not touched:
-            return
-        since = spark.createDataFrame([(r["coin_id"], r["since"]) for r in touched], "coin_id string, since timestamp")
-        series = read_current(spark, spec.table, hourly_target).join(since, "coin_id")
+        rows = ordered_rows(spec.table, batch, RunContext(run_ts=_dt.datetime.now(UTC))).persist()
+        try:
+            merge_earlier(spark, rows, hourly_target, spec.keys, spec.time_key)
+            if not rows.isEmpty():
+                log_changes(rows.groupBy("coin_id").agg(F.min("hour_timestamp").alias("since")), epoch_id)
+        finally:
+            rows.unpersist()
+
+    def log_changes(since: DataFrame, epoch_id: int) -> None:
+        """Append what changed in the alerts of the coins in ``since``, from the time given there on."""
+        points = read_current(spark, spec.table, hourly_target).select("coin_id", "hour_timestamp", "volume_usd")
+        series = points.join(since, "coin_id").persist()  # the spike rule reads it twice
         spikes = volume_spikes(series, "coin_id", "hour_timestamp", "volume_usd", lookback, multiplier)
-        fresh = spikes.filter((F.col("hour_timestamp") >= F.col("since")) & F.col("is_volume_spike")).select(*ALERT_COLUMNS)
+        fresh = spikes.filter((F.col("hour_timestamp") >= F.col("since")) & F.col("is_volume_spike")).select(*ALERT_COLUMNS).persist()
         if path_exists(spark, log_path):
             log = spark.read.parquet(log_path).filter(F.col("epoch") < epoch_id)
             held = current_alerts(log).join(since, "coin_id").filter(F.col("hour_timestamp") >= F.col("since")).drop("since")
@@ -62,7 +67,11 @@ def alert_sink(spark: SparkSession, hourly_target: str, log_path: str, lookback:
         changed = fresh.join(held, on=[*keys, *ALERT_COLUMNS[2:]], how="left_anti").withColumn("active", F.lit(True))
         gone = held.join(fresh.select(*keys), keys, "left_anti").withColumn("active", F.lit(False))
         out = changed.unionByName(gone).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        out.write.mode("append").parquet(log_path)
+        try:
+            out.write.mode("append").parquet(log_path)
+        finally:
+            fresh.unpersist()
+            series.unpersist()
 
     return process
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from coinlake.plans import analytics, silver
+from coinlake.streaming import alerts
 
 DAYS = [dt.date(2025, 1, 1) + dt.timedelta(d) for d in range(30)]
 
@@ -51,3 +52,21 @@ def test_clusters_compute_correlations_once(spark, scratch_dir):
     assert rows == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)]
     with open(f"{scratch_dir}/calls") as f:
         assert f.read() == "x"
+
+
+def test_alerts_parse_a_batch_once(spark, scratch_dir):
+    def counted(batches):
+        for batch in batches:
+            with open(f"{scratch_dir}/calls", "a") as f:
+                f.write("x")
+            yield batch
+
+    points = [[str(1735689600000 + i * 3600000), str(v)] for i, v in enumerate([10, 10, 100])]
+    row = ("/f", "2025-01-01T00:00:00Z", "run", "a", (points, points, points), dt.datetime(2025, 1, 2))
+    lists = ", ".join(f"{x}: array<array<string>>" for x in ("prices", "market_caps", "total_volumes"))
+    schema = f"source_file_path string, ingestion_timestamp string, pipeline_run_id string, coin_id string, payload struct<{lists}>, bronze_loaded_at timestamp"
+    batch = spark.createDataFrame([row], schema).coalesce(1).mapInArrow(counted, schema)
+    alerts.alert_sink(spark, f"{scratch_dir}/hourly", f"{scratch_dir}/log")(batch, 0)
+    assert [(r.coin_id, r.volume_usd, r.avg_volume_7d) for r in alerts.read_alerts(spark, f"{scratch_dir}/log").collect()] == [("a", 100, 40.0)]
+    with open(f"{scratch_dir}/calls") as f:
+        assert f.read() == "x"
