@@ -630,14 +630,15 @@ def market_snapshot_by_batches(spark: SparkSession, root: str) -> DataFrame:
     exactly one load batch.  The list of load instants (one per daily batch) is small.
     """
     spec = silver.SPECS["market_snapshot"]
-    raw = Lake(spark, root).raw(spec.source)
+    raw = bronze_io.stored_by_batch(Lake(spark, root).raw(spec.source))
+    judged = silver.judged_rows(spec, raw)
     work = new_work_dir(spark, "market_snapshot_by_batches")
     store = BookmarkStore(spark, f"{work}/bookmarks")
     target = f"{work}/market_snapshot"
     instants = [as_utc(r[0]) for r in raw.select("bronze_loaded_at").distinct().orderBy("bronze_loaded_at").collect()]
     for instant in instants:
-        visible = raw.filter(F.col("bronze_loaded_at") <= F.lit(instant))
-        silver.load_silver(spark, spec, visible, target, store, RunContext())
+        visible = F.col("bronze_loaded_at") <= F.lit(instant)
+        silver.load_silver(spark, spec, raw.filter(visible), target, store, RunContext(), judged=judged.filter(visible))
     return _read_or_empty(spark, target, SILVER_COLUMNS["market_snapshot"])
 
 

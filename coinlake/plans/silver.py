@@ -29,7 +29,7 @@ from coinlake.operators.dedupe import earliest_per_key
 from coinlake.schemas import SILVER_COLUMNS, SILVER_KEYS, column_names
 from coinlake.session import RunContext, as_utc
 from coinlake.sources.bookmarks import BookmarkStore
-from coinlake.sources.tables import append_rows, merge_new
+from coinlake.sources.tables import append_rows, insert_new, single_row
 from coinlake.sources.versions import folder_of
 
 log = logging.getLogger(__name__)
@@ -325,9 +325,14 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return quality.require_schema(df, SILVER_COLUMNS[table], table)
 
 
+def judged_rows(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
+    """Candidates with ``passes``: whether they pass the table's rules."""
+    return spec.candidates(bronze).withColumn("passes", quality.passes(spec.rules()))
+
+
 def clean_rows(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
     """Candidates that pass the table's rules, before deduplication."""
-    return quality.apply_rules(spec.candidates(bronze), spec.rules())
+    return judged_rows(spec, bronze).filter("passes").drop("passes")
 
 
 def silver_rows(spec: SilverSpec, bronze: DataFrame, run: RunContext) -> DataFrame:
@@ -399,23 +404,22 @@ class BatchProfile:
     key_high: object
 
 
-def batch_profile(spec: SilverSpec, batch: DataFrame) -> BatchProfile:
-    """Counts of a batch (bronze rows, empty payloads, parsed and kept candidates), its
+def batch_profile(spec: SilverSpec, batch: DataFrame, judged: DataFrame) -> BatchProfile:
+    """Counts of a batch and its candidates (bronze rows, empty payloads, parsed and kept candidates), its
     greatest load instant and the range of the time key among kept rows, in one Spark job.
 
     The bronze-level and candidate-level figures are two partial/final aggregates combined
     with a union, so each task sends one row to the driver.
     """
-    ok = quality.passes(spec.rules())
-    cands = spec.candidates(batch)
-    key_type = cands.schema[spec.time_key].dataType.simpleString()
+    ok = F.col("passes")
+    key_type = judged.schema[spec.time_key].dataType.simpleString()
     key = F.col(spec.time_key)
     head = batch.agg(
         F.count(F.lit(1)).alias("a"), F.count_if(spec.empty_payload()).alias("b"),
         F.max("bronze_loaded_at").alias("ts"),
     ).select(F.lit("bronze").alias("level"), "a", "b", "ts",
              F.lit(None).cast(key_type).alias("lo"), F.lit(None).cast(key_type).alias("hi"))
-    gate = cands.agg(
+    gate = judged.agg(
         F.count(F.lit(1)).alias("a"), F.count_if(ok).alias("b"),
         F.min(F.when(ok, key)).alias("lo"), F.max(F.when(ok, key)).alias("hi"),
     ).select(F.lit("candidates").alias("level"), "a", "b", F.lit(None).cast("timestamp").alias("ts"), "lo", "hi")
@@ -434,6 +438,7 @@ def load_silver(
     metrics_path: str | None = None,
     max_drop_fraction: float = 0.40,
     stop_after_merge: bool = False,
+    judged: DataFrame | None = None,
 ) -> LoadResult:
     """One incremental, repeatable load of ``spec.table``.
 
@@ -444,11 +449,15 @@ def load_silver(
     5. Only then move the bookmark to the batch's greatest load instant, so a crash between
        merge and bookmark replays the same batch, which the merge turns into a no-op.
     6. Append a metrics row; a failure to do so is logged, not raised.
+
+    ``judged`` holds the judged rows of ``bronze``, from a caller that runs many loads and plans them once.
     """
     quality.require_columns(bronze, spec.required, spec.source)
     bookmark = bookmarks.get(spec.source)
-    batch = bronze if bookmark is None else bronze.filter(F.col("bronze_loaded_at") > F.lit(bookmark))
-    profile = batch_profile(spec, batch)
+    unseen = F.lit(True) if bookmark is None else F.col("bronze_loaded_at") > F.lit(bookmark)
+    batch = bronze.filter(unseen)
+    judged = judged_rows(spec, batch) if judged is None else judged.filter(unseen)
+    profile = batch_profile(spec, batch, judged)
     n_bronze, n_empty, n_parsed, n_kept = profile.bronze_rows, profile.empty_payloads, profile.parsed_rows, profile.kept_rows
     batch_max = profile.batch_max
     if batch_max is None:
@@ -460,17 +469,17 @@ def load_silver(
     quality.check_drop_rate(quality.GateResult(spec.table, n_parsed, n_kept), max_drop_fraction)
 
     obs = Observation(f"{spec.table}_keys")
-    kept = earliest_per_key(clean_rows(spec, batch), spec.keys)
+    kept = earliest_per_key(judged.filter("passes"), spec.keys)
     kept = kept.observe(obs, F.count(F.lit(1)).alias("distinct_keys"))
     rows = conform(kept.withColumn("silver_processed_timestamp", F.lit(run.run_ts)), spec.table)
-    stats = merge_new(spark, rows, folder_of(spark, target_path), spec.keys, (spec.time_key, profile.key_low, profile.key_high))
+    inserted = insert_new(spark, rows, folder_of(spark, target_path), spec.keys, (spec.time_key, profile.key_low, profile.key_high))
     distinct_keys = int(obs.get["distinct_keys"]) if profile.key_low is not None else 0
 
     if stop_after_merge:
         raise StopAfterMerge(f"{spec.table}: stopped after merge, bookmark not moved")
     moved = bookmarks.advance(spec.source, batch_max, run.run_ts)
     result = LoadResult(
-        spec.table, n_bronze, n_parsed, n_kept, distinct_keys, stats.rows_inserted, n_empty,
+        spec.table, n_bronze, n_parsed, n_kept, distinct_keys, inserted, n_empty,
         batch_max, moved,
     )
     _append_metrics(spark, metrics_path, result, run)
@@ -483,7 +492,6 @@ def _append_metrics(
     if metrics_path is None:
         return
     try:
-        df = spark.createDataFrame([(run.run_id, run.run_ts) + result.as_row()], METRICS_DDL)
-        append_rows(df.coalesce(1), metrics_path)
+        append_rows(single_row(spark, METRICS_DDL, run.run_id, run.run_ts, *result.as_row()), metrics_path)
     except Exception:  # the metrics log must never fail a load
         log.exception("%s: could not append run metrics", result.table_name)

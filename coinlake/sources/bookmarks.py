@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinlake.session import as_utc
-from coinlake.sources.tables import path_exists
+from coinlake.sources.tables import path_exists, single_row
 
 SCHEMA = T.StructType(
     [
@@ -78,7 +78,5 @@ class BookmarkStore:
         """Move ``source`` to ``ts``; an empty batch (``ts`` None) changes nothing."""
         if ts is None:
             return False
-        self.spark.createDataFrame([(source, ts, run_ts)], SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path)
+        single_row(self.spark, SCHEMA, source, ts, run_ts).write.mode("append").parquet(self.path)
         return True

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlake.session import as_utc
+from coinlake.session import as_utc, new_work_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,6 +20,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stored_by_batch(bronze: DataFrame) -> DataFrame:
+    """The same rows with one folder per load instant, for loads that take one batch after the other:
+    each then reads its own batch instead of the whole table."""
+    spark, path = bronze.sparkSession, new_work_dir(bronze.sparkSession, "bronze_by_batch")
+    bronze.hint("rebalance", F.col("bronze_loaded_at")).write.partitionBy("bronze_loaded_at").parquet(path)
+    return spark.read.schema(bronze.schema).parquet(path).select(*bronze.columns)
+
+
 def max_of(df: DataFrame, column: str):
     """Greatest value of ``column`` as a Python scalar (None on an empty table).
 

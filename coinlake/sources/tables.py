@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinlake.session import new_work_dir
 
@@ -55,6 +56,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def single_row(spark: SparkSession, schema: T.StructType | str, *values) -> DataFrame:
+    """One row that Spark makes itself: a row handed over by Python needs a Python worker to be written,
+    which takes longer than the write."""
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    return spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(fields, values, strict=True)])
+
+
 @dataclass(frozen=True)
 class MergeStats:
     rows_before: int
@@ -70,15 +78,16 @@ def new_rows(df: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(target.select(*keys), on=keys, how="left_anti")
 
 
-def merge_new(
+def insert_new(
     spark: SparkSession,
     df: DataFrame,
     path: str,
     keys: list[str],
     key_range: tuple[str, object, object] | None = None,
-) -> MergeStats:
+) -> int:
     """Insert-only merge: append the rows of ``df`` whose key is not yet in the table at
-    ``path``; existing rows never change.  Creates the table when it does not exist.
+    ``path``; existing rows never change.  Creates the table when it does not exist.  Returns
+    the number of rows appended.
 
     Only the key columns of the target are scanned for the anti-join.  ``key_range =
     (column, low, high)`` bounds one key column of ``df``; the target scan is then limited to
@@ -90,16 +99,20 @@ def merge_new(
     if key_range is not None:
         df = df.sortWithinPartitions(key_range[0])
     if not path_exists(spark, path):
-        return MergeStats(0, write_counted(df, path, "errorifexists"))
+        return write_counted(df, path, "errorifexists")
     target = spark.read.parquet(path)
-    before = target.count()
     if key_range is not None:
         col, low, high = key_range
         if low is None:
-            return MergeStats(before, 0)
+            return 0
         target = target.filter(F.col(col).between(F.lit(low), F.lit(high)))
-    inserted = write_counted(new_rows(df, target, keys), path, "append")
-    return MergeStats(before, inserted)
+    return write_counted(new_rows(df, target, keys), path, "append")
+
+
+def merge_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> MergeStats:
+    """``insert_new`` that also counts the rows the table had before."""
+    before = spark.read.parquet(path).count() if path_exists(spark, path) else 0
+    return MergeStats(before, insert_new(spark, df, path, keys))
 
 
 def replace_table(df: DataFrame, path: str) -> int:

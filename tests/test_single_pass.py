@@ -8,6 +8,8 @@ import pyarrow as pa
 import pytest
 
 from coinlake.plans import analytics, silver
+from coinlake.sources import bronze as bronze_io
+from coinlake.sources.bookmarks import BookmarkStore
 from coinlake.streaming import alerts
 
 DAYS = [dt.date(2025, 1, 1) + dt.timedelta(d) for d in range(30)]
@@ -70,3 +72,21 @@ def test_alerts_parse_a_batch_once(spark, scratch_dir):
     assert [(r.coin_id, r.volume_usd, r.avg_volume_7d) for r in alerts.read_alerts(spark, f"{scratch_dir}/log").collect()] == [("a", 100, 40.0)]
     with open(f"{scratch_dir}/calls") as f:
         assert f.read() == "x"
+
+
+def test_a_load_reads_only_its_own_batch(spark):
+    rows = [(f"/f{i}", dt.datetime(2025, 1, 1 + i // 2, 2, 13, 48, 850783)) for i in range(6)]
+    bronze = spark.createDataFrame(rows, "source_file_path string, bronze_loaded_at timestamp")
+    stored = bronze_io.stored_by_batch(bronze)
+    assert stored.schema == bronze.schema and sorted(map(tuple, stored.collect())) == rows
+    second = stored.filter(stored.bronze_loaded_at == rows[2][1])
+    scan = second._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bronze_loaded_at" in scan and "Filter (" not in scan
+    assert second.count() == 2
+
+
+def test_a_bookmark_moves_without_python_workers(spark, scratch_dir, monkeypatch):
+    store = BookmarkStore(spark, f"{scratch_dir}/bookmarks")
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *args, **kwargs: pytest.fail("a row came from Python"))
+    at = dt.datetime(2025, 1, 2, 2, 13, 48, 850783, tzinfo=dt.timezone.utc)
+    assert store.advance("ohlc_raw", at, at) and store.get("ohlc_raw") == at
