@@ -86,9 +86,18 @@ def passes(rules: Rules) -> Column:
     return cond
 
 
+def judge(df: DataFrame, rules: Rules) -> DataFrame:
+    """``df`` with ``passes``: whether a row passes every rule.
+
+    It is unfolded from a list of one, because Spark moves a filter on a plain column below the parsing
+    and then parses every field again for each time that the rules name it.
+    """
+    return df.select("*", F.explode(F.array(passes(rules))).alias("passes"))
+
+
 def apply_rules(df: DataFrame, rules: Rules) -> DataFrame:
     """Keep only the rows that pass every rule."""
-    return df.filter(passes(rules))
+    return judge(df, rules).filter("passes").drop("passes")
 
 
 def first_failing_rule(rules: Rules) -> Column:

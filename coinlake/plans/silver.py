@@ -35,15 +35,13 @@ from coinlake.sources.versions import folder_of
 log = logging.getLogger(__name__)
 
 LINEAGE = ["source_file_path", "bronze_loaded_at", "element_pos"]
+ENVELOPE = ["source_file_path", "bronze_loaded_at", "ingest_ts", "pipeline_run_id"]
 
 
-def _lineage(df: DataFrame) -> list[Column]:
-    return [
-        F.col("source_file_path"),
-        F.col("bronze_loaded_at"),
-        iso_ts("ingestion_timestamp").alias("ingest_ts"),
-        F.col("pipeline_run_id"),
-    ]
+def _timed(bronze: DataFrame) -> DataFrame:
+    """Envelopes with the instant of their run.  Named before the payload unfolds: beside ``explode`` it
+    would be computed again for each element."""
+    return bronze.withColumn("ingest_ts", iso_ts("ingestion_timestamp"))
 
 
 # --------------------------------------------------------------------------- candidates
@@ -51,7 +49,7 @@ def _lineage(df: DataFrame) -> list[Column]:
 
 def markets_candidates(bronze: DataFrame) -> DataFrame:
     """One typed row per element of every markets payload; NULL or empty payloads give none."""
-    e = bronze.select(*_lineage(bronze), F.posexplode("payload").alias("element_pos", "c"))
+    e = _timed(bronze).select(*ENVELOPE, F.posexplode("payload").alias("element_pos", "c"))
     ts = iso_ts("c.last_updated")
     return e.select(
         "source_file_path",
@@ -84,9 +82,7 @@ def ohlc_candidates(bronze: DataFrame) -> DataFrame:
     missing prices NULL and a bad element nulls only its own field.  ``last_timestamp`` is that
     of the payload's last candle."""
     last = F.array_max(F.transform("payload", lambda c: epoch_ms_to_ts(F.get(c, 0))))
-    # Named before the payload unfolds: beside ``posexplode`` it would be computed again for each candle.
-    whole = bronze.withColumn("last_timestamp", last)
-    e = whole.select(*_lineage(whole), "coin_id", "last_timestamp", F.posexplode("payload").alias("element_pos", "c"))
+    e = _timed(bronze).withColumn("last_timestamp", last).select(*ENVELOPE, "coin_id", "last_timestamp", F.posexplode("payload").alias("element_pos", "c"))
     ts = epoch_ms_to_ts(F.get("c", 0))
     return e.select(
         "source_file_path",
@@ -122,8 +118,8 @@ def chart_candidates(bronze: DataFrame) -> DataFrame:
     """
     p, m, v = F.col("payload.prices"), F.col("payload.market_caps"), F.col("payload.total_volumes")
     n = _zip_length(p, m, v)
-    e = bronze.select(
-        *_lineage(bronze),
+    e = _timed(bronze).select(
+        *ENVELOPE,
         "coin_id",
         p.alias("p"),
         m.alias("m"),
@@ -147,8 +143,8 @@ def chart_candidates(bronze: DataFrame) -> DataFrame:
 
 def trending_candidates(bronze: DataFrame) -> DataFrame:
     """One typed row per trending item; position is the 0-based score plus one."""
-    e = bronze.select(
-        *_lineage(bronze),
+    e = _timed(bronze).select(
+        *ENVELOPE,
         iso_date("ingestion_timestamp").alias("trend_run_date"),
         F.posexplode("payload.coins").alias("element_pos", "c"),
     )
@@ -173,8 +169,8 @@ def global_candidates(bronze: DataFrame) -> DataFrame:
     """One typed row per global envelope (a NULL payload gives NULL fields)."""
     d = "payload.data."
     ts = epoch_s_to_ts(d + "updated_at")
-    return bronze.select(
-        *_lineage(bronze),
+    return _timed(bronze).select(
+        *ENVELOPE,
         F.lit(0).alias("element_pos"),
         F.to_date(ts).alias("stats_date"),
         ts.alias("stats_timestamp"),
@@ -327,12 +323,12 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def judged_rows(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
     """Candidates with ``passes``: whether they pass the table's rules."""
-    return spec.candidates(bronze).withColumn("passes", quality.passes(spec.rules()))
+    return quality.judge(spec.candidates(bronze), spec.rules())
 
 
 def clean_rows(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
     """Candidates that pass the table's rules, before deduplication."""
-    return judged_rows(spec, bronze).filter("passes").drop("passes")
+    return quality.apply_rules(spec.candidates(bronze), spec.rules())
 
 
 def silver_rows(spec: SilverSpec, bronze: DataFrame, run: RunContext) -> DataFrame:

@@ -90,3 +90,16 @@ def test_a_bookmark_moves_without_python_workers(spark, scratch_dir, monkeypatch
     monkeypatch.setattr(type(spark), "createDataFrame", lambda *args, **kwargs: pytest.fail("a row came from Python"))
     at = dt.datetime(2025, 1, 2, 2, 13, 48, 850783, tzinfo=dt.timezone.utc)
     assert store.advance("ohlc_raw", at, at) and store.get("ohlc_raw") == at
+
+
+def test_rules_do_not_parse_fields_again(spark):
+    lists = ", ".join(f"{x}: array<array<string>>" for x in ("prices", "market_caps", "total_volumes"))
+    schema = f"source_file_path string, ingestion_timestamp string, pipeline_run_id string, coin_id string, payload struct<{lists}>, bronze_loaded_at timestamp"
+    points = [["1735689600000", "1"], ["1735693200000", "-1"], ["1735696800000", "x"]]
+    bronze = spark.createDataFrame([("/f", "2025-01-01T00:00:00Z", "run", "a", (points, points, points), dt.datetime(2025, 1, 2))], schema)
+    clean = silver.clean_rows(silver.SPECS["hourly_timeseries"], bronze)
+    plan = clean._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "RLIKE" in line]
+    # The run's time is read once for each envelope, so below the step that unfolds the lists.
+    assert "ingestion_timestamp" not in "".join(plan[:max(i for i, line in enumerate(plan) if "Generate" in line)])
+    assert [(r.element_pos, r.price_usd) for r in clean.collect()] == [(0, 1.0)]
